@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from logtables.operators.aggregates import count_by_key, distinct_count_by
 from logtables.operators.ordering import top_n
 from logtables.sources.logs import cookie_keys, cookie_visits, impressions, parse_cookie_lines
+from logtables.sources.log_sql import COOKIE_CTES, IMPRESSION_CTES, with_ctes
 from logtables.sources.tables import read_table
 
 
@@ -203,3 +204,66 @@ def cookie_log_impression_overlap(spark: SparkSession, base_dir: str) -> DataFra
     return cookie_log_impression_overlap_of(
         _lines(spark, base_dir), read_table(spark, base_dir, "impression_lines")
     )
+
+
+# ------------------------------------------------------------ the same, as SQL
+# Plain-SQL statements of the reports above (DuckDB dialect, tables registered
+# under their own names); the test suite checks the Spark plans against them.
+
+DAILY_ACTIVE_COOKIES_SQL = with_ctes(COOKIE_CTES) + """
+SELECT day, count(DISTINCT cookie) AS n_cookies, count(*) AS n_visits FROM cl_visits GROUP BY day"""
+
+NEW_COOKIES_PER_DAY_SQL = with_ctes(COOKIE_CTES) + """
+SELECT day, count(*) AS n_new FROM (SELECT cookie, min(day) AS day FROM cl_visits GROUP BY cookie) GROUP BY day"""
+
+COOKIE_RETENTION_COHORTS_SQL = with_ctes(COOKIE_CTES) + """,
+firsts AS (SELECT cookie, min(day) AS cohort FROM cl_visits GROUP BY cookie),
+act AS (SELECT DISTINCT v.cookie, f.cohort, (v.day - f.cohort)::INTEGER AS "offset"
+        FROM cl_visits v JOIN firsts f USING (cookie)),
+sizes AS (SELECT cohort, count(*) AS cohort_size FROM firsts GROUP BY cohort)
+SELECT a.cohort, a."offset", s.cohort_size, count(*) AS n_active
+FROM act a JOIN sizes s USING (cohort) GROUP BY a.cohort, a."offset", s.cohort_size"""
+
+COOKIE_ACTIVITY_HISTOGRAM_SQL = with_ctes(COOKIE_CTES) + """
+SELECT n AS lines_per_cookie, count(*) AS n_cookies
+FROM (SELECT cookie, count(*) AS n FROM cl_keys GROUP BY cookie) GROUP BY n"""
+
+TOP_COOKIES_SQL = with_ctes(COOKIE_CTES) + """
+SELECT CAST(row_number() OVER (ORDER BY n DESC, cookie) AS INTEGER) AS rank, cookie, n
+FROM (SELECT cookie, count(*) AS n FROM cl_keys GROUP BY cookie)
+ORDER BY n DESC, cookie LIMIT 100"""
+
+COOKIE_LIFESPANS_SQL = with_ctes(COOKIE_CTES) + """
+SELECT cookie, min(day) AS first_day, max(day) AS last_day,
+       CAST(count(DISTINCT day) AS INTEGER) AS active_days, count(*) AS n_visits
+FROM cl_visits GROUP BY cookie"""
+
+DORMANT_COOKIES_SQL = with_ctes(COOKIE_CTES) + """
+SELECT cookie, last_day, CAST(DATE '2026-03-14' - last_day AS INTEGER) AS days_since
+FROM (SELECT cookie, max(day) AS last_day FROM cl_visits WHERE day <= DATE '2026-03-14' GROUP BY cookie)
+WHERE last_day <= DATE '2026-03-14' - 8"""
+
+RETURNING_COOKIES_PER_DAY_SQL = with_ctes(COOKIE_CTES) + """,
+d AS (SELECT DISTINCT cookie, day FROM cl_visits)
+SELECT a.day, count(*) AS n_cookies, count(b.cookie) AS n_returning
+FROM d a LEFT JOIN d b ON a.cookie = b.cookie AND b.day = a.day - 1
+GROUP BY a.day"""
+
+COOKIE_LINE_QUARANTINE_SQL = with_ctes(COOKIE_CTES) + """
+SELECT line_id, file, CAST(len(f) AS INTEGER) AS n_fields FROM cl_parsed WHERE len(f) < 2"""
+
+COOKIE_LOG_IMPRESSION_OVERLAP_SQL = with_ctes(COOKIE_CTES, IMPRESSION_CTES) + """,
+l AS (SELECT DISTINCT day, cookie FROM cl_visits),
+i AS (SELECT DISTINCT day, cookie FROM il_imps WHERE cookie <> ''),
+j AS (SELECT coalesce(l.day, i.day) AS day, l.cookie IS NOT NULL AS in_l, i.cookie IS NOT NULL AS in_i
+      FROM l FULL OUTER JOIN i ON l.day = i.day AND l.cookie = i.cookie)
+SELECT day, count(*) FILTER (WHERE in_l AND in_i) AS n_both,
+       count(*) FILTER (WHERE in_l AND NOT in_i) AS n_log_only,
+       count(*) FILTER (WHERE in_i AND NOT in_l) AS n_impression_only
+FROM j GROUP BY day"""
+
+COOKIE_COUNTS_SQL = with_ctes(COOKIE_CTES) + """
+SELECT cookie, count(*) AS n FROM cl_keys GROUP BY cookie"""
+
+LAST_SEEN_DAY_COUNTS_SQL = with_ctes(COOKIE_CTES) + """
+SELECT day, count(*) AS n FROM (SELECT cookie, max(day) AS day FROM cl_days GROUP BY cookie) GROUP BY day"""

@@ -22,6 +22,7 @@ from logtables.sources.logs import (
     parse_impression_lines,
     wide_impressions,
 )
+from logtables.sources.log_sql import IMPRESSION_CTES, with_ctes
 from logtables.sources.tables import read_table
 
 
@@ -342,3 +343,97 @@ def session_stats_per_day_of(lines: DataFrame) -> DataFrame:
 def session_stats_per_day(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per day of session start: sessions, mean seconds and mean impressions."""
     return session_stats_per_day_of(_lines(spark, base_dir))
+
+
+# ------------------------------------------------------------ the same, as SQL
+# Plain-SQL statements of the reports above (DuckDB dialect, tables registered
+# under their own names); the test suite checks the Spark plans against them.
+
+IMPRESSIONS_PER_MEDIA_DAY_SQL = with_ctes(IMPRESSION_CTES) + """
+SELECT day, media_id, count(*) AS n_impressions, count(DISTINCT cookie) AS n_cookies
+FROM il_imps GROUP BY day, media_id"""
+
+IMPRESSIONS_PER_PLACE_DAY_SQL = with_ctes(IMPRESSION_CTES) + """
+SELECT day, place_id, count(*) AS n_impressions, count(*) FILTER (WHERE event_type = 'click') AS n_clicks
+FROM il_imps GROUP BY day, place_id"""
+
+MEDIA_REACH_FREQUENCY_SQL = with_ctes(IMPRESSION_CTES) + """
+SELECT media_id, count(DISTINCT cookie) AS reach, count(*) AS n_impressions,
+       count(*) / count(DISTINCT cookie) AS frequency
+FROM il_imps GROUP BY media_id"""
+
+FREQUENCY_CAP_VIOLATIONS_SQL = with_ctes(IMPRESSION_CTES) + """
+SELECT cookie, media_id, day, count(*) AS n_impressions FROM il_imps
+GROUP BY cookie, media_id, day HAVING count(*) > 20"""
+
+HOURLY_IMPRESSIONS_SQL = with_ctes(IMPRESSION_CTES) + """
+SELECT hour, count(*) AS n_impressions, count(*) FILTER (WHERE event_type = 'click') AS n_clicks,
+       count(DISTINCT cookie) AS n_cookies
+FROM il_imps GROUP BY hour"""
+
+CAMPAIGN_SPEND_PER_DAY_SQL = with_ctes(IMPRESSION_CTES) + r"""
+SELECT campaign, day, count(*) AS n_impressions,
+       coalesce(sum(CASE WHEN regexp_full_match(win_price, '[+-]?[0-9]+(\.[0-9]+)?')
+                         THEN CAST(win_price AS DECIMAL(38, 12)) END), 0)::DOUBLE AS spend
+FROM il_imps WHERE event_type = 'imp' GROUP BY campaign, day"""
+
+BURST_COOKIES_SQL = with_ctes(IMPRESSION_CTES) + """,
+s AS (SELECT cookie, ts, count(*) AS n FROM il_imps GROUP BY cookie, ts)
+SELECT cookie, count(*) FILTER (WHERE n >= 5) AS burst_seconds, max(n) AS max_per_second,
+       sum(n)::BIGINT AS n_impressions
+FROM s GROUP BY cookie HAVING count(*) FILTER (WHERE n >= 5) > 0"""
+
+IMPRESSION_DISTINCT_RECORDS_SQL = with_ctes(IMPRESSION_CTES) + """
+SELECT DISTINCT cookie, event_time, media_id, place_id FROM il_wide"""
+
+IMPRESSION_LINE_QUARANTINE_SQL = with_ctes(IMPRESSION_CTES) + """
+SELECT line_id, file, CASE WHEN len(f) < 26 THEN 'short' ELSE 'empty_place' END AS reason,
+       CAST(len(f) AS INTEGER) AS n_fields
+FROM il_parsed WHERE len(f) < 26 OR f[26] = ''"""
+
+IMPRESSION_ROW_KEY_COLLISIONS_SQL = with_ctes(IMPRESSION_CTES) + """
+SELECT cookie || event_time AS row_key, count(*) AS n_pairs
+FROM (SELECT DISTINCT cookie, event_time FROM il_wide) GROUP BY 1 HAVING count(*) >= 2"""
+
+IMPRESSION_ROW_KEY_CONFLICTS_SQL = with_ctes(IMPRESSION_CTES) + """,
+r AS (SELECT DISTINCT cookie || event_time AS row_key, media_id, place_id FROM il_wide WHERE place_id <> '')
+SELECT row_key, count(*) OVER (PARTITION BY row_key) AS n_records, media_id, place_id FROM r
+QUALIFY n_records >= 2
+    AND row_number() OVER (PARTITION BY row_key ORDER BY media_id DESC, place_id DESC) = 1"""
+
+IMPRESSION_DUPLICATE_LINES_SQL = """
+WITH r AS (SELECT file, line_id > min(line_id) OVER (PARTITION BY line) AS rep FROM impression_lines)
+SELECT file, count(*) AS n_lines, count(*) FILTER (WHERE rep) AS n_repeats FROM r GROUP BY file"""
+
+IMPRESSION_FIELD_PROFILE_SQL = with_ctes(IMPRESSION_CTES) + """,
+c AS (SELECT unnest(range(26)) AS position, f FROM il_parsed WHERE len(f) >= 26),
+v AS (SELECT position, f[position + 1] AS value FROM c)
+SELECT CAST(position AS INTEGER) AS position, count(*) AS n_lines,
+       count(*) FILTER (WHERE value = '') AS n_empty, count(DISTINCT value) AS n_distinct
+FROM v GROUP BY position"""
+
+LATE_IMPRESSION_REPORT_SQL = with_ctes(IMPRESSION_CTES) + """
+SELECT ts::DATE AS day, count(*) AS n_lines,
+       count(*) FILTER (WHERE epoch(received) - epoch(ts) > 86400) AS n_late
+FROM il_wide WHERE ts IS NOT NULL GROUP BY 1"""
+
+COOKIE_SESSIONS_SQL = with_ctes(IMPRESSION_CTES) + """,
+o AS (SELECT cookie, ts, CASE WHEN lag(ts) OVER w IS NULL OR epoch(ts) - epoch(lag(ts) OVER w) > 1800
+                              THEN 1 ELSE 0 END AS s
+      FROM il_imps WINDOW w AS (PARTITION BY cookie ORDER BY ts)),
+n AS (SELECT cookie, ts, sum(s) OVER (PARTITION BY cookie ORDER BY ts ROWS UNBOUNDED PRECEDING) AS sid FROM o)
+SELECT cookie, min(ts) AS session_start, max(ts) AS session_end, count(*) AS n_impressions
+FROM n GROUP BY cookie, sid"""
+
+SESSION_STATS_PER_DAY_SQL = "WITH sessions AS (" + COOKIE_SESSIONS_SQL + """)
+SELECT session_start::DATE AS day, count(*) AS n_sessions,
+       avg(epoch(session_end) - epoch(session_start)) AS mean_seconds,
+       avg(n_impressions) AS mean_impressions
+FROM sessions GROUP BY 1"""
+
+IMPRESSIONS_BY_PROFILE_SEGMENT_SQL = with_ctes(IMPRESSION_CTES) + """,
+seg AS (SELECT row_key, value AS segment FROM cell_versions
+        WHERE family = 'info' AND qualifier = 'segment'
+        QUALIFY row_number() OVER (PARTITION BY row_key ORDER BY ts DESC) = 1)
+SELECT s.segment, i.day, count(*) AS n_impressions, count(DISTINCT i.cookie) AS n_cookies
+FROM il_imps i LEFT JOIN seg s ON i.cookie = s.row_key GROUP BY s.segment, i.day"""

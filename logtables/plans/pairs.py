@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from logtables.operators.ordering import top_n_per_group
 from logtables.sources.logs import int_pairs, parse_int_pairs
+from logtables.sources.log_sql import PAIR_CTES, with_ctes
 from logtables.sources.tables import read_table
 
 
@@ -128,3 +129,33 @@ def pair_line_quarantine_of(lines: DataFrame) -> DataFrame:
 def pair_line_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lines that give no pair: malformed integers, or fewer than two tokens."""
     return pair_line_quarantine_of(_lines(spark, base_dir))
+
+
+# ------------------------------------------------------------ the same, as SQL
+# Plain-SQL statements of the reports above (DuckDB dialect, tables registered
+# under their own names); the test suite checks the Spark plans against them.
+
+PAIR_VALUES_BY_KEY_SQL = with_ctes(PAIR_CTES) + """
+SELECT k, list(v ORDER BY v) AS vals FROM pl_pairs GROUP BY k"""
+
+PAIR_KEY_STATS_SQL = with_ctes(PAIR_CTES) + """
+SELECT k, count(*) AS n, count(DISTINCT v) AS n_distinct, min(v) AS min_v, max(v) AS max_v,
+       sum(v::BIGINT)::BIGINT AS sum_v
+FROM pl_pairs GROUP BY k"""
+
+PAIR_MEDIAN_PER_KEY_SQL = with_ctes(PAIR_CTES) + """
+SELECT k, count(*) AS n, list(v ORDER BY v)[((count(*) - 1) // 2) + 1] AS median_v
+FROM pl_pairs GROUP BY k"""
+
+PAIR_TOP_VALUES_PER_KEY_SQL = with_ctes(PAIR_CTES) + """
+SELECT k, CAST(row_number() OVER (PARTITION BY k ORDER BY v DESC) AS INTEGER) AS rank, v
+FROM pl_pairs QUALIFY rank <= 3"""
+
+PAIR_LINE_QUARANTINE_SQL = with_ctes(PAIR_CTES) + """
+SELECT line_id, status AS reason FROM pl_status WHERE status <> 'ok'"""
+
+PAIR_GROUP_REPORT_SQL = with_ctes(PAIR_CTES) + """,
+r AS (SELECT DISTINCT k, 0 AS kind, NULL::INTEGER AS v, repeat('-', 48) AS line FROM pl_pairs
+      UNION ALL
+      SELECT k, 1 AS kind, v, CAST(k AS VARCHAR) || chr(9) || CAST(v AS VARCHAR) AS line FROM pl_pairs)
+SELECT row_number() OVER (ORDER BY k, kind, v) - 1 AS seq, line FROM r"""

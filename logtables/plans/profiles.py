@@ -23,6 +23,7 @@ from logtables.operators.cells import (
 from logtables.operators.ordering import with_global_position
 from logtables.session import fresh_path
 from logtables.sources import keyed_tables as kt
+from logtables.sources.log_sql import CELL_CTES, with_ctes
 from logtables.sources.tables import read_lines, read_table
 
 PROFILES = "profiles"
@@ -215,3 +216,85 @@ def retain_versions_job(spark: SparkSession, table: str = PROFILES, database: st
 def read_exported_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines of an export folder (newline-separated; other characters kept)."""
     return read_lines(spark, path, line_sep="\n")
+
+
+# ------------------------------------------------------------ the same, as SQL
+# Plain-SQL statements of the reports above (DuckDB dialect, tables registered
+# under their own names); the test suite checks the Spark plans against them.
+
+PROFILE_SCAN_SQL = with_ctes(CELL_CTES) + """
+SELECT row_key, family, qualifier, ts, value,
+       row_number() OVER (ORDER BY row_key, family, qualifier) - 1 AS seq
+FROM cv_current"""
+
+PROFILE_ROW_LOOKUP_SQL = with_ctes(CELL_CTES) + """
+SELECT r.request_id, c.row_key, c.family, c.qualifier, c.ts, c.value
+FROM row_requests r JOIN cv_current c ON r.row_key = c.row_key"""
+
+PROFILE_TABLE_STATS_SQL = """
+SELECT family, qualifier, count(DISTINCT row_key) AS n_rows, count(*) AS n_versions,
+       sum(CASE WHEN ts = max_ts THEN strlen(value) ELSE 0 END)::BIGINT AS value_bytes
+FROM (SELECT *, max(ts) OVER (PARTITION BY row_key, family, qualifier) AS max_ts FROM cell_versions)
+GROUP BY family, qualifier"""
+
+PROFILE_WIDE_ROWS_SQL = with_ctes(CELL_CTES) + """
+SELECT row_key,
+  max(value) FILTER (WHERE family = 'info' AND qualifier = '') AS info_,
+  max(value) FILTER (WHERE family = 'info' AND qualifier = 'segment') AS info_segment,
+  max(value) FILTER (WHERE family = 'contact' AND qualifier = '') AS contact_,
+  max(value) FILTER (WHERE family = 'contact' AND qualifier = 'email') AS contact_email,
+  max(value) FILTER (WHERE family = 'contact' AND qualifier = 'phone') AS contact_phone,
+  max(value) FILTER (WHERE family = 'content' AND qualifier = 'mediaID') AS "content_mediaID",
+  max(value) FILTER (WHERE family = 'content' AND qualifier = 'placeID') AS "content_placeID",
+  max(value) FILTER (WHERE family = 'content' AND qualifier = 'count') AS content_count
+FROM cv_current
+WHERE (family, qualifier) IN (('info', ''), ('info', 'segment'), ('contact', ''), ('contact', 'email'),
+      ('contact', 'phone'), ('content', 'mediaID'), ('content', 'placeID'), ('content', 'count'))
+GROUP BY row_key"""
+
+PROFILE_FAMILY_VALIDATION_SQL = """
+WITH d AS (SELECT DISTINCT family FROM table_families WHERE table_name = 'profiles')
+SELECT 'stored' AS source, NULL::BIGINT AS change_id, row_key, family, qualifier, ts
+FROM cell_versions WHERE family NOT IN (SELECT family FROM d)
+UNION ALL
+SELECT DISTINCT ON (change_id) 'change', change_id, row_key, family, qualifier, ts
+FROM cell_changes WHERE family IS NOT NULL AND family NOT IN (SELECT family FROM d)"""
+
+PROFILE_ROW_DELETE_SQL = """
+SELECT * FROM cell_versions WHERE row_key NOT IN (SELECT row_key FROM row_requests)"""
+
+PROFILE_VERSION_RETENTION_SQL = """
+WITH d AS (SELECT family, max(max_versions) AS m FROM table_families WHERE table_name = 'profiles' GROUP BY family)
+SELECT v.row_key, v.family, v.qualifier, v.ts, v.value FROM cell_versions v JOIN d USING (family)
+QUALIFY row_number() OVER (PARTITION BY v.row_key, v.family, v.qualifier ORDER BY v.ts DESC) <= d.m"""
+
+PROFILE_CELL_EXPORT_SQL = with_ctes(CELL_CTES) + """
+SELECT row_number() OVER (ORDER BY row_key, family, qualifier) - 1 AS seq,
+       row_key || ' ' || family || ':' || qualifier || ' ' || CAST(ts AS VARCHAR) || ' ' || value AS line
+FROM cv_current"""
+
+# The change feed applied to the stored versions, as current cells after it.
+PROFILE_CHANGES_APPLIED_SQL = """
+WITH d AS (SELECT family FROM table_families WHERE table_name = 'profiles' GROUP BY family),
+ch AS (SELECT DISTINCT ON (change_id) * FROM cell_changes),
+cand AS (SELECT row_key, family, qualifier, ts, value, 0 AS src FROM cell_versions
+         UNION ALL
+         SELECT row_key, family, qualifier, ts, value, 1 AS src FROM ch WHERE kind = 'put'),
+rd AS (SELECT row_key, max(ts) AS t FROM ch WHERE kind = 'delete' AND family IS NULL GROUP BY row_key),
+fd AS (SELECT row_key, family, max(ts) AS t FROM ch WHERE kind = 'delete' AND family IS NOT NULL GROUP BY row_key, family),
+surv AS (SELECT c.* FROM cand c
+         LEFT JOIN rd ON c.row_key = rd.row_key
+         LEFT JOIN fd ON c.row_key = fd.row_key AND c.family = fd.family
+         WHERE c.family IN (SELECT family FROM d)
+           AND (rd.t IS NULL OR c.ts > rd.t) AND (fd.t IS NULL OR c.ts > fd.t))
+SELECT row_key, family, qualifier, ts, value FROM surv
+QUALIFY row_number() OVER (PARTITION BY row_key, family, qualifier ORDER BY ts DESC, src DESC, value DESC) = 1"""
+
+PROFILE_SNAPSHOT_DIFF_SQL = "WITH after AS (" + PROFILE_CHANGES_APPLIED_SQL + "), " + CELL_CTES.strip() + """
+SELECT coalesce(b.row_key, a.row_key) AS row_key, coalesce(b.family, a.family) AS family,
+       coalesce(b.qualifier, a.qualifier) AS qualifier,
+       CASE WHEN b.row_key IS NULL THEN 'added' WHEN a.row_key IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       b.value AS old_value, a.value AS new_value
+FROM cv_current b FULL OUTER JOIN after a
+  ON b.row_key = a.row_key AND b.family = a.family AND b.qualifier = a.qualifier
+WHERE b.row_key IS NULL OR a.row_key IS NULL OR b.value IS DISTINCT FROM a.value"""

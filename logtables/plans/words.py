@@ -19,6 +19,7 @@ from logtables.functions.text import jtrim
 from logtables.operators.aggregates import count_by_key
 from logtables.operators.ordering import top_n
 from logtables.sources.logs import line_words, words
+from logtables.sources.log_sql import WORD_CTES, with_ctes
 from logtables.sources.tables import read_table
 
 
@@ -169,3 +170,35 @@ def approx_top_words_of(lines: DataFrame, share: float = FREQUENT_SHARE, support
 def approx_top_words(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every word with at least 0.1% of all tokens, with its count."""
     return approx_top_words_of(_lines(spark, base_dir))
+
+
+# ------------------------------------------------------------ the same, as SQL
+# Plain-SQL statements of the reports above (DuckDB dialect, tables registered
+# under their own names); the test suite checks the Spark plans against them.
+
+TOP_WORDS_SQL = with_ctes(WORD_CTES) + """
+SELECT CAST(row_number() OVER (ORDER BY n DESC, word) AS INTEGER) AS rank, word, n
+FROM (SELECT word, count(*) AS n FROM tl_tokens GROUP BY word) ORDER BY n DESC, word LIMIT 100"""
+
+WORD_DOCUMENT_FREQUENCY_SQL = with_ctes(WORD_CTES) + """
+SELECT word, count(DISTINCT file) AS n_files, count(*) AS n FROM tl_tokens GROUP BY word"""
+
+WORD_BIGRAM_COUNTS_SQL = with_ctes(WORD_CTES) + """,
+b AS (SELECT unnest(list_zip(w[1:len(w) - 1], w[2:len(w)])) AS p FROM tl_words WHERE len(w) >= 2)
+SELECT p[1] AS first, p[2] AS second, count(*) AS n FROM b GROUP BY 1, 2"""
+
+WORD_LENGTH_DISTRIBUTION_SQL = with_ctes(WORD_CTES) + """
+SELECT CAST(length(word) AS INTEGER) AS length, count(*) AS n_tokens, count(DISTINCT word) AS n_words
+FROM tl_tokens GROUP BY 1"""
+
+TEXT_FILE_STATS_SQL = with_ctes(WORD_CTES) + r""",
+l AS (SELECT file, count(*) AS n_lines,
+             count(*) FILTER (WHERE regexp_full_match(line, '[\x00-\x20]*')) AS n_blank,
+             sum(len(w))::BIGINT AS n_words
+      FROM tl_words GROUP BY file),
+d AS (SELECT file, count(DISTINCT word) AS n_distinct FROM tl_tokens GROUP BY file)
+SELECT l.file, n_lines, n_blank, n_words, coalesce(n_distinct, 0) AS n_distinct
+FROM l LEFT JOIN d USING (file)"""
+
+WORD_COUNTS_SQL = with_ctes(WORD_CTES) + """
+SELECT word, count(*) AS n FROM tl_tokens GROUP BY word"""
