@@ -119,17 +119,18 @@ def impressions(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
     An impression is a line with at least 26 fields whose event time (field
     12) is a valid ``yyyyMMddHHmmss`` UTC time. Lines equal after trimming are
-    one impression, so re-delivered copies count once. The dedup shuffles only
-    the trimmed line; fields are derived after it.
+    one impression, so re-delivered copies count once.
+
+    Lines are parsed where they are read. Every parsed column is a function of
+    the trimmed line, so a key-only ``distinct`` over the line and its parsed
+    columns equals a dedup by line; it stays a hash aggregation (no per-column
+    buffers) and leaves no parsing for after the shuffle.
     """
-    valid = (
-        parse_impression_lines(lines, line_col)
-        .where(F.col("n_fields") >= IMPRESSION_MIN_FIELDS)
-        .where(compact_time_utc(field("fields", IMPRESSION_FIELDS["event_time"])).isNotNull())
-        .select("tline")
-        .distinct()
-    )
-    return impression_columns(valid.withColumn("fields", jsplit(F.col("tline"), ",")))
+    named = impression_columns(
+        parse_impression_lines(lines, line_col).where(F.col("n_fields") >= IMPRESSION_MIN_FIELDS)
+    ).where(F.col("event_ts").isNotNull())
+    keep = ["tline", *IMPRESSION_FIELDS, "event_ts", "day", "hour"]
+    return named.select(*keep).distinct()
 
 
 # ---------------------------------------------------------------- int pairs
