@@ -101,7 +101,7 @@ def retain_versions(versions: DataFrame, limits: DataFrame) -> DataFrame:
     )
 
 
-def apply_changes(versions: DataFrame, changes: DataFrame, limits: DataFrame) -> tuple[DataFrame, DataFrame]:
+def apply_changes(versions: DataFrame, changes: DataFrame, limits: DataFrame, once_per_id: bool = True) -> tuple[DataFrame, DataFrame]:
     """Apply a change feed of puts and deletes to stored versions.
 
     Returns ``(kept, quarantine)``. ``kept`` holds every surviving version of
@@ -114,9 +114,10 @@ def apply_changes(versions: DataFrame, changes: DataFrame, limits: DataFrame) ->
     with ts at most its own; with a family, only that family's versions, so a
     delete masks a put of equal ts. On equal ts a feed put beats a stored
     version, then the greater value. The result does not depend on the order
-    of the feed.
+    of the feed. ``once_per_id=False`` skips the per-id dedup, for feeds that
+    are already unique (such as aggregated delete markers).
     """
-    once = changes.dropDuplicates(["change_id"])
+    once = changes.dropDuplicates(["change_id"]) if once_per_id else changes
     stored = versions.select(*CELL_COLUMNS, F.lit(STORED).alias("_src"), F.lit(None).cast("long").alias("change_id"))
     puts = once.where(F.col("kind") == "put").select(
         *CELL_COLUMNS, F.lit(FEED).alias("_src"), "change_id"

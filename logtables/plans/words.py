@@ -8,9 +8,12 @@ runs as a vectorised pandas UDF per line, and the counting stays in Spark.
 
 from __future__ import annotations
 
+import sys
+
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,6 +25,10 @@ from logtables.sources.logs import line_words, words
 from logtables.sources.log_sql import WORD_CTES, with_ctes
 from logtables.sources.tables import read_table
 
+# Python functions of this module run inside tasks; ship them with the job so
+# that executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "text_lines")
