@@ -107,7 +107,8 @@ def apply_changes(versions: DataFrame, changes: DataFrame, limits: DataFrame, on
     Returns ``(kept, quarantine)``. ``kept`` holds every surviving version of
     a declared family, one per (cell, ts), trimmed to the family's
     ``max_versions``; ``quarantine`` the stored versions and puts of
-    undeclared families.
+    undeclared families, and puts lacking a family, qualifier or value, each
+    with its ``reason``.
 
     Rules: each change_id applies once (the feed is at-least-once). A put adds
     a version. A delete with a NULL family removes all versions of its row
@@ -122,12 +123,19 @@ def apply_changes(versions: DataFrame, changes: DataFrame, limits: DataFrame, on
     puts = once.where(F.col("kind") == "put").select(
         *CELL_COLUMNS, F.lit(FEED).alias("_src"), "change_id"
     )
-    candidates = stored.unionByName(puts)
+    incomplete = F.col("row_key").isNull() | F.col("qualifier").isNull() | F.col("value").isNull() | F.col("ts").isNull()
+    candidates = stored.unionByName(puts).withColumn(
+        "_reason", F.when(F.col("family").isNull(), "incomplete").when(incomplete, "incomplete")
+    )
     declared = F.broadcast(limits.select("family", "max_versions"))
-    quarantine = candidates.join(declared, "family", "left_anti").select(
+    undeclared = candidates.where(F.col("_reason").isNull()).join(declared, "family", "left_anti").withColumn(
+        "_reason", F.lit("undeclared_family")
+    )
+    quarantine = candidates.where(F.col("_reason").isNotNull()).unionByName(undeclared).select(
         F.when(F.col("_src") == STORED, "stored").otherwise("change").alias("source"),
-        "change_id", *CELL_COLUMNS,
+        "change_id", *CELL_COLUMNS, F.col("_reason").alias("reason"),
     )
+    candidates = candidates.where(F.col("_reason").isNull()).drop("_reason")
     deletes = once.where(F.col("kind") == "delete")
     row_deletes = deletes.where(F.col("family").isNull()).groupBy("row_key").agg(
         F.max("ts").alias("_row_del")

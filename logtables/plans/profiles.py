@@ -279,7 +279,8 @@ WITH d AS (SELECT family FROM table_families WHERE table_name = 'profiles' GROUP
 ch AS (SELECT DISTINCT ON (change_id) * FROM cell_changes),
 cand AS (SELECT row_key, family, qualifier, ts, value, 0 AS src FROM cell_versions
          UNION ALL
-         SELECT row_key, family, qualifier, ts, value, 1 AS src FROM ch WHERE kind = 'put'),
+         SELECT row_key, family, qualifier, ts, value, 1 AS src FROM ch
+         WHERE kind = 'put' AND qualifier IS NOT NULL AND value IS NOT NULL),
 rd AS (SELECT row_key, max(ts) AS t FROM ch WHERE kind = 'delete' AND family IS NULL GROUP BY row_key),
 fd AS (SELECT row_key, family, max(ts) AS t FROM ch WHERE kind = 'delete' AND family IS NOT NULL GROUP BY row_key, family),
 surv AS (SELECT c.* FROM cand c

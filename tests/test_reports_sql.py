@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same
+from conftest import data_dir
 from logtables.plans import cookies as C
 from logtables.plans import impressions as I
 from logtables.plans import jobs as J
@@ -63,7 +64,9 @@ CASES = {
 }
 
 
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_report_matches_sql(spark, sf_dir, name):
+def test_report_matches_sql(spark, name, tables):
+    base = data_dir(tables)
     run, sql = CASES[name]
-    assert_same(run(spark, sf_dir), sql, sf_dir)
+    assert_same(run(spark, base), sql, base)
