@@ -437,3 +437,34 @@ seg AS (SELECT row_key, value AS segment FROM cell_versions
         QUALIFY row_number() OVER (PARTITION BY row_key ORDER BY ts DESC) = 1)
 SELECT s.segment, i.day, count(*) AS n_impressions, count(DISTINCT i.cookie) AS n_cookies
 FROM il_imps i LEFT JOIN seg s ON i.cookie = s.row_key GROUP BY s.segment, i.day"""
+
+
+# ------------------------------------------------------------ audience overlap
+
+AUDIENCE_NEIGHBOURS = 10
+
+
+def media_audience_overlap_of(lines: DataFrame, k: int = AUDIENCE_NEIGHBOURS) -> DataFrame:
+    from logtables.operators.similarity import jaccard_neighbours
+
+    ranked = jaccard_neighbours(impressions(lines).select("cookie", "media_id"), "cookie", "media_id", k)
+    return ranked.select(
+        F.col("item_a").alias("media_a"), "rank", F.col("item_b").alias("media_b"), "shared", "jaccard"
+    )
+
+
+def media_audience_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each media, the ten media whose cookie audiences overlap most (Jaccard)."""
+    return media_audience_overlap_of(_lines(spark, base_dir))
+
+
+MEDIA_AUDIENCE_OVERLAP_SQL = with_ctes(IMPRESSION_CTES) + """,
+a AS (SELECT DISTINCT media_id, cookie FROM il_imps),
+s AS (SELECT media_id, count(*) AS n FROM a GROUP BY media_id),
+p AS (SELECT x.media_id AS media_a, y.media_id AS media_b, count(*) AS shared
+      FROM a x JOIN a y ON x.cookie = y.cookie AND x.media_id <> y.media_id GROUP BY 1, 2),
+j AS (SELECT p.media_a, p.media_b, p.shared, p.shared / (sa.n + sb.n - p.shared) AS jaccard
+      FROM p JOIN s sa ON sa.media_id = p.media_a JOIN s sb ON sb.media_id = p.media_b)
+SELECT media_a, CAST(row_number() OVER (PARTITION BY media_a ORDER BY jaccard DESC, shared DESC, media_b) AS INTEGER) AS rank,
+       media_b, shared, jaccard
+FROM j QUALIFY rank <= 10"""

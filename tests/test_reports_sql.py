@@ -29,6 +29,7 @@ CASES = {
     "media_reach_frequency": (I.media_reach_frequency, I.MEDIA_REACH_FREQUENCY_SQL),
     "frequency_cap_violations": (I.frequency_cap_violations, I.FREQUENCY_CAP_VIOLATIONS_SQL),
     "hourly_impressions": (I.hourly_impressions, I.HOURLY_IMPRESSIONS_SQL),
+    "media_audience_overlap": (I.media_audience_overlap, I.MEDIA_AUDIENCE_OVERLAP_SQL),
     "campaign_spend_per_day": (I.campaign_spend_per_day, I.CAMPAIGN_SPEND_PER_DAY_SQL),
     "burst_cookies": (I.burst_cookies, I.BURST_COOKIES_SQL),
     "impression_distinct_records": (I.impression_distinct_records, I.IMPRESSION_DISTINCT_RECORDS_SQL),
