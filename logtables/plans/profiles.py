@@ -55,7 +55,15 @@ def profile_scan(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def profile_row_lookup_of(versions: DataFrame, requests: DataFrame) -> DataFrame:
-    found = get_rows(current_cells(versions), requests.select("request_id", "row_key"))
+    """Current cells of each requested row.
+
+    The versions are first cut down to the requested rows with a semi-join on
+    the distinct keys, so the current-cell aggregation touches only those rows;
+    adaptive execution broadcasts the key list when it is small.
+    """
+    keys = requests.select("row_key").distinct()
+    wanted = versions.join(keys, "row_key", "left_semi")
+    found = get_rows(current_cells(wanted), requests.select("request_id", "row_key"))
     return found.select("request_id", "row_key", "family", "qualifier", "ts", "value")
 
 
