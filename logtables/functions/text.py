@@ -93,23 +93,24 @@ def compact_time_utc(c) -> Column:
     )
 
 
+def utc_day(ts) -> Column:
+    """UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(ts)) / F.lit(86400)).cast("int"))
+
+
+def utc_hour(ts) -> Column:
+    """A timestamp truncated to its UTC hour, whatever the session time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(_col(ts)) / F.lit(3600)) * F.lit(3600))
+
+
 def compact_time_day(c) -> Column:
     """UTC calendar date of a ``yyyyMMddHHmmss`` value (valid values only)."""
-    s = _col(c)
-    return F.when(
-        compact_time_utc(s).isNotNull(), F.try_to_date(F.substring(s, 1, 8), "yyyyMMdd")
-    )
+    return utc_day(compact_time_utc(c))
 
 
 def compact_time_hour(c) -> Column:
     """A ``yyyyMMddHHmmss`` value truncated to its UTC hour, as a timestamp."""
-    s = _col(c)
-    return F.when(
-        compact_time_utc(s).isNotNull(),
-        F.try_to_timestamp(
-            F.concat(F.substring(s, 1, 10), F.lit("0000+0000")), F.lit("yyyyMMddHHmmssZ")
-        ),
-    )
+    return utc_hour(compact_time_utc(c))
 
 
 def iso_day(c) -> Column:

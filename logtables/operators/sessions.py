@@ -19,12 +19,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from logtables.functions.text import utc_day
+
 SESSION_GAP_SECONDS = 30 * 60
 
 
-def utc_date(ts_col) -> "F.Column":
+def utc_date(ts_col):
     """UTC calendar date of a timestamp, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(F.col(ts_col)) / F.lit(86400)).cast("int"))
+    return utc_day(ts_col)
 
 
 def bucket_summaries(events: DataFrame, key: str, ts_col: str, gap_seconds: int = SESSION_GAP_SECONDS, weight_col: str | None = None) -> DataFrame:

@@ -13,8 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logtables.functions.text import (
-    compact_time_day,
-    compact_time_hour,
     compact_time_utc,
     field,
     is_strict_int,
@@ -25,6 +23,8 @@ from logtables.functions.text import (
     split_words,
     strict_int,
     tokens,
+    utc_day,
+    utc_hour,
 )
 
 # Zero-based positions of the named fields of the comma-separated impression log.
@@ -42,6 +42,19 @@ IMPRESSION_FIELDS = {
 IMPRESSION_MIN_FIELDS = 26
 
 
+def with_parsed(lines: DataFrame, **exprs) -> DataFrame:
+    """Add columns computed once per row, even when later filters test them.
+
+    Catalyst pushes a filter below the projection that defines its columns by
+    copying their expressions into the condition, so an expensive parse (a
+    split, a regex) would run again for every test. Columns produced by a
+    one-row generator are not copied that way: each is computed once.
+    """
+    keep = [c for c in lines.columns if c not in exprs]
+    parsed = F.struct(*[e.alias(name) for name, e in exprs.items()])
+    return lines.select(*keep, F.inline(F.array(parsed)))
+
+
 # ---------------------------------------------------------------- cookie log
 
 def parse_cookie_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -50,10 +63,9 @@ def parse_cookie_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     Adds ``n_fields`` (after dropping trailing empty fields), ``cookie`` (field
     0) and ``day`` (field 1), both trimmed; absent fields are NULL.
     """
-    parts = jsplit(F.col(line_col), "\t")
+    parsed = with_parsed(lines, _fields=jsplit(F.col(line_col), "\t"))
     return (
-        lines.withColumn("_fields", parts)
-        .withColumn("n_fields", F.size("_fields"))
+        parsed.withColumn("n_fields", F.size("_fields"))
         .withColumn("cookie", jtrim(field("_fields", 0)))
         .withColumn("day", jtrim(field("_fields", 1)))
         .drop("_fields")
@@ -87,13 +99,12 @@ def cookie_visits(lines: DataFrame, line_col: str = "line") -> DataFrame:
 def parse_impression_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Comma-separated impression log: trim the line, then split; fields stay raw.
 
-    Adds ``tline`` (the trimmed line), ``fields`` and ``n_fields``.
+    Adds ``tline`` (the trimmed line), ``fields`` and ``n_fields``, each
+    computed once per line (see ``with_parsed``).
     """
-    return (
-        lines.withColumn("tline", jtrim(F.col(line_col)))
-        .withColumn("fields", jsplit(F.col("tline"), ","))
-        .withColumn("n_fields", F.size("fields"))
-    )
+    tline = jtrim(F.col(line_col))
+    parsed = with_parsed(lines, tline=tline, fields=jsplit(tline, ","))
+    return parsed.withColumn("n_fields", F.size("fields"))
 
 
 def impression_columns(df: DataFrame, fields_col: str = "fields") -> DataFrame:
@@ -103,8 +114,8 @@ def impression_columns(df: DataFrame, fields_col: str = "fields") -> DataFrame:
         named = named.withColumn(name, field(fields_col, pos))
     return (
         named.withColumn("event_ts", compact_time_utc("event_time"))
-        .withColumn("day", compact_time_day("event_time"))
-        .withColumn("hour", compact_time_hour("event_time"))
+        .withColumn("day", utc_day("event_ts"))
+        .withColumn("hour", utc_hour("event_ts"))
     )
 
 
@@ -142,17 +153,18 @@ def parse_int_pairs(lines: DataFrame, line_col: str = "line") -> DataFrame:
     ``ok``, ``malformed`` (the first or second token exists and is not a
     32-bit integer) or ``incomplete`` (fewer than two tokens).
     """
-    toks = tokens(F.col(line_col))
-    t0, t1 = F.get(toks, 0), F.get(toks, 1)
+    tokenised = with_parsed(lines, _toks=tokens(F.col(line_col)))
+    t0, t1 = F.get("_toks", 0), F.get("_toks", 1)
     bad0 = t0.isNotNull() & ~is_strict_int(t0)
     bad1 = t1.isNotNull() & ~is_strict_int(t1)
     status = (
         F.when(bad0 | bad1, "malformed").when(t1.isNull(), "incomplete").otherwise("ok")
     )
     return (
-        lines.withColumn("k", strict_int(t0))
+        tokenised.withColumn("k", strict_int(t0))
         .withColumn("v", strict_int(t1))
         .withColumn("status", status)
+        .drop("_toks")
     )
 
 
