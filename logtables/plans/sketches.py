@@ -1,9 +1,12 @@
 """Approximate distinct counts and quantiles with bounded error.
 
-These use Spark's mergeable sketches (HyperLogLog++ for distinct counts, the
-Greenwald-Khanna summary behind ``percentile_approx`` for quantiles): each
-task builds a fixed-size sketch, so a hot key costs no more memory than a
-cold one and the shuffle carries sketches, not rows.
+These use Spark's mergeable sketches (DataSketches HLL for distinct counts,
+the Greenwald-Khanna summary behind ``percentile_approx`` for quantiles):
+each task builds a bounded sketch per group, so a hot key costs no more
+memory than a cold one and the shuffle carries sketches, not rows. The HLL
+sketch starts as a sparse list of hashed values and only grows to its full
+size (at most 2**lg_k four-bit registers) for large groups, so many small
+groups stay cheap to shuffle.
 """
 
 from __future__ import annotations
@@ -15,9 +18,10 @@ from logtables.plans.cookies import cookie_counts_of
 from logtables.sources.logs import cookie_visits, impressions
 from logtables.sources.tables import read_table
 
-# Relative standard deviation of the distinct-count sketch: a 2% error bound
-# is four standard deviations.
-DISTINCT_RSD = 0.005
+# Size of the distinct-count sketch, log2 of its registers: relative standard
+# error about 1.04 / 2**(16/2) = 0.4%, so a 2% error bound is five standard
+# deviations.
+DISTINCT_LG_K = 16
 
 # Quantiles reported for lines per cookie, and the summary's accuracy (rank
 # error at most 1/accuracy).
@@ -25,10 +29,13 @@ COOKIE_COUNT_QUANTILES = [0.5, 0.9, 0.99, 0.999]
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_daily_active_cookies_of(lines: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    return cookie_visits(lines).groupBy("day").agg(
-        F.approx_count_distinct("cookie", rsd).cast("double").alias("n_cookies_est")
-    )
+def approx_distinct(col: str, lg_k: int = DISTINCT_LG_K):
+    """Estimated distinct values of ``col`` in a group."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).cast("double")
+
+
+def approx_daily_active_cookies_of(lines: DataFrame, lg_k: int = DISTINCT_LG_K) -> DataFrame:
+    return cookie_visits(lines).groupBy("day").agg(approx_distinct("cookie", lg_k).alias("n_cookies_est"))
 
 
 def approx_daily_active_cookies(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -36,10 +43,8 @@ def approx_daily_active_cookies(spark: SparkSession, base_dir: str) -> DataFrame
     return approx_daily_active_cookies_of(read_table(spark, base_dir, "cookie_lines"))
 
 
-def approx_media_reach_of(lines: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    return impressions(lines).groupBy("media_id").agg(
-        F.approx_count_distinct("cookie", rsd).cast("double").alias("reach_est")
-    )
+def approx_media_reach_of(lines: DataFrame, lg_k: int = DISTINCT_LG_K) -> DataFrame:
+    return impressions(lines).groupBy("media_id").agg(approx_distinct("cookie", lg_k).alias("reach_est"))
 
 
 def approx_media_reach(spark: SparkSession, base_dir: str) -> DataFrame:
