@@ -177,3 +177,18 @@ def snapshot_diff(before: DataFrame, after: DataFrame) -> DataFrame:
     return joined.withColumn("change", change).where(F.col("change").isNotNull()).select(
         *CELL_KEY, "change", "old_value", "new_value"
     )
+
+
+def with_row_key(df: DataFrame, cols, sep: str = "", name: str = "row_key") -> DataFrame:
+    """Key rows by joining ``cols`` with ``sep`` (no separator by default).
+
+    With no separator, different tuples can make the same key ("u1" + "23"
+    equals "u12" + "3"); pass a separator that cannot occur to avoid that.
+    A NULL part would silently vanish from the key, so it fails the job.
+    """
+    cols = list(cols)
+    any_null = F.lit(False)
+    for c in cols:
+        any_null = any_null | F.col(c).isNull()
+    checked = df.where(F.when(any_null, F.raise_error(F.lit("NULL part in a row key"))).otherwise(F.lit(True)))
+    return checked.withColumn(name, F.concat_ws(sep, *[F.col(c).cast("string") for c in cols]))

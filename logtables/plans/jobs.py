@@ -102,24 +102,29 @@ def last_seen_day_job(lines: DataFrame, out: str, quarantine_out: str | None = N
 
 # ------------------------------------------------------------ pair report
 
-def grouped_report(pairs: DataFrame) -> DataFrame:
-    """Report lines with their global position: a separator before each key, then
-    ``k<TAB>v`` per pair in ascending v.
+def write_grouped_report(df: DataFrame, key: str, order: str, path: str, num_partitions: int | None = None, separator: str = REPORT_SEPARATOR) -> DataFrame:
+    """Write a separator line before every group, then ``key<TAB>value`` per member.
 
-    Separators are extra rows that sort before their key's pairs, and the
-    range partitioning is on (k, kind, v), so a hot key spreads over several
-    partitions while the concatenated partitions stay in report order.
+    Groups appear in ascending ``key`` order and members in ascending
+    ``order``; part files read in name order give the whole report in order,
+    whatever ``num_partitions`` is. Returns the lines with their position.
+
+    Separators are extra rows that sort before their group's members, and the
+    range partitioning is on (key, kind, order), so a hot key spreads over
+    several partitions while the concatenated partitions stay in report order.
     """
-    separators = pairs.select("k").distinct().select(
-        "k", F.lit(0).alias("kind"), F.lit(None).cast("int").alias("v"),
-        F.lit(REPORT_SEPARATOR).alias("line"),
+    separators = df.select(key).distinct().select(
+        F.col(key).alias("_k"), F.lit(0).alias("_kind"), F.lit(None).cast(df.schema[order].dataType).alias("_o"),
+        F.lit(separator).alias("line"),
     )
-    members = pairs.select(
-        "k", F.lit(1).alias("kind"), "v",
-        F.concat_ws("\t", F.col("k").cast("string"), F.col("v").cast("string")).alias("line"),
+    members = df.select(
+        F.col(key).alias("_k"), F.lit(1).alias("_kind"), F.col(order).alias("_o"),
+        F.concat_ws("\t", F.col(key).cast("string"), F.col(order).cast("string")).alias("line"),
     )
-    numbered = with_global_position(separators.unionByName(members), ["k", "kind", "v"], "seq")
-    return numbered.select("seq", "line")
+    numbered = with_global_position(separators.unionByName(members), ["_k", "_kind", "_o"], "seq", num_partitions)
+    report = numbered.select("seq", "line")
+    report.select("line").write.text(path)
+    return report
 
 
 def pair_group_report_job(lines: DataFrame, out: str, quarantine_out: str | None = None) -> DataFrame:
@@ -131,9 +136,7 @@ def pair_group_report_job(lines: DataFrame, out: str, quarantine_out: str | None
     parsed = parse_int_pairs(lines)
     if quarantine_out:
         parsed.where(F.col("status") == "malformed").drop("k", "v").write.parquet(quarantine_out)
-    report = grouped_report(parsed.where(F.col("status") == "ok").select("k", "v"))
-    report.select("line").write.text(out)
-    return report
+    return write_grouped_report(parsed.where(F.col("status") == "ok").select("k", "v"), "k", "v", out)
 
 
 # ------------------------------------------------------------ table loads

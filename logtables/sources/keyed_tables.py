@@ -184,3 +184,8 @@ def declared_tables(table_families: DataFrame) -> dict[str, dict[str, int]]:
     for r in rows:
         out.setdefault(r["table_name"], {})[r["family"]] = int(r["max_versions"])
     return out
+
+
+def scan_table(spark: SparkSession, table: str, database: str | None = None) -> DataFrame:
+    """All cells of a keyed table in byte order of row key, family and qualifier."""
+    return read_cells(spark, table, database).orderBy("row_key", "family", "qualifier")

@@ -190,3 +190,68 @@ def words(lines: DataFrame, line_col: str = "line", keep_empty: bool = False) ->
 def line_words(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Adds ``words``: the non-empty words of each line, in order."""
     return lines.withColumn("words", nonempty(split_words(F.col(line_col))))
+
+
+# ---------------------------------------------------------------- readers with error policy
+
+ON_ERROR = ("fail", "drop")
+
+
+def _enforce(df: DataFrame, ok, on_error: str, what: str) -> DataFrame:
+    """Keep rows where ``ok`` holds; on ``fail``, a violating row fails the job."""
+    if on_error not in ON_ERROR:
+        raise ValueError(f"on_error must be one of {ON_ERROR}")
+    if on_error == "drop":
+        return df.where(ok)
+    message = F.concat(F.lit(f"{what}: "), F.coalesce(F.col("line"), F.lit("NULL")))
+    return df.where(F.when(ok, F.lit(True)).otherwise(F.raise_error(message)))
+
+
+def read_keyed_log(lines: DataFrame, names=("cookie", "day"), on_error: str = "fail", line_col: str = "line") -> DataFrame:
+    """The leading tab-separated fields of a log, trimmed and named.
+
+    Splits first, then trims each field. A line with fewer fields than
+    ``names`` fails the job (``on_error="fail"``) or is left out (``"drop"``).
+    """
+    parsed = with_parsed(lines, _fields=jsplit(F.col(line_col), "\t"))
+    checked = _enforce(parsed, F.size("_fields") >= len(names), on_error, "too few fields")
+    return checked.select(*[jtrim(field("_fields", i)).alias(n) for i, n in enumerate(names)])
+
+
+def read_delimited_log(lines: DataFrame, sep: str = ",", min_fields: int = IMPRESSION_MIN_FIELDS, on_error: str = "fail", line_col: str = "line") -> DataFrame:
+    """A wide delimited log as ``fields`` (array): trim the line, then split.
+
+    Fields stay untrimmed; no quoting or header. A line with fewer than
+    ``min_fields`` fields fails the job or is left out.
+    """
+    tline = jtrim(F.col(line_col))
+    parsed = with_parsed(lines, _tline=tline, fields=jsplit(tline, sep))
+    checked = _enforce(parsed, F.size("fields") >= min_fields, on_error, "too few fields")
+    return checked.drop("_tline")
+
+
+def select_fields(df: DataFrame, positions: dict[str, int], fields_col: str = "fields") -> DataFrame:
+    """Pick and name fields by zero-based position, e.g. ``{"cookie": 0, "place_id": 25}``."""
+    return df.select(*[field(fields_col, i).alias(name) for name, i in positions.items()])
+
+
+def read_int_pairs(lines: DataFrame, on_error: str = "fail", line_col: str = "line") -> DataFrame:
+    """(k, v) from the first two whitespace tokens; later tokens are ignored.
+
+    A malformed first or second token fails the job (or is left out with
+    ``"drop"``). An absent token gives NULL; ``drop_incomplete_pairs`` removes
+    such rows.
+    """
+    parsed = parse_int_pairs(lines, line_col)
+    checked = _enforce(parsed, F.col("status") != "malformed", on_error, "malformed integer")
+    return checked.select("k", "v")
+
+
+def drop_incomplete_pairs(pairs: DataFrame) -> DataFrame:
+    """Pairs with both integers present."""
+    return pairs.dropna(subset=["k", "v"])
+
+
+def explode_words(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """One row per space-separated token of each trimmed line, empty tokens kept."""
+    return words(lines, line_col, keep_empty=True).select("word")
