@@ -5,9 +5,11 @@ of XᵀX for the cookie x item incidence matrix X. Spark hash-partitions the
 distinct (cookie, item) links by cookie, and every task adds up the Gram
 matrix of its own block of cookies with vectorised numpy, emitting one row
 per co-occurring item pair *per task* (never per cookie). Spark then sums the
-partial counts per pair. A cookie that reaches every item costs one dense
-block update, not one shuffled row per pair, and the rows a task emits are
-bounded by (items in the task)².
+partial counts per pair. A cookie that reaches every item costs one block
+update, not one shuffled row per pair; a task holds at most a fixed budget
+of pair counts before handing them on, so its memory does not grow with the
+data. When one cookie reaches all M items, every pair of items shares it and
+the result itself has M² pairs: that cost is inherent to an exact ranking.
 """
 
 from __future__ import annotations
@@ -27,12 +29,47 @@ from logtables.operators.ordering import top_n_per_group
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 PAIR_SCHEMA = "item_a string, item_b string, shared long"
-# Most pair codes built at once for one chunk of equal-degree users.
+# Most pair codes built at once for one chunk of users, and most pair counts
+# held by a task before they are handed to Spark.
 CHUNK_CODES = 10_000_000
+FLUSH_CODES = 20_000_000
+
+
+def _merge(codes, counts, n_items, names):
+    """One frame of summed counts per distinct pair code, self-pairs left out."""
+    u, inverse = np.unique(np.concatenate(codes), return_inverse=True)
+    totals = np.bincount(inverse, weights=np.concatenate(counts)).astype(np.int64)
+    a, b = u // n_items, u % n_items
+    keep = a != b
+    return pd.DataFrame({"item_a": names[a[keep]], "item_b": names[b[keep]], "shared": totals[keep]})
+
+
+def _user_pair_chunks(items, starts, degrees):
+    """Pair codes of users, grouped by degree, in chunks of at most CHUNK_CODES."""
+    tile = max(1, int(CHUNK_CODES ** 0.5))
+    for d in np.unique(degrees):
+        if d < 2:
+            continue
+        firsts = starts[degrees == d]
+        if d * d <= CHUNK_CODES:
+            step = max(1, CHUNK_CODES // int(d * d))
+            for lo in range(0, len(firsts), step):
+                block = items[firsts[lo:lo + step, None] + np.arange(d)[None, :]]
+                yield block[:, :, None], block[:, None, :]
+        else:
+            for first in firsts:
+                row = items[first:first + d]
+                for i in range(0, d, tile):
+                    for j in range(0, d, tile):
+                        yield row[i:i + tile, None], row[None, j:j + tile]
 
 
 def _block_gram(batches):
-    """Partial Gram counts of one partition's (user, item) links."""
+    """Partial Gram counts of one partition's (user, item) links.
+
+    Counts are summed in memory up to FLUSH_CODES pair codes, then handed to
+    Spark, which adds up the partial counts of all flushes and tasks.
+    """
     frames = [pdf for pdf in batches if not pdf.empty]
     if not frames:
         return
@@ -44,29 +81,18 @@ def _block_gram(batches):
     users, items = users[order], items[order]
     starts = np.flatnonzero(np.r_[True, users[1:] != users[:-1]])
     degrees = np.diff(np.r_[starts, len(users)])
-    codes, counts = [], []
-    for d in np.unique(degrees):
-        if d < 2:
-            continue
-        firsts = starts[degrees == d]
-        step = max(1, CHUNK_CODES // int(d * d))
-        for lo in range(0, len(firsts), step):
-            block = items[firsts[lo:lo + step, None] + np.arange(d)[None, :]]
-            pair_codes = (block[:, :, None].astype(np.int64) * n_items + block[:, None, :]).ravel()
-            u, c = np.unique(pair_codes, return_counts=True)
-            codes.append(u)
-            counts.append(c)
-    if not codes:
-        return
-    all_codes = np.concatenate(codes)
-    all_counts = np.concatenate(counts)
-    u, inverse = np.unique(all_codes, return_inverse=True)
-    totals = np.bincount(inverse, weights=all_counts).astype(np.int64)
-    a, b = u // n_items, u % n_items
-    keep = a != b
-    yield pd.DataFrame(
-        {"item_a": names[a[keep]], "item_b": names[b[keep]], "shared": totals[keep]}
-    )
+    codes, counts, held = [], [], 0
+    for left, right in _user_pair_chunks(items, starts, degrees):
+        pair_codes = (left.astype(np.int64) * n_items + right).ravel()
+        u, c = np.unique(pair_codes, return_counts=True)
+        codes.append(u)
+        counts.append(c)
+        held += len(u)
+        if held >= FLUSH_CODES:
+            yield _merge(codes, counts, n_items, names)
+            codes, counts, held = [], [], 0
+    if codes:
+        yield _merge(codes, counts, n_items, names)
 
 
 def shared_counts(links: DataFrame, user: str, item: str) -> DataFrame:

@@ -13,12 +13,16 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the jobs are tuned for: adaptive execution (partition coalescing and
-# skew-join splitting) and a UTC session clock for printed timestamps.
+# skew-join splitting), a UTC session clock for printed timestamps, and the
+# RocksDB state store, which keeps streaming state on local disk instead of
+# the executor heap.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

@@ -222,3 +222,23 @@ def test_upsert_sink_is_idempotent(spark, tmp_path):
     for batch in (first, second, second):
         upsert_batch(batch, path, ["k"], hash_part(["k"], 4))
     assert sorted(tuple(r) for r in read_table_folder(spark, path).collect()) == [("a", 1), ("b", 5), ("c", 1)]
+
+
+def test_overlap_counts_for_a_user_reaching_every_item(spark, monkeypatch):
+    from logtables.operators import similarity
+
+    monkeypatch.setattr(similarity, "CHUNK_CODES", 16)
+    monkeypatch.setattr(similarity, "FLUSH_CODES", 8)
+    links = [("hot", f"m{i}") for i in range(12)] + [("u1", "m0"), ("u1", "m1"), ("u2", "m1"), ("u2", "m2"), ("u2", "m3")]
+    df = spark.createDataFrame(links, "cookie string, media string")
+    got = {(r.item_a, r.item_b): r.shared for r in similarity.shared_counts(df, "cookie", "media").collect()}
+    want = {}
+    users = {}
+    for u, m in links:
+        users.setdefault(u, set()).add(m)
+    for ms in users.values():
+        for a in ms:
+            for b in ms:
+                if a != b:
+                    want[(a, b)] = want.get((a, b), 0) + 1
+    assert got == want
