@@ -103,6 +103,11 @@ def utc_hour(ts) -> Column:
     return F.timestamp_seconds(F.floor(F.unix_seconds(_col(ts)) / F.lit(3600)) * F.lit(3600))
 
 
+def utc_hour_of_day(ts) -> Column:
+    """Hour of day (0-23) of a timestamp in UTC, whatever the session time zone."""
+    return F.pmod(F.floor(F.unix_seconds(_col(ts)) / F.lit(3600)), F.lit(24)).cast("int")
+
+
 def compact_time_day(c) -> Column:
     """UTC calendar date of a ``yyyyMMddHHmmss`` value (valid values only)."""
     return utc_day(compact_time_utc(c))

@@ -267,3 +267,21 @@ SELECT cookie, count(*) AS n FROM cl_keys GROUP BY cookie"""
 
 LAST_SEEN_DAY_COUNTS_SQL = with_ctes(COOKIE_CTES) + """
 SELECT day, count(*) AS n FROM (SELECT cookie, max(day) AS day FROM cl_days GROUP BY cookie) GROUP BY day"""
+
+
+# ------------------------------------------------------------ last-seen intermediate
+
+def latest_day_per_cookie_of(lines: DataFrame) -> DataFrame:
+    from logtables.operators.aggregates import latest_by_key
+    from logtables.sources.logs import cookie_days
+
+    return latest_by_key(cookie_days(lines).select("cookie", "day"), "cookie", "day")
+
+
+def latest_day_per_cookie(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each cookie's last-seen day (greatest day string), day first: the last-seen job's intermediate."""
+    return latest_day_per_cookie_of(_lines(spark, base_dir))
+
+
+LATEST_DAY_PER_COOKIE_SQL = with_ctes(COOKIE_CTES) + """
+SELECT max(day) AS day, cookie FROM cl_days GROUP BY cookie"""

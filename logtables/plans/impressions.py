@@ -468,3 +468,52 @@ j AS (SELECT p.media_a, p.media_b, p.shared, p.shared / (sa.n + sb.n - p.shared)
 SELECT media_a, CAST(row_number() OVER (PARTITION BY media_a ORDER BY jaccard DESC, shared DESC, media_b) AS INTEGER) AS rank,
        media_b, shared, jaccard
 FROM j QUALIFY rank <= 10"""
+
+
+# ------------------------------------------------------------ placement quality
+
+def placement_click_rate_by_hour_of(lines: DataFrame) -> DataFrame:
+    from logtables.functions.text import utc_hour_of_day
+
+    imps = impressions(lines).withColumn("hour_of_day", utc_hour_of_day("event_ts"))
+    per = imps.groupBy("place_id", "hour_of_day").agg(
+        F.count_if(F.col("event_type") == "imp").alias("n_impressions"),
+        F.count_if(F.col("event_type") == "click").alias("n_clicks"),
+    )
+    rate = F.when(F.col("n_impressions") > 0, F.col("n_clicks") / F.col("n_impressions"))
+    return per.select("place_id", "hour_of_day", "n_impressions", "n_clicks", rate.cast("double").alias("click_rate"))
+
+
+def placement_click_rate_by_hour(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per placement and UTC hour of day: served impressions, clicks and their ratio."""
+    return placement_click_rate_by_hour_of(_lines(spark, base_dir))
+
+
+PLACEMENT_CLICK_RATE_BY_HOUR_SQL = with_ctes(IMPRESSION_CTES) + """,
+p AS (SELECT place_id, CAST(hour(ts) AS INTEGER) AS hour_of_day,
+             count(*) FILTER (WHERE event_type = 'imp') AS n_impressions,
+             count(*) FILTER (WHERE event_type = 'click') AS n_clicks
+      FROM il_imps GROUP BY 1, 2)
+SELECT place_id, hour_of_day, n_impressions, n_clicks,
+       CASE WHEN n_impressions > 0 THEN n_clicks / n_impressions END AS click_rate FROM p"""
+
+
+def busy_ips_of(lines: DataFrame, max_partners: int = 20) -> DataFrame:
+    pairs = (
+        wide_impressions(lines)
+        .select("ip", "cookie")
+        .where((F.col("cookie") != "") & (F.col("ip") != ""))
+        .distinct()
+    )
+    per_ip = pairs.groupBy("ip").agg(F.count(F.lit(1)).alias("n_cookies"))
+    return per_ip.where(F.col("n_cookies") > max_partners)
+
+
+def busy_ips(spark: SparkSession, base_dir: str) -> DataFrame:
+    """IP addresses shared by more than 20 cookies (gateways, data centres), with their cookies."""
+    return busy_ips_of(_lines(spark, base_dir))
+
+
+BUSY_IPS_SQL = with_ctes(IMPRESSION_CTES) + """
+SELECT f[2] AS ip, count(DISTINCT f[1]) AS n_cookies FROM il_wide
+WHERE f[1] <> '' AND f[2] <> '' GROUP BY 1 HAVING count(DISTINCT f[1]) > 20"""

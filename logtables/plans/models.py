@@ -17,6 +17,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from logtables.functions.text import utc_hour_of_day
 from logtables.plans.cookies import visit_days
 from logtables.session import shared_dir
 from logtables.sources.logs import impressions
@@ -156,7 +157,7 @@ def click_probability_model_of(impression_lines: DataFrame) -> DataFrame:
     events = impressions(impression_lines).select(
         "cookie",
         *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in ["media_id", "place_id", "device"]],
-        F.hour(F.col("hour")).cast("string").alias("hour_of_day"),
+        utc_hour_of_day("event_ts").cast("string").alias("hour_of_day"),
         (F.col("event_type") == "click").cast("double").alias("label"),
     )
     shared_dir(impression_lines.sparkSession)

@@ -23,6 +23,9 @@ CASES = {
     "dormant_cookies": (C.dormant_cookies, C.DORMANT_COOKIES_SQL),
     "returning_cookies_per_day": (C.returning_cookies_per_day, C.RETURNING_COOKIES_PER_DAY_SQL),
     "cookie_line_quarantine": (C.cookie_line_quarantine, C.COOKIE_LINE_QUARANTINE_SQL),
+    "latest_day_per_cookie": (C.latest_day_per_cookie, C.LATEST_DAY_PER_COOKIE_SQL),
+    "placement_click_rate_by_hour": (I.placement_click_rate_by_hour, I.PLACEMENT_CLICK_RATE_BY_HOUR_SQL),
+    "busy_ips": (I.busy_ips, I.BUSY_IPS_SQL),
     "cookie_log_impression_overlap": (C.cookie_log_impression_overlap, C.COOKIE_LOG_IMPRESSION_OVERLAP_SQL),
     "impressions_per_media_day": (I.impressions_per_media_day, I.IMPRESSIONS_PER_MEDIA_DAY_SQL),
     "impressions_per_place_day": (I.impressions_per_place_day, I.IMPRESSIONS_PER_PLACE_DAY_SQL),
