@@ -74,3 +74,18 @@ def test_report_matches_sql(spark, name, tables):
     base = data_dir(tables)
     run, sql = CASES[name]
     assert_same(run(spark, base), sql, base)
+
+
+TIME_BASED = ["hourly_impressions", "cookie_sessions", "session_stats_per_day", "late_impression_report",
+              "impressions_per_media_day", "daily_active_cookies", "campaign_spend_per_day"]
+
+
+@pytest.mark.parametrize("name", TIME_BASED)
+def test_results_do_not_depend_on_session_time_zone(spark, name):
+    base = data_dir("sf0.01")
+    run, sql = CASES[name]
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        assert_same(run(spark, base), sql, base)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
