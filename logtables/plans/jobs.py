@@ -73,10 +73,10 @@ def cookie_count_job(lines: DataFrame, out: str, quarantine_out: str | None = No
     count under the empty cookie. Returns the counts read back from ``out``.
     """
     parsed = parse_cookie_lines(lines)
-    if quarantine_out:
-        parsed.where(F.col("n_fields") < 1).drop("cookie", "day").write.parquet(quarantine_out)
     counts = count_by_key(parsed.where(F.col("n_fields") >= 1).select("cookie"), "cookie")
     write_tsv(counts, ["cookie", "n"], out, order=["cookie"])
+    if quarantine_out:
+        parsed.where(F.col("n_fields") < 1).drop("cookie", "day").write.parquet(quarantine_out)
     return read_tsv(lines.sparkSession, out, ["cookie", "n"], [None, "bigint"])
 
 
@@ -89,14 +89,15 @@ def last_seen_day_job(lines: DataFrame, out: str, quarantine_out: str | None = N
     any failure fails the job.
     """
     parsed = parse_cookie_lines(lines)
-    if quarantine_out:
-        parsed.where(F.col("n_fields") < 2).drop("cookie", "day").write.parquet(quarantine_out)
     latest = latest_by_key(parsed.where(F.col("n_fields") >= 2).select("cookie", "day"), "cookie", "day")
     if latest_out:
         latest = latest.checkpoint(eager=True)
-        write_tsv(latest, ["day", "cookie"], latest_out, order=["day", "cookie"])
     per_day = latest.groupBy("day").agg(F.count(F.lit(1)).alias("n"))
     write_tsv(per_day, ["day", "n"], out, order=["day"])
+    if latest_out:
+        write_tsv(latest, ["day", "cookie"], latest_out, order=["day", "cookie"])
+    if quarantine_out:
+        parsed.where(F.col("n_fields") < 2).drop("cookie", "day").write.parquet(quarantine_out)
     return read_tsv(lines.sparkSession, out, ["day", "n"], [None, "bigint"])
 
 
@@ -134,9 +135,10 @@ def pair_group_report_job(lines: DataFrame, out: str, quarantine_out: str | None
     fewer than two tokens are dropped.
     """
     parsed = parse_int_pairs(lines)
+    report = write_grouped_report(parsed.where(F.col("status") == "ok").select("k", "v"), "k", "v", out)
     if quarantine_out:
         parsed.where(F.col("status") == "malformed").drop("k", "v").write.parquet(quarantine_out)
-    return write_grouped_report(parsed.where(F.col("status") == "ok").select("k", "v"), "k", "v", out)
+    return report
 
 
 # ------------------------------------------------------------ table loads

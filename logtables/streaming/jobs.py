@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from logtables.functions.text import compact_time_utc, iso_day
+from logtables.functions.text import iso_day
 from logtables.operators.cells import CELL_KEY, apply_changes, current_cells
 from logtables.operators.sessions import SESSION_GAP_SECONDS, link_buckets
 from logtables.sources import keyed_tables as kt
@@ -346,19 +346,25 @@ def impression_table_stream_load_job(spark: SparkSession, source: str, checkpoin
 
     The state keeps the greatest (media_id, place_id) per row key; a batch
     writes both cells of each row whose winner changed, stamped with the
-    batch's clock reading. Short lines and empty place ids are quarantined.
+    batch's clock reading. Short lines, empty place ids and empty row keys
+    are quarantined with their reason.
     """
     kt.create_table(spark, table, families or {"content": 1}, database)
-    parsed = impression_columns(parse_impression_lines(arrivals(spark, source)))
-    bad = (F.col("n_fields") < IMPRESSION_MIN_FIELDS) | (F.col("place_id") == "")
+    parsed = impression_columns(parse_impression_lines(arrivals(spark, source))).withColumn(
+        "row_key", F.concat("cookie", "event_time")
+    )
+    reason = (
+        F.when(F.col("n_fields") < IMPRESSION_MIN_FIELDS, "short")
+        .when(F.col("place_id") == "", "empty_place")
+        .when(F.col("row_key") == "", "empty_row_key")
+    )
+    checked = parsed.withColumn("reason", reason)
     q_bad = _quarantine(
-        parsed.where(bad).select("line_id", "file", "received", "line", "n_fields"),
+        checked.where(F.col("reason").isNotNull()).select("line_id", "file", "received", "line", "reason", "n_fields"),
         quarantine_out, f"{checkpoint}/quarantine", trigger,
     )
     winners = (
-        parsed.where(~bad)
-        .withColumn("row_key", F.concat("cookie", "event_time"))
-        .where(F.col("row_key") != "")
+        checked.where(F.col("reason").isNull())
         .groupBy("row_key")
         .agg(F.max(F.struct("media_id", "place_id")).alias("_best"))
         .select("row_key", F.col("_best.media_id").alias("media_id"), F.col("_best.place_id").alias("place_id"))
