@@ -66,3 +66,15 @@ def keyed_table_drop(spark: SparkSession, base_dir: str, table: str = DROPPED_TA
     create_declared_tables(spark, families, database)
     kt.drop_table(spark, table, database)
     return table_presence(spark, kt.declared_tables(families), database)
+
+
+# ------------------------------------------------------------ the same, as SQL
+# Plain-SQL statements (DuckDB dialect) of the two reports above, over
+# table_families; the test suite checks the catalog operations against them.
+
+KEYED_TABLE_CREATE_SQL = """
+SELECT table_name, list(DISTINCT family ORDER BY family) AS families, CAST(0 AS BIGINT) AS n_cells
+FROM table_families GROUP BY table_name"""
+
+KEYED_TABLE_DROP_SQL = """
+SELECT DISTINCT table_name, table_name <> 'test' AS present FROM table_families"""

@@ -6,6 +6,7 @@ import pytest
 
 from compare import assert_same
 from conftest import data_dir
+from logtables.plans import catalog as K
 from logtables.plans import cookies as C
 from logtables.plans import impressions as I
 from logtables.plans import jobs as J
@@ -62,6 +63,8 @@ CASES = {
     "profile_family_validation": (R.profile_family_validation, R.PROFILE_FAMILY_VALIDATION_SQL),
     "profile_snapshot_diff": (R.profile_snapshot_diff, R.PROFILE_SNAPSHOT_DIFF_SQL),
     "profile_cell_export": (R.profile_cell_export, R.PROFILE_CELL_EXPORT_SQL),
+    "keyed_table_create": (K.keyed_table_create, K.KEYED_TABLE_CREATE_SQL),
+    "keyed_table_drop": (K.keyed_table_drop, K.KEYED_TABLE_DROP_SQL),
     "cookie_count_job": (J.cookie_count_run, C.COOKIE_COUNTS_SQL),
     "last_seen_day_job": (J.last_seen_day_run, C.LAST_SEEN_DAY_COUNTS_SQL),
     "pair_group_report_job": (J.pair_group_report_run, P.PAIR_GROUP_REPORT_SQL),
