@@ -306,14 +306,18 @@ SAMPLE_SEED = 42
 def sampled_impressions_of(lines: DataFrame, fraction: float = SAMPLE_FRACTION, seed: int = SAMPLE_SEED) -> DataFrame:
     """A uniform sample of distinct trimmed lines, each kept with ``fraction``.
 
-    The keep decision is a hash of the item and a seed, not a random draw, so
-    a retried task keeps exactly the same items.
+    The keep decision is a seeded hash of the trimmed line, not a random draw:
+    every copy of an item gets the same decision, so the sample is taken
+    before the dedup (only the kept share of the log is shuffled) and a retried
+    task keeps exactly the same items. The smallest line_id of each kept item
+    is still exact, because all of its copies are kept.
     """
     from logtables.functions.text import jtrim
 
-    items = lines.groupBy(jtrim("line").alias("line")).agg(F.min("line_id").alias("line_id"))
+    trimmed = lines.select(jtrim("line").alias("line"), "line_id")
     bucket = F.pmod(F.xxhash64(F.lit(seed), "line"), F.lit(1 << 30))
-    return items.where(bucket < F.lit(int(fraction * (1 << 30)))).select("line_id", "line")
+    kept = trimmed.where(bucket < F.lit(int(fraction * (1 << 30))))
+    return kept.groupBy("line").agg(F.min("line_id").alias("line_id")).select("line_id", "line")
 
 
 def sampled_impressions(spark: SparkSession, base_dir: str) -> DataFrame:
