@@ -38,7 +38,7 @@ def _is_click():
 
 def impressions_per_media_day_of(lines: DataFrame) -> DataFrame:
     return distinct_count_by(
-        impressions(lines), ["day", "media_id"], "cookie", "n_cookies", "n_impressions"
+        impressions(lines, "day", "media_id", "cookie"), ["day", "media_id"], "cookie", "n_cookies", "n_impressions"
     ).select("day", "media_id", "n_impressions", "n_cookies")
 
 
@@ -48,7 +48,7 @@ def impressions_per_media_day(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def impressions_per_place_day_of(lines: DataFrame) -> DataFrame:
-    return impressions(lines).groupBy("day", "place_id").agg(
+    return impressions(lines, "day", "place_id", "event_type").groupBy("day", "place_id").agg(
         F.count(F.lit(1)).alias("n_impressions"), F.count_if(_is_click()).alias("n_clicks")
     )
 
@@ -59,7 +59,7 @@ def impressions_per_place_day(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def media_reach_frequency_of(lines: DataFrame) -> DataFrame:
-    per = distinct_count_by(impressions(lines), ["media_id"], "cookie", "reach", "n_impressions")
+    per = distinct_count_by(impressions(lines, "media_id", "cookie"), ["media_id"], "cookie", "reach", "n_impressions")
     return per.select(
         "media_id", "reach", "n_impressions",
         (F.col("n_impressions") / F.col("reach")).cast("double").alias("frequency"),
@@ -75,7 +75,7 @@ FREQUENCY_CAP = 20
 
 
 def frequency_cap_violations_of(lines: DataFrame, cap: int = FREQUENCY_CAP) -> DataFrame:
-    counts = impressions(lines).groupBy("cookie", "media_id", "day").agg(
+    counts = impressions(lines, "cookie", "media_id", "day").groupBy("cookie", "media_id", "day").agg(
         F.count(F.lit(1)).alias("n_impressions")
     )
     return counts.where(F.col("n_impressions") > cap)
@@ -87,7 +87,7 @@ def frequency_cap_violations(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def hourly_impressions_of(lines: DataFrame) -> DataFrame:
-    per_cookie = impressions(lines).groupBy("hour", "cookie").agg(
+    per_cookie = impressions(lines, "hour", "cookie", "event_type").groupBy("hour", "cookie").agg(
         F.count(F.lit(1)).alias("_n"), F.count_if(_is_click()).alias("_clicks")
     )
     return per_cookie.groupBy("hour").agg(
@@ -107,7 +107,7 @@ PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 
 
 def campaign_spend_per_day_of(lines: DataFrame) -> DataFrame:
-    served = impressions(lines).where(F.col("event_type") == "imp")
+    served = impressions(lines, "campaign", "day", "event_type", "win_price").where(F.col("event_type") == "imp")
     price = F.when(
         F.col("win_price").rlike(PLAIN_DECIMAL), F.col("win_price").try_cast("decimal(38,12)")
     )
@@ -126,7 +126,7 @@ BURST_THRESHOLD = 5
 
 
 def burst_cookies_of(lines: DataFrame, threshold: int = BURST_THRESHOLD) -> DataFrame:
-    per_second = impressions(lines).groupBy("cookie", "event_ts").agg(
+    per_second = impressions(lines, "cookie", "event_ts").groupBy("cookie", "event_ts").agg(
         F.count(F.lit(1)).alias("_n")
     )
     per_cookie = per_second.groupBy("cookie").agg(
@@ -149,7 +149,7 @@ def impressions_by_profile_segment_of(lines: DataFrame, cells: DataFrame) -> Dat
     hot cookie joins as a handful of rows; the segment side is one row per
     profile, and adaptive execution broadcasts it only when it is small.
     """
-    per_cookie_day = impressions(lines).groupBy("cookie", "day").agg(
+    per_cookie_day = impressions(lines, "cookie", "day").groupBy("cookie", "day").agg(
         F.count(F.lit(1)).alias("_n")
     )
     segments = (
@@ -330,7 +330,7 @@ def sampled_impressions(spark: SparkSession, base_dir: str) -> DataFrame:
 def cookie_sessions_of(lines: DataFrame) -> DataFrame:
     from logtables.operators.sessions import sessionize
 
-    return sessionize(impressions(lines).select("cookie", "event_ts"), "cookie", "event_ts")
+    return sessionize(impressions(lines, "cookie", "event_ts").select("cookie", "event_ts"), "cookie", "event_ts")
 
 
 def cookie_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -451,7 +451,7 @@ AUDIENCE_NEIGHBOURS = 10
 def media_audience_overlap_of(lines: DataFrame, k: int = AUDIENCE_NEIGHBOURS) -> DataFrame:
     from logtables.operators.similarity import jaccard_neighbours
 
-    ranked = jaccard_neighbours(impressions(lines).select("cookie", "media_id"), "cookie", "media_id", k)
+    ranked = jaccard_neighbours(impressions(lines, "cookie", "media_id").select("cookie", "media_id"), "cookie", "media_id", k)
     return ranked.select(
         F.col("item_a").alias("media_a"), "rank", F.col("item_b").alias("media_b"), "shared", "jaccard"
     )
@@ -479,7 +479,7 @@ FROM j QUALIFY rank <= 10"""
 def placement_click_rate_by_hour_of(lines: DataFrame) -> DataFrame:
     from logtables.functions.text import utc_hour_of_day
 
-    imps = impressions(lines).withColumn("hour_of_day", utc_hour_of_day("event_ts"))
+    imps = impressions(lines, "place_id", "event_type", "event_ts").withColumn("hour_of_day", utc_hour_of_day("event_ts"))
     per = imps.groupBy("place_id", "hour_of_day").agg(
         F.count_if(F.col("event_type") == "imp").alias("n_impressions"),
         F.count_if(F.col("event_type") == "click").alias("n_clicks"),

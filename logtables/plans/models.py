@@ -43,7 +43,7 @@ def cookie_features(cookie_lines: DataFrame, impression_lines: DataFrame) -> Dat
     log = visit_days(cookie_lines).groupBy("cookie").agg(
         F.sum("n_visits").alias("n_visits"), F.count(F.lit(1)).alias("active_days")
     )
-    per_media = impressions(impression_lines).groupBy("cookie", "media_id", "place_id").agg(
+    per_media = impressions(impression_lines, "cookie", "media_id", "place_id", "event_type").groupBy("cookie", "media_id", "place_id").agg(
         F.count(F.lit(1)).alias("_n"), F.count_if(F.col("event_type") == "click").alias("_c")
     )
     imp = per_media.groupBy("cookie").agg(
@@ -92,7 +92,7 @@ def return_examples(cookie_lines: DataFrame, impression_lines: DataFrame) -> Dat
     and are left out.
     """
     days = visit_days(cookie_lines)
-    imp_days = impressions(impression_lines).groupBy("cookie", "day").agg(F.count(F.lit(1)).alias("_imps"))
+    imp_days = impressions(impression_lines, "cookie", "day").groupBy("cookie", "day").agg(F.count(F.lit(1)).alias("_imps"))
     merged = days.join(imp_days, ["cookie", "day"], "left").fillna({"_imps": 0})
     w = Window.partitionBy("cookie").orderBy("day")
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -154,7 +154,7 @@ def click_probability_model_of(impression_lines: DataFrame) -> DataFrame:
     rows are those of held-out cookies. Output: the held-out rows with their
     click probability, and the held-out AUC.
     """
-    events = impressions(impression_lines).select(
+    events = impressions(impression_lines, "cookie", "media_id", "place_id", "device", "event_ts", "event_type").select(
         "cookie",
         *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in ["media_id", "place_id", "device"]],
         utc_hour_of_day("event_ts").cast("string").alias("hour_of_day"),

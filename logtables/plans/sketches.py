@@ -44,7 +44,7 @@ def approx_daily_active_cookies(spark: SparkSession, base_dir: str) -> DataFrame
 
 
 def approx_media_reach_of(lines: DataFrame, lg_k: int = DISTINCT_LG_K) -> DataFrame:
-    return impressions(lines).groupBy("media_id").agg(approx_distinct("cookie", lg_k).alias("reach_est"))
+    return impressions(lines, "media_id", "cookie").groupBy("media_id").agg(approx_distinct("cookie", lg_k).alias("reach_est"))
 
 
 def approx_media_reach(spark: SparkSession, base_dir: str) -> DataFrame:

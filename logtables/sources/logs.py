@@ -125,23 +125,31 @@ def wide_impressions(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return impression_columns(parsed.where(F.col("n_fields") >= IMPRESSION_MIN_FIELDS))
 
 
-def impressions(lines: DataFrame, line_col: str = "line") -> DataFrame:
+IMPRESSION_COLUMNS = [*IMPRESSION_FIELDS, "event_ts", "day", "hour"]
+
+
+def impressions(lines: DataFrame, *columns: str, line_col: str = "line") -> DataFrame:
     """Distinct impressions of the ad-server log.
 
     An impression is a line with at least 26 fields whose event time (field
     12) is a valid ``yyyyMMddHHmmss`` UTC time. Lines equal after trimming are
-    one impression, so re-delivered copies count once.
+    one impression, so re-delivered copies count once. ``columns`` names the
+    parsed columns wanted (default: all of ``IMPRESSION_COLUMNS``).
 
     Lines are parsed where they are read. Every parsed column is a function of
-    the trimmed line, so a key-only ``distinct`` over the line and its parsed
+    the trimmed line, so a key-only ``distinct`` over the line and the wanted
     columns equals a dedup by line; it stays a hash aggregation (no per-column
-    buffers) and leaves no parsing for after the shuffle.
+    buffers), leaves no parsing for after the shuffle, and shuffles only the
+    columns the caller uses.
     """
+    wanted = list(columns) or IMPRESSION_COLUMNS
+    unknown = [c for c in wanted if c not in IMPRESSION_COLUMNS]
+    if unknown:
+        raise ValueError(f"unknown impression columns: {unknown}")
     named = impression_columns(
         parse_impression_lines(lines, line_col).where(F.col("n_fields") >= IMPRESSION_MIN_FIELDS)
     ).where(F.col("event_ts").isNotNull())
-    keep = ["tline", *IMPRESSION_FIELDS, "event_ts", "day", "hour"]
-    return named.select(*keep).distinct()
+    return named.select("tline", *wanted).distinct()
 
 
 # ---------------------------------------------------------------- int pairs
