@@ -375,7 +375,8 @@ def impression_table_stream_load_job(spark: SparkSession, source: str, checkpoin
 
         ts = int(time.time() * 1000)
         stored = kt.read_cells(spark, table, database)
-        current = stored.groupBy("row_key").pivot("qualifier", ["mediaID", "placeID"]).agg(F.first("value"))
+        touched = stored.join(batch.select("row_key"), "row_key", "left_semi")
+        current = touched.groupBy("row_key").pivot("qualifier", ["mediaID", "placeID"]).agg(F.first("value"))
         changed = batch.join(current, "row_key", "left").where(
             ~F.col("media_id").eqNullSafe(F.col("mediaID")) | ~F.col("place_id").eqNullSafe(F.col("placeID"))
         )
