@@ -28,6 +28,7 @@ from logtables.sources.logs import (
     impression_columns,
     words,
 )
+from logtables.sources.log_sql import IMPRESSION_CTES, WORD_CTES, with_ctes
 from logtables.sources.tables import read_lines, read_table
 
 # The separator line written before every group of the pair report: 48 hyphens.
@@ -261,3 +262,20 @@ def word_count_table_load_run(spark: SparkSession, base_dir: str) -> DataFrame:
         spark, read_table(spark, base_dir, "text_lines"), WORD_COUNT_TABLE, database,
         _declared(spark, base_dir, WORD_COUNT_TABLE),
     )
+
+
+# ------------------------------------------------------------ loads, as SQL
+# Plain-SQL statements (DuckDB dialect) of the cells each load writes, without
+# the clock-stamped ts; the tests compare the loaded tables with them.
+
+IMPRESSION_TABLE_CELLS_SQL = with_ctes(IMPRESSION_CTES) + """,
+r AS (SELECT f[1] || f[13] AS row_key, f[23] AS media_id, f[26] AS place_id FROM il_parsed
+      WHERE len(f) >= 26 AND f[26] <> '' AND f[1] || f[13] <> ''),
+w AS (SELECT * FROM r QUALIFY row_number() OVER (PARTITION BY row_key ORDER BY media_id DESC, place_id DESC) = 1)
+SELECT row_key, 'content' AS family, 'mediaID' AS qualifier, media_id AS value FROM w
+UNION ALL
+SELECT row_key, 'content', 'placeID', place_id FROM w"""
+
+WORD_COUNT_CELLS_SQL = with_ctes(WORD_CTES) + """
+SELECT word AS row_key, 'content' AS family, 'count' AS qualifier, CAST(count(*) AS VARCHAR) AS value
+FROM tl_tokens GROUP BY word"""

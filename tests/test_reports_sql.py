@@ -92,3 +92,19 @@ def test_results_do_not_depend_on_session_time_zone(spark, name):
         assert_same(run(spark, base), sql, base)
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+LOADS = {
+    "impression_table_load_job": (J.impression_table_load_run, J.IMPRESSION_TABLE_CELLS_SQL),
+    "word_count_table_load_job": (J.word_count_table_load_run, J.WORD_COUNT_CELLS_SQL),
+}
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(LOADS))
+def test_table_loads_match_sql_except_clock(spark, name, tables):
+    base = data_dir(tables)
+    run, sql = LOADS[name]
+    df = run(spark, base)
+    assert df.select("ts").distinct().count() == 1
+    assert_same(df, sql, base, ["row_key", "family", "qualifier", "value"])
