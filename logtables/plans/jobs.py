@@ -55,7 +55,7 @@ def read_tsv(spark: SparkSession, path: str, names, types=None) -> DataFrame:
     key, value = names
     lines = read_lines(spark, path, line_sep="\n")
     df = lines.select(
-        F.regexp_extract("line", r"^(.*)\t[^\t]*$", 1).alias(key),
+        F.regexp_extract("line", r"(?s)^(.*)\t[^\t]*\z", 1).alias(key),
         F.substring_index("line", "\t", -1).alias(value),
     )
     if types:

@@ -238,3 +238,12 @@ def test_current_cells_pick_newest(spark):
     versions = spark.createDataFrame(CELLS + [("p1", "age", "", 9, "31")], SCHEMA)
     got = {(r.row_key, r.family, r.qualifier): r.value for r in current_cells(versions).collect()}
     assert got[("p1", "age", "")] == "31" and len(got) == 6
+
+
+def test_tsv_round_trip_keeps_odd_characters(spark, tmp_path):
+    # Made-up cookies holding characters that some readers treat as line ends.
+    rows = [("a\u0085b", 1), ("c ", 2), ("d\re", 3), ("", 4)]
+    df = spark.createDataFrame(rows, "cookie string, n long")
+    out = str(tmp_path / "tsv")
+    J.write_tsv(df, ["cookie", "n"], out, order=["cookie"])
+    assert sorted(tuple(r) for r in J.read_tsv(spark, out, ["cookie", "n"], [None, "bigint"]).collect()) == sorted(rows)
