@@ -242,3 +242,34 @@ def test_overlap_counts_for_a_user_reaching_every_item(spark, monkeypatch):
                 if a != b:
                     want[(a, b)] = want.get((a, b), 0) + 1
     assert got == want
+
+
+def test_normalised_words_match_python_over_the_corpus(spark):
+    import regex
+
+    base = data_dir()
+    lines = [r[0] for r in duckdb.connect().execute(
+        f"SELECT line FROM read_parquet('{base}/text_lines.parquet')").fetchall()]
+    want = {}
+    for line in lines:
+        for token in unicodedata.normalize("NFC", line).split():
+            word = regex.sub(r"^\p{P}+|\p{P}+$", "", token.casefold())
+            if word:
+                want[word] = want.get(word, 0) + 1
+    got = {r.word: r.n for r in words.normalized_word_count(spark, base).collect()}
+    assert got == want
+
+
+def test_models_score_every_held_out_row(spark):
+    from logtables.plans import models
+
+    base = data_dir()
+    seg = models.cookie_segments_kmeans(spark, base)
+    rows = seg.collect()
+    assert len({r.cookie for r in rows}) == len(rows)
+    assert {r.segment for r in rows} <= set(range(models.N_SEGMENTS))
+    ret = models.cookie_return_model(spark, base).collect()
+    assert ret and all(0.0 <= r.p_return <= 1.0 and r.label in (0, 1) for r in ret)
+    assert ret[0].test_auc > 0.5
+    clicks = models.click_probability_model(spark, base).collect()
+    assert clicks and all(0.0 <= r.p_click <= 1.0 for r in clicks)
