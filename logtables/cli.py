@@ -31,7 +31,7 @@ REPORTS = {
                        "impression_distinct_records", "impression_line_quarantine",
                        "impression_row_key_collisions", "impression_row_key_conflicts",
                        "impression_duplicate_lines", "impression_field_profile", "late_impression_report",
-                       "placement_click_rate_by_hour", "busy_ips"]),
+                       "placement_click_rate_by_hour", "busy_ips", "robot_cookie_flags"]),
         (pairs, ["pair_values_by_key", "pair_key_stats", "pair_median_per_key", "pair_top_values_per_key",
                  "pair_line_quarantine"]),
         (words, ["top_words", "word_document_frequency", "word_bigram_counts", "normalized_word_count",

@@ -521,3 +521,52 @@ def busy_ips(spark: SparkSession, base_dir: str) -> DataFrame:
 BUSY_IPS_SQL = with_ctes(IMPRESSION_CTES) + """
 SELECT f[2] AS ip, count(DISTINCT f[1]) AS n_cookies FROM il_wide
 WHERE f[1] <> '' AND f[2] <> '' GROUP BY 1 HAVING count(DISTINCT f[1]) > 20"""
+
+
+# ------------------------------------------------------------ traffic quality
+
+ROBOT_MAX_IPS = 20
+
+
+def robot_cookie_flags_of(lines: DataFrame, burst: int = BURST_THRESHOLD, max_ips: int = ROBOT_MAX_IPS) -> DataFrame:
+    """Cookies showing automated traffic, with the signals behind each flag.
+
+    Signals per cookie over distinct impressions: seconds holding ``burst`` or
+    more impressions, distinct non-empty IPs (more than ``max_ips`` is a
+    flag), and how many of its IPs are shared by more than ``max_ips`` cookies.
+    Every per-cookie figure is an aggregation keyed by cookie, so the three
+    signals join on one key with one row per cookie on each side.
+    """
+    imps = impressions(lines, "cookie", "ip", "event_ts")
+    per_second = imps.groupBy("cookie", "event_ts").agg(F.count(F.lit(1)).alias("_n"))
+    bursts = per_second.groupBy("cookie").agg(
+        F.sum("_n").alias("n_impressions"), F.count_if(F.col("_n") >= burst).alias("burst_seconds")
+    )
+    links = imps.where(F.col("ip") != "").select("cookie", "ip").distinct()
+    busy = links.groupBy("ip").agg(F.count(F.lit(1)).alias("_c")).where(F.col("_c") > max_ips).select("ip", F.lit(1).alias("_busy"))
+    per_ip = links.join(busy, "ip", "left").groupBy("cookie").agg(
+        F.count(F.lit(1)).alias("n_ips"), F.coalesce(F.sum("_busy"), F.lit(0)).cast("long").alias("n_busy_ips")
+    )
+    joined = bursts.join(per_ip, "cookie", "left").select(
+        "cookie", "n_impressions", "burst_seconds",
+        F.coalesce("n_ips", F.lit(0)).cast("long").alias("n_ips"),
+        F.coalesce("n_busy_ips", F.lit(0)).cast("long").alias("n_busy_ips"),
+    )
+    flagged = (F.col("burst_seconds") > 0) | (F.col("n_ips") > max_ips)
+    return joined.where(flagged)
+
+
+def robot_cookie_flags(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cookies with per-second bursts or more than 20 IPs, with their traffic signals."""
+    return robot_cookie_flags_of(_lines(spark, base_dir))
+
+
+ROBOT_COOKIE_FLAGS_SQL = with_ctes(IMPRESSION_CTES) + """,
+s AS (SELECT cookie, ts, count(*) AS n FROM il_imps GROUP BY cookie, ts),
+b AS (SELECT cookie, sum(n)::BIGINT AS n_impressions, count(*) FILTER (WHERE n >= 5) AS burst_seconds FROM s GROUP BY cookie),
+l AS (SELECT DISTINCT cookie, ip FROM il_imps WHERE ip <> ''),
+busy AS (SELECT ip FROM l GROUP BY ip HAVING count(*) > 20),
+p AS (SELECT cookie, count(*) AS n_ips, count(busy.ip) AS n_busy_ips FROM l LEFT JOIN busy USING (ip) GROUP BY cookie)
+SELECT b.cookie, n_impressions, burst_seconds, coalesce(n_ips, 0) AS n_ips, coalesce(n_busy_ips, 0) AS n_busy_ips
+FROM b LEFT JOIN p USING (cookie)
+WHERE burst_seconds > 0 OR coalesce(n_ips, 0) > 20"""

@@ -27,6 +27,7 @@ CASES = {
     "latest_day_per_cookie": (C.latest_day_per_cookie, C.LATEST_DAY_PER_COOKIE_SQL),
     "placement_click_rate_by_hour": (I.placement_click_rate_by_hour, I.PLACEMENT_CLICK_RATE_BY_HOUR_SQL),
     "busy_ips": (I.busy_ips, I.BUSY_IPS_SQL),
+    "robot_cookie_flags": (I.robot_cookie_flags, I.ROBOT_COOKIE_FLAGS_SQL),
     "cookie_log_impression_overlap": (C.cookie_log_impression_overlap, C.COOKIE_LOG_IMPRESSION_OVERLAP_SQL),
     "impressions_per_media_day": (I.impressions_per_media_day, I.IMPRESSIONS_PER_MEDIA_DAY_SQL),
     "impressions_per_place_day": (I.impressions_per_place_day, I.IMPRESSIONS_PER_PLACE_DAY_SQL),
