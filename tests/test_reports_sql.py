@@ -109,3 +109,22 @@ def test_table_loads_match_sql_except_clock(spark, name, tables):
     df = run(spark, base)
     assert df.select("ts").distinct().count() == 1
     assert_same(df, sql, base, ["row_key", "family", "qualifier", "value"])
+
+
+PARTITION_SENSITIVE = ["pair_group_report_job", "profile_scan", "pair_median_per_key", "cookie_sessions",
+                       "media_audience_overlap", "top_cookies", "impression_duplicate_lines"]
+
+
+@pytest.mark.parametrize("partitions", ["1", "37"])
+@pytest.mark.parametrize("name", PARTITION_SENSITIVE)
+def test_results_do_not_depend_on_partition_count(spark, name, partitions):
+    base = data_dir("sf0.01")
+    run, sql = CASES[name]
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        assert_same(run(spark, base), sql, base)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
