@@ -38,3 +38,23 @@ def test_dedup_keeps_lines_unless_repeated_within_a_day(spark, tmp_path):
     _deliver(spark, landing, rows[3:])
     kept = sorted(r.line_id for r in S.streaming_impression_dedup(spark, landing, ck, out).collect())
     assert kept == [1, 4, 5, 6]
+
+
+def test_replayed_batch_after_a_lost_commit_counts_once(spark, tmp_path):
+    import os
+
+    landing, ck, out, q = (str(tmp_path / n) for n in ("in", "ck", "out", "q"))
+    rows = [(i, "f", T0 + dt.timedelta(minutes=i), f"c{i % 4}\t2026-03-01") for i in range(20)]
+    _deliver(spark, landing, rows[:10])
+    _deliver(spark, landing, rows[10:])
+    first = sorted(tuple(r) for r in S.cookie_count_incremental_job(spark, landing, ck, out, q).collect())
+    # The run made these files: drop its last commit marker, as if it had
+    # stopped after the sink wrote and before the batch was committed.
+    commits = os.path.join(ck, "counts", "commits")
+    last = max((f for f in os.listdir(commits) if f.isdigit()), key=int)
+    os.remove(os.path.join(commits, last))
+    crc = os.path.join(commits, f".{last}.crc")
+    if os.path.exists(crc):
+        os.remove(crc)
+    again = sorted(tuple(r) for r in S.cookie_count_incremental_job(spark, landing, ck, out, q).collect())
+    assert again == first == [("c0", 5), ("c1", 5), ("c2", 5), ("c3", 5)]
