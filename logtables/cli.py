@@ -32,7 +32,7 @@ REPORTS = {
                        "impression_row_key_collisions", "impression_row_key_conflicts",
                        "impression_duplicate_lines", "impression_field_profile", "late_impression_report",
                        "placement_click_rate_by_hour", "busy_ips", "robot_cookie_flags"]),
-        (pairs, ["pair_values_by_key", "pair_key_stats", "pair_median_per_key", "pair_top_values_per_key",
+        (pairs, ["pair_values_by_key", "pair_value_pages", "pair_key_stats", "pair_median_per_key", "pair_top_values_per_key",
                  "pair_line_quarantine"]),
         (words, ["top_words", "word_document_frequency", "word_bigram_counts", "normalized_word_count",
                  "word_length_distribution", "text_file_stats", "approx_top_words"]),

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logtables.operators.ordering import top_n_per_group
+from logtables.operators.ordering import top_n_per_group, with_global_position
 from logtables.sources.logs import int_pairs, parse_int_pairs
 from logtables.sources.log_sql import PAIR_CTES, with_ctes
 from logtables.sources.tables import read_table
@@ -159,3 +159,38 @@ r AS (SELECT DISTINCT k, 0 AS kind, NULL::INTEGER AS v, repeat('-', 48) AS line
       UNION ALL
       SELECT k, 1 AS kind, v, CAST(k AS VARCHAR) || chr(9) || CAST(v AS VARCHAR) AS line FROM pl_pairs)
 SELECT row_number() OVER (ORDER BY k, kind, v) - 1 AS seq, line FROM r"""
+
+
+# ------------------------------------------------------------ paged values
+
+VALUES_PER_PAGE = 10_000
+
+
+def paged_values_by_key(pairs: DataFrame, page_size: int = VALUES_PER_PAGE) -> DataFrame:
+    """Each key's values ascending, cut into pages of at most ``page_size``.
+
+    Output: k, page (from 0), vals. The pairs get their global position in
+    (k, v) order; a key's first position (one row per key) turns it into a
+    position inside the key, and each page is collected on its own, so no
+    array or task ever holds more than ``page_size`` values of a hot key.
+    """
+    numbered = with_global_position(pairs.select("k", "v"), ["k", "v"], "_seq")
+    starts = numbered.groupBy("k").agg(F.min("_seq").alias("_start"))
+    paged = numbered.join(starts, "k").withColumn(
+        "page", F.floor((F.col("_seq") - F.col("_start")) / F.lit(page_size)).cast("int")
+    )
+    return paged.groupBy("k", "page").agg(F.sort_array(F.collect_list("v")).alias("vals"))
+
+
+def pair_value_pages_of(lines: DataFrame, page_size: int = VALUES_PER_PAGE) -> DataFrame:
+    return paged_values_by_key(int_pairs(lines), page_size)
+
+
+def pair_value_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each key's values ascending in pages of at most 10,000, for keys too large for one list."""
+    return pair_value_pages_of(_lines(spark, base_dir))
+
+
+PAIR_VALUE_PAGES_SQL = with_ctes(PAIR_CTES) + """,
+r AS (SELECT k, v, (row_number() OVER (PARTITION BY k ORDER BY v) - 1) // 10000 AS page FROM pl_pairs)
+SELECT k, CAST(page AS INTEGER) AS page, list(v ORDER BY v) AS vals FROM r GROUP BY k, page"""

@@ -273,3 +273,12 @@ def test_models_score_every_held_out_row(spark):
     assert ret[0].test_auc > 0.5
     clicks = models.click_probability_model(spark, base).collect()
     assert clicks and all(0.0 <= r.p_click <= 1.0 for r in clicks)
+
+
+def test_value_pages_cover_each_key_in_order(spark):
+    rows = [(7, v) for v in range(25, 0, -1)] + [(1, 3), (1, 3)]
+    pages = pairs.paged_values_by_key(spark.createDataFrame(rows, "k int, v int"), 10).collect()
+    got = {}
+    for r in sorted(pages, key=lambda r: (r.k, r.page)):
+        got.setdefault(r.k, []).append(list(r.vals))
+    assert got == {1: [[3, 3]], 7: [list(range(1, 11)), list(range(11, 21)), list(range(21, 26))]}

@@ -48,6 +48,7 @@ CASES = {
     "session_stats_per_day": (I.session_stats_per_day, I.SESSION_STATS_PER_DAY_SQL),
     "impressions_by_profile_segment": (I.impressions_by_profile_segment, I.IMPRESSIONS_BY_PROFILE_SEGMENT_SQL),
     "pair_values_by_key": (P.pair_values_by_key, P.PAIR_VALUES_BY_KEY_SQL),
+    "pair_value_pages": (P.pair_value_pages, P.PAIR_VALUE_PAGES_SQL),
     "pair_key_stats": (P.pair_key_stats, P.PAIR_KEY_STATS_SQL),
     "pair_median_per_key": (P.pair_median_per_key, P.PAIR_MEDIAN_PER_KEY_SQL),
     "pair_top_values_per_key": (P.pair_top_values_per_key, P.PAIR_TOP_VALUES_PER_KEY_SQL),
