@@ -18,9 +18,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logtables.operators.aggregates import count_by_key
+from logtables.operators.aggregates import count_by_key, latest_by_key
 from logtables.operators.ordering import top_n
-from logtables.sources.logs import cookie_keys, cookie_visits, impressions, parse_cookie_lines
+from logtables.sources.logs import cookie_days, cookie_keys, cookie_visits, impressions, parse_cookie_lines
 from logtables.sources.log_sql import COOKIE_CTES, IMPRESSION_CTES, with_ctes
 from logtables.sources.tables import read_table
 
@@ -272,9 +272,6 @@ SELECT day, count(*) AS n FROM (SELECT cookie, max(day) AS day FROM cl_days GROU
 # ------------------------------------------------------------ last-seen intermediate
 
 def latest_day_per_cookie_of(lines: DataFrame) -> DataFrame:
-    from logtables.operators.aggregates import latest_by_key
-    from logtables.sources.logs import cookie_days
-
     return latest_by_key(cookie_days(lines).select("cookie", "day"), "cookie", "day")
 
 

@@ -15,7 +15,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logtables.functions.text import jtrim, utc_hour_of_day
 from logtables.operators.aggregates import distinct_count_by
+from logtables.operators.sessions import session_stats_per_day as summarise_sessions
+from logtables.operators.sessions import sessionize
+from logtables.operators.similarity import jaccard_neighbours
 from logtables.sources.logs import (
     IMPRESSION_MIN_FIELDS,
     impressions,
@@ -312,8 +316,6 @@ def sampled_impressions_of(lines: DataFrame, fraction: float = SAMPLE_FRACTION,
     task keeps exactly the same items. The smallest line_id of each kept item
     is still exact, because all of its copies are kept.
     """
-    from logtables.functions.text import jtrim
-
     trimmed = lines.select(jtrim("line").alias("line"), "line_id")
     bucket = F.pmod(F.xxhash64(F.lit(seed), "line"), F.lit(1 << 30))
     kept = trimmed.where(bucket < F.lit(int(fraction * (1 << 30))))
@@ -328,8 +330,6 @@ def sampled_impressions(spark: SparkSession, base_dir: str) -> DataFrame:
 # ------------------------------------------------------------ sessions
 
 def cookie_sessions_of(lines: DataFrame) -> DataFrame:
-    from logtables.operators.sessions import sessionize
-
     return sessionize(impressions(lines, "cookie", "event_ts").select("cookie", "event_ts"), "cookie", "event_ts")
 
 
@@ -339,9 +339,7 @@ def cookie_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def session_stats_per_day_of(lines: DataFrame) -> DataFrame:
-    from logtables.operators.sessions import session_stats_per_day as stats
-
-    return stats(cookie_sessions_of(lines))
+    return summarise_sessions(cookie_sessions_of(lines))
 
 
 def session_stats_per_day(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -449,8 +447,6 @@ AUDIENCE_NEIGHBOURS = 10
 
 
 def media_audience_overlap_of(lines: DataFrame, k: int = AUDIENCE_NEIGHBOURS) -> DataFrame:
-    from logtables.operators.similarity import jaccard_neighbours
-
     ranked = jaccard_neighbours(impressions(lines, "cookie", "media_id").select("cookie", "media_id"), "cookie", "media_id", k)
     return ranked.select(
         F.col("item_a").alias("media_a"), "rank", F.col("item_b").alias("media_b"), "shared", "jaccard"
@@ -477,8 +473,6 @@ FROM j QUALIFY rank <= 10"""
 # ------------------------------------------------------------ placement quality
 
 def placement_click_rate_by_hour_of(lines: DataFrame) -> DataFrame:
-    from logtables.functions.text import utc_hour_of_day
-
     imps = impressions(lines, "place_id", "event_type", "event_ts").withColumn("hour_of_day", utc_hour_of_day("event_ts"))
     per = imps.groupBy("place_id", "hour_of_day").agg(
         F.count_if(F.col("event_type") == "imp").alias("n_impressions"),

@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from logtables.functions.text import iso_day
-from logtables.operators.cells import CELL_KEY, apply_changes, current_cells
+from logtables.operators.cells import CELL_KEY, apply_changes, current_cells, to_cells
 from logtables.operators.sessions import SESSION_GAP_SECONDS, link_buckets
 from logtables.sources import keyed_tables as kt
 from logtables.sources.logs import (
@@ -371,8 +371,6 @@ def impression_table_stream_load_job(spark: SparkSession, source: str, checkpoin
     )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        from logtables.operators.cells import to_cells
-
         ts = int(time.time() * 1000)
         stored = kt.read_cells(spark, table, database)
         touched = stored.join(batch.select("row_key"), "row_key", "left_semi")
