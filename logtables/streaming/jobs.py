@@ -52,8 +52,12 @@ CHANGE_SCHEMA = (
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def arrivals(spark: SparkSession, source: str, schema: str = LINE_SCHEMA, files_per_batch: int | None = 1) -> DataFrame:
-    """Stream the Parquet files arriving in ``source``, oldest first."""
+def arrivals(spark: SparkSession, source: str, schema: str = LINE_SCHEMA, files_per_batch: int | None = None) -> DataFrame:
+    """Stream the Parquet files arriving in ``source``, oldest first.
+
+    ``files_per_batch`` caps the files of one micro-batch (``None``: all that
+    have arrived); every job below passes its own setting through.
+    """
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -86,13 +90,13 @@ def _quarantine(df: DataFrame, path: str, checkpoint: str, trigger=None):
 
 # ------------------------------------------------------------ cookie log
 
-def cookie_count_incremental_job(spark: SparkSession, source: str, checkpoint: str, out: str, quarantine_out: str, trigger=None) -> DataFrame:
+def cookie_count_incremental_job(spark: SparkSession, source: str, checkpoint: str, out: str, quarantine_out: str, trigger=None, files_per_batch: int | None = None) -> DataFrame:
     """Keep lines-per-cookie counts current as cookie-log files arrive.
 
     Lines with no field go to ``quarantine_out``; the counts table at ``out``
     is updated in place after each micro-batch. Returns the counts.
     """
-    parsed = parse_cookie_lines(arrivals(spark, source))
+    parsed = parse_cookie_lines(arrivals(spark, source, files_per_batch=files_per_batch))
     counts = parsed.where(F.col("n_fields") >= 1).groupBy("cookie").agg(F.count(F.lit(1)).alias("n"))
     q1 = _start(
         counts.writeStream.outputMode("update").foreachBatch(_upserter(out, ["cookie"], hash_part(["cookie"]))),
@@ -106,12 +110,12 @@ def cookie_count_incremental_job(spark: SparkSession, source: str, checkpoint: s
     return read_table_folder(spark, out).select("cookie", "n")
 
 
-def last_seen_incremental_job(spark: SparkSession, source: str, checkpoint: str, out: str, quarantine_out: str, trigger=None) -> DataFrame:
+def last_seen_incremental_job(spark: SparkSession, source: str, checkpoint: str, out: str, quarantine_out: str, trigger=None, files_per_batch: int | None = None) -> DataFrame:
     """Maintain each cookie's last-seen day (greatest day string) as lines arrive.
 
     ``out`` holds one row per cookie; the result counts cookies per last-seen day.
     """
-    parsed = parse_cookie_lines(arrivals(spark, source))
+    parsed = parse_cookie_lines(arrivals(spark, source, files_per_batch=files_per_batch))
     latest = parsed.where(F.col("n_fields") >= 2).groupBy("cookie").agg(F.max("day").alias("day"))
     q1 = _start(
         latest.writeStream.outputMode("update").foreachBatch(_upserter(out, ["cookie"], hash_part(["cookie"]))),
@@ -129,12 +133,12 @@ def last_seen_incremental_job(spark: SparkSession, source: str, checkpoint: str,
 DAY_OPEN_FOR = "5 days"
 
 
-def streaming_daily_active_cookies(spark: SparkSession, source: str, checkpoint: str, out: str, trigger=None) -> DataFrame:
+def streaming_daily_active_cookies(spark: SparkSession, source: str, checkpoint: str, out: str, trigger=None, files_per_batch: int | None = None) -> DataFrame:
     """Distinct cookies and visits per visit day, late lines (within five days) included.
 
     State is one counter per (day, cookie), dropped once the day is closed.
     """
-    parsed = parse_cookie_lines(arrivals(spark, source)).where(F.col("n_fields") >= 2)
+    parsed = parse_cookie_lines(arrivals(spark, source, files_per_batch=files_per_batch)).where(F.col("n_fields") >= 2)
     visits = (
         parsed.withColumn("day", iso_day("day"))
         .where((F.col("cookie") != "") & F.col("day").isNotNull())
@@ -156,13 +160,13 @@ def streaming_daily_active_cookies(spark: SparkSession, source: str, checkpoint:
     )
 
 
-def streaming_first_seen_cookies(spark: SparkSession, source: str, checkpoint: str, out: str, trigger=None) -> DataFrame:
+def streaming_first_seen_cookies(spark: SparkSession, source: str, checkpoint: str, out: str, trigger=None, files_per_batch: int | None = None) -> DataFrame:
     """Each cookie once, with the line_id and arrival time of its first line.
 
     The state keeps the earliest (received, line_id) per cookie, so a
     re-delivered or late line never replaces an announcement.
     """
-    parsed = parse_cookie_lines(arrivals(spark, source)).where(
+    parsed = parse_cookie_lines(arrivals(spark, source, files_per_batch=files_per_batch)).where(
         (F.col("n_fields") >= 1) & (F.col("cookie") != "")
     )
     first = parsed.groupBy("cookie").agg(F.min(F.struct("received", "line_id")).alias("_first"))
@@ -177,9 +181,9 @@ def streaming_first_seen_cookies(spark: SparkSession, source: str, checkpoint: s
 
 # ------------------------------------------------------------ text corpus
 
-def streaming_word_counts(spark: SparkSession, source: str, checkpoint: str, out: str, trigger=None) -> DataFrame:
+def streaming_word_counts(spark: SparkSession, source: str, checkpoint: str, out: str, trigger=None, files_per_batch: int | None = None) -> DataFrame:
     """Running counts of non-empty space-separated words; the table is updated in place."""
-    tokens = words(arrivals(spark, source, TEXT_SCHEMA)).select("word")
+    tokens = words(arrivals(spark, source, TEXT_SCHEMA, files_per_batch)).select("word")
     counts = tokens.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
     q = _start(
         counts.writeStream.outputMode("update").foreachBatch(_upserter(out, ["word"], hash_part(["word"]))),
@@ -201,7 +205,7 @@ LATE_AFTER = "24 hours"
 LATE_AFTER_SECONDS = 24 * 3600
 
 
-def streaming_media_hourly_counts(spark: SparkSession, source: str, checkpoint: str, out: str, late_out: str, dedup_out: str, trigger=None) -> DataFrame:
+def streaming_media_hourly_counts(spark: SparkSession, source: str, checkpoint: str, out: str, late_out: str, dedup_out: str, trigger=None, files_per_batch: int | None = None) -> DataFrame:
     """Hourly impressions per media from arriving lines; late lines go to ``late_out``.
 
     Two chained queries: the first drops re-delivered copies (state per line,
@@ -209,7 +213,7 @@ def streaming_media_hourly_counts(spark: SparkSession, source: str, checkpoint:
     ``dedup_out``; the second counts them per (hour, media), closing each hour
     24 hours after it ends.
     """
-    imps = _stream_impressions(arrivals(spark, source))
+    imps = _stream_impressions(arrivals(spark, source, files_per_batch=files_per_batch))
     late = (F.unix_seconds("received") - F.unix_seconds("event_ts")) > LATE_AFTER_SECONDS
     q_late = _quarantine(
         imps.where(late).select("line_id", "file", "received", "tline", "event_ts", "media_id"),
@@ -246,7 +250,7 @@ def streaming_media_hourly_counts(spark: SparkSession, source: str, checkpoint:
 SESSION_OPEN_FOR = "3 days"
 
 
-def streaming_cookie_sessions(spark: SparkSession, source: str, checkpoint: str, out: str, dedup_out: str, trigger=None) -> DataFrame:
+def streaming_cookie_sessions(spark: SparkSession, source: str, checkpoint: str, out: str, dedup_out: str, trigger=None, files_per_batch: int | None = None) -> DataFrame:
     """Sessions (30-minute gap) of each cookie's impressions as lines arrive.
 
     Distinct impressions are folded into per-cookie buckets one gap wide
@@ -254,7 +258,7 @@ def streaming_cookie_sessions(spark: SparkSession, source: str, checkpoint: str,
     the linked buckets, as in the batch sessionisation, so late lines can
     join or bridge sessions.
     """
-    imps = _stream_impressions(arrivals(spark, source))
+    imps = _stream_impressions(arrivals(spark, source, files_per_batch=files_per_batch))
     distinct = (
         imps.withWatermark("event_ts", SESSION_OPEN_FOR)
         .dropDuplicates(["tline", "event_ts"])
@@ -320,13 +324,13 @@ def _first_arrivals(key, batches, state):
         yield pd.DataFrame(kept, columns=["line_id", "file", "received"])
 
 
-def streaming_impression_dedup(spark: SparkSession, source: str, checkpoint: str, out: str, trigger=None) -> DataFrame:
+def streaming_impression_dedup(spark: SparkSession, source: str, checkpoint: str, out: str, trigger=None, files_per_batch: int | None = None) -> DataFrame:
     """Drop re-delivered lines: a line repeating one that arrived within 24 hours.
 
     State per distinct trimmed line holds its last arrival and is forgotten 24
     hours of arrival time later. Kept lines are appended to ``out``.
     """
-    lines = arrivals(spark, source).withColumn("tline", F.btrim("line", F.lit("".join(chr(c) for c in range(33)))))
+    lines = arrivals(spark, source, files_per_batch=files_per_batch).withColumn("tline", F.btrim("line", F.lit("".join(chr(c) for c in range(33)))))
     kept = (
         lines.withWatermark("received", LATE_AFTER)
         .groupBy("tline")
@@ -341,7 +345,7 @@ def streaming_impression_dedup(spark: SparkSession, source: str, checkpoint: str
 
 # ------------------------------------------------------------ keyed tables
 
-def impression_table_stream_load_job(spark: SparkSession, source: str, checkpoint: str, quarantine_out: str, table: str = "test", database: str | None = None, families=None, trigger=None) -> DataFrame:
+def impression_table_stream_load_job(spark: SparkSession, source: str, checkpoint: str, quarantine_out: str, table: str = "test", database: str | None = None, families=None, trigger=None, files_per_batch: int | None = None) -> DataFrame:
     """Upsert impression records into a keyed table as lines arrive.
 
     The state keeps the greatest (media_id, place_id) per row key; a batch
@@ -350,7 +354,7 @@ def impression_table_stream_load_job(spark: SparkSession, source: str, checkpoin
     are quarantined with their reason.
     """
     kt.create_table(spark, table, families or {"content": 1}, database)
-    parsed = impression_columns(parse_impression_lines(arrivals(spark, source))).withColumn(
+    parsed = impression_columns(parse_impression_lines(arrivals(spark, source, files_per_batch=files_per_batch))).withColumn(
         "row_key", F.concat("cookie", "event_time")
     )
     reason = (
@@ -387,7 +391,7 @@ def impression_table_stream_load_job(spark: SparkSession, source: str, checkpoin
     return kt.read_cells(spark, table, database)
 
 
-def streaming_profile_changes_apply(spark: SparkSession, source: str, checkpoint: str, table_families: DataFrame, tombstones: str, quarantine_out: str, table: str = "profiles", database: str | None = None, trigger=None) -> DataFrame:
+def streaming_profile_changes_apply(spark: SparkSession, source: str, checkpoint: str, table_families: DataFrame, tombstones: str, quarantine_out: str, table: str = "profiles", database: str | None = None, trigger=None, files_per_batch: int | None = None) -> DataFrame:
     """Apply the change feed to a keyed table continuously, one micro-batch at a time.
 
     Each change_id applies once (the stream state remembers ids). Deletes are
@@ -398,7 +402,7 @@ def streaming_profile_changes_apply(spark: SparkSession, source: str, checkpoint
     limits_map = kt.family_limits(table_families, table)
     kt.create_table(spark, table, limits_map, database)
     limits = spark.createDataFrame(list(limits_map.items()), "family string, max_versions int")
-    changes = arrivals(spark, source, CHANGE_SCHEMA).dropDuplicates(["change_id"])
+    changes = arrivals(spark, source, CHANGE_SCHEMA, files_per_batch).dropDuplicates(["change_id"])
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         deletes = batch.where(F.col("kind") == "delete").select("row_key", "family", "ts")
