@@ -18,6 +18,7 @@ import sys
 
 import time
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -308,20 +309,26 @@ def _first_arrivals(key, batches, state):
         state.remove()
         return
     last = state.get[0] if state.exists else None
-    kept = []
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        pdf = pdf.assign(arrival_us=pdf["received"].astype("int64") // 1000)
-        for row in pdf.sort_values(["arrival_us", "line_id"]).itertuples(index=False):
-            if last is None or row.arrival_us - last > _FORGET_AFTER_US:
-                kept.append((row.line_id, row.file, row.received))
-            last = row.arrival_us
-    if last is not None:
-        state.update((int(last),))
-        state.setTimeoutTimestamp(int(last // 1000) + _FORGET_AFTER_US // 1000)
-    if kept:
-        yield pd.DataFrame(kept, columns=["line_id", "file", "received"])
+    frames = [pdf for pdf in batches if len(pdf)]
+    if not frames:
+        return
+    pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+    arrival = pdf["received"].astype("int64").to_numpy() // 1000
+    if len(pdf) == 1:
+        keep = [last is None or arrival[0] - last > _FORGET_AFTER_US]
+        last = int(arrival[0])
+    else:
+        order = np.lexsort((pdf["line_id"].to_numpy(), arrival))
+        pdf, arrival = pdf.iloc[order], arrival[order]
+        keep = []
+        for t in arrival:
+            keep.append(last is None or t - last > _FORGET_AFTER_US)
+            last = int(t)
+    state.update((last,))
+    state.setTimeoutTimestamp(last // 1000 + _FORGET_AFTER_US // 1000)
+    kept = pdf[np.asarray(keep)]
+    if len(kept):
+        yield kept[["line_id", "file", "received"]]
 
 
 def streaming_impression_dedup(spark: SparkSession, source: str, checkpoint: str, out: str, trigger=None, files_per_batch: int | None = None) -> DataFrame:
