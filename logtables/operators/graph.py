@@ -1,14 +1,13 @@
-"""Connected components of a bipartite graph, by iterative min-label propagation.
+"""Connected components of a graph, by alternating star steps.
 
-Nodes on the left (cookies) are linked through shared right nodes (IPs).
-Each round sends every left node's label to its right neighbours, takes the
-minimum per right node, and sends it back; a left node keeps the smallest
-label it has seen. Rounds repeat until no label changes, so the result is
-exact: every node ends with the smallest left node of its component.
+Every link points from a node to a smaller one. A large-star step links the
+greater neighbours of each node to its smallest neighbour, and a small-star
+step does so with the others. Both only shorten paths and never change a
+component, so after a number of rounds that grows with the logarithm of the
+longest path every node is linked to the smallest one of its component alone.
 
-Each round is two joins and two aggregations over the edge list. Labels are
-checkpointed to the shared folder every round, so lineage stays short and a
-lost executor only repeats the current round.
+Links are checkpointed to the shared folder every round, so lineage stays
+short and a lost executor repeats the current round only.
 """
 
 from __future__ import annotations
@@ -18,37 +17,53 @@ from pyspark.sql import functions as F
 
 from logtables.session import shared_dir
 
-MAX_ROUNDS = 10_000
+
+def _state(links: DataFrame) -> tuple:
+    return tuple(links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).first())
+
+
+def _smallest_neighbour(links: DataFrame, up: bool) -> DataFrame:
+    """Replace links u-v by v-m (and u-m), m the smallest of u and its neighbours."""
+    both = links.union(links.select("v", "u")) if up else links
+    low = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+    moved = both.join(low, "u").where(F.col("v") > F.col("u") if up else F.col("v") != F.col("m"))
+    return moved.select(F.col("v").alias("u"), F.col("m").alias("v")).union(low.where("u <> m")).distinct()
+
+
+def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
+    """node, component: every linked node with the smallest node of its component.
+
+    Nodes that are linked with themselves alone are left out, as are nulls.
+    """
+    shared_dir(links.sparkSession)
+    links = (
+        links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"), (F.col(a) != F.col(b)).alias("_two"))
+        .where("_two").select("u", "v").distinct().checkpoint()
+    )
+    before, after = None, _state(links)
+    while before != after:
+        links = _smallest_neighbour(_smallest_neighbour(links, True), False).checkpoint()
+        before, after = after, _state(links)
+    roots = links.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
+    return links.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(roots)
 
 
 def bipartite_components(edges: DataFrame, left: str, right: str, nodes: DataFrame | None = None) -> DataFrame:
     """Label each left node with the smallest left node of its component.
 
-    ``edges`` holds distinct (left, right) links; ``nodes`` (optional) adds
-    left nodes without links, which form components of their own.
+    ``edges`` holds (left, right) links; ``nodes`` (optional) adds left nodes
+    without links, which form components of their own. Left nodes that share
+    a right node are linked with the smallest of them.
     Output: left, component.
     """
     shared_dir(edges.sparkSession)
-    links = edges.select(left, right).distinct().checkpoint(eager=True)
-    base = links.select(left) if nodes is None else nodes.select(left).unionByName(links.select(left))
-    labels = base.distinct().select(left, F.col(left).alias("component")).checkpoint(eager=True)
-    for _ in range(MAX_ROUNDS):
-        per_right = links.join(labels, left).groupBy(right).agg(F.min("component").alias("_r"))
-        offered = links.join(per_right, right).groupBy(left).agg(F.min("_r").alias("_offer"))
-        updated = (
-            labels.join(offered, left, "left")
-            .select(
-                left,
-                F.least("component", F.coalesce("_offer", "component")).alias("component"),
-                (F.col("_offer") < F.col("component")).alias("_changed"),
-            )
-            .checkpoint(eager=True)
-        )
-        changed = updated.where("_changed").limit(1).count()
-        labels = updated.drop("_changed")
-        if not changed:
-            return labels
-    raise RuntimeError("components did not converge")
+    pairs = edges.select(left, right).distinct().checkpoint()
+    smallest = pairs.groupBy(right).agg(F.min(left).alias("_smallest"))
+    found = connected_components(pairs.join(smallest, right), left, "_smallest")
+    base = pairs.select(left) if nodes is None else nodes.select(left).unionByName(pairs.select(left))
+    return base.distinct().join(found.withColumnRenamed("node", left), left, "left").select(
+        left, F.coalesce("component", left).alias("component")
+    )
 
 
 def component_sizes(labels: DataFrame, left: str) -> DataFrame:
