@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtables.llm import byte_bpe, language_id, license_scan, packing, quality_rules, token_counts, topk_search, toxicity, warc
+from logtables.llm import byte_bpe, language_id, license_scan, ngram_join, packing, quality_rules, token_counts, topk_search, toxicity, warc
 from logtables.session import fresh_path
 from logtables.sources.tables import read_table
 
@@ -79,3 +79,8 @@ def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, tables: str) -> DataFrame:
     """The five nearest rows for every fiftieth embedding."""
     return topk_search.top_k(read_table(spark, tables, "embeddings"))
+
+
+def similar_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """The near-duplicate class of each document and its number of links."""
+    return ngram_join.similar_documents(read_table(spark, tables, "documents"))
