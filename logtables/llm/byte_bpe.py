@@ -239,13 +239,17 @@ def decode_ids(encoded: DataFrame, ranks_path: str, id_col: str = "doc_id", ids_
     ranks = read_ranks(ranks_path)
 
     def run(batches):
-        tokens = {rank: token for token, rank in ranks.items()}
+        tokens = [b""] * (max(ranks.values()) + 1)
+        for token, rank in ranks.items():
+            tokens[rank] = token
         for batch in batches:
-            lists = batch.column(1).to_pylist()
-            ids = [np.array(x or [], "<u4").tobytes() for x in lists]
-            decoded = [b"".join(map(tokens.__getitem__, x or [])) for x in lists]
+            packed, decoded = [], []
+            for own in batch.column(1):  # one text at a time: Python numbers take ten times the room
+                ids = own.values.to_numpy() if own.is_valid else np.empty(0, np.int32)
+                packed.append(ids.astype("<u4").tobytes())
+                decoded.append(b"".join(map(tokens.__getitem__, ids.tolist())))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(ids, pa.binary()), pa.array(decoded, pa.binary())], [id_col, "packed", "decoded"]
+                [batch.column(0), pa.array(packed, pa.binary()), pa.array(decoded, pa.binary())], [id_col, "packed", "decoded"]
             )
 
     narrow = encoded.select(F.col(id_col), F.col(ids_col).alias("_ids"))
