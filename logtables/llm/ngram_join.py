@@ -126,12 +126,15 @@ class Buckets:
         An entry stops being compared once it is close to a leader; whatever is
         similar to it is still linked with that leader. Returns the leaders.
         """
-        left, leaders = np.arange(len(ids)), []
+        left, leaders, parts = np.arange(len(ids)), [], np.arange(len(ids))
         while len(left):
             leaders.append(left[0])
             alike = (signatures == signatures[left[0]]).mean(axis=1)
-            linked = ids[alike >= self.loose]
-            self.links.append((linked, np.full(len(linked), ids[left[0]])))
+            joined, members = np.unique(parts[alike >= self.loose], return_index=True)
+            if len(joined) > 1:  # one link for each part that is not linked yet
+                linked = ids[alike >= self.loose][members]
+                self.links.append((linked, np.full(len(linked), ids[left[0]])))
+                parts[np.isin(parts, joined)] = joined[0]
             left = left[1:][alike[left[1:]] < self.tight]
         return np.array(leaders)
 
