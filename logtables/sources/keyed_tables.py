@@ -10,6 +10,7 @@ swapping it in, so a failed or rejected load leaves the old table intact.
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,7 +40,19 @@ def create_database(spark: SparkSession, name_prefix: str = "keyed") -> str:
 
 
 def table_exists(spark: SparkSession, table: str, database: str | None = None) -> bool:
-    return spark.catalog.tableExists(f"{database}.{table}" if database else table)
+    """Whether the table exists; brings it back if a stop cut its replacement short."""
+    name = f"{database}.{table}" if database else table
+    if spark.catalog.tableExists(name):
+        return True
+    found = spark.sql(f"SHOW TABLES {f'IN `{database}`' if database else ''} LIKE '{table.lower()}__previous_*'").collect()
+    if not found:
+        return False
+    _rename(spark, max(r["tableName"] for r in found), table, database)
+    return True
+
+
+def _rename(spark: SparkSession, table: str, name: str, database: str | None) -> None:
+    spark.sql(f"ALTER TABLE {qualified(table, database)} RENAME TO {qualified(name, database)}")
 
 
 def _normalise_families(families) -> dict[str, int]:
@@ -130,8 +143,9 @@ def write_cells(cells: DataFrame, table: str, database: str | None = None, sort:
     name order hold the table in key order and key lookups can skip files.
     The new content is written to a staging table first and checked there
     (a scan of the key columns only): an undeclared family or an empty row
-    key rejects the load. The old table is dropped only after the staging
-    table is complete and valid, and the staging table then takes its name.
+    key rejects the load. The old table is set aside once the staging table is
+    complete and valid, and dropped after the staging table has taken its name;
+    after a stop in between, ``table_exists`` brings it back.
     ``validate=False`` skips the check, for rewrites that only remove cells
     of a table as it is stored.
     """
@@ -154,8 +168,12 @@ def write_cells(cells: DataFrame, table: str, database: str | None = None, sort:
     except Exception:
         spark.sql(f"DROP TABLE IF EXISTS {qualified(staging, database)}")
         raise
-    spark.sql(f"DROP TABLE IF EXISTS {qualified(table, database)}")
-    spark.sql(f"ALTER TABLE {qualified(staging, database)} RENAME TO {qualified(table, database)}")
+    previous = f"{table}__previous_{time.time_ns():020d}" if table_exists(spark, table, database) else None
+    if previous:
+        _rename(spark, table, previous, database)
+    _rename(spark, staging, table, database)
+    if previous:
+        spark.sql(f"DROP TABLE {qualified(previous, database)}")
 
 
 def family_limits(table_families: DataFrame, table: str) -> dict[str, int]:

@@ -39,7 +39,7 @@ from logtables.sources.logs import (
 )
 from logtables.sources.log_sql import COOKIE_CTES, IMPRESSION_CTES, with_ctes
 from logtables.sources.log_sql import jtrim as jtrim_sql
-from logtables.streaming.sinks import hash_part, read_table_folder, upsert_batch
+from logtables.streaming.sinks import prepare_table, read_current, upsert_batch
 
 LINE_SCHEMA = "line_id BIGINT, file STRING, received TIMESTAMP, line STRING"
 TEXT_SCHEMA = "line_id BIGINT, file STRING, line STRING"
@@ -78,11 +78,13 @@ def _await(*queries) -> None:
             raise q.exception()
 
 
-def _upserter(path: str, keys, part_col):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        upsert_batch(batch, path, keys, part_col)
-
-    return write
+def _keep_current(rows: DataFrame, path: str, keys: list[str], checkpoint: str, trigger=None):
+    """Start a query that keeps the table at ``path`` current with updated ``rows``."""
+    prepare_table(rows.sparkSession, path, rows.schema)
+    return _start(
+        rows.writeStream.outputMode("update").foreachBatch(lambda batch, i: upsert_batch(batch, i, path, keys)),
+        checkpoint, trigger,
+    )
 
 
 def _quarantine(df: DataFrame, path: str, checkpoint: str, trigger=None):
@@ -99,16 +101,13 @@ def cookie_count_incremental_job(spark: SparkSession, source: str, checkpoint: s
     """
     parsed = parse_cookie_lines(arrivals(spark, source, files_per_batch=files_per_batch))
     counts = parsed.where(F.col("n_fields") >= 1).groupBy("cookie").agg(F.count(F.lit(1)).alias("n"))
-    q1 = _start(
-        counts.writeStream.outputMode("update").foreachBatch(_upserter(out, ["cookie"], hash_part(["cookie"]))),
-        f"{checkpoint}/counts", trigger,
-    )
+    q1 = _keep_current(counts, out, ["cookie"], f"{checkpoint}/counts", trigger)
     q2 = _quarantine(
         parsed.where(F.col("n_fields") < 1).select("line_id", "file", "received", "line"),
         quarantine_out, f"{checkpoint}/quarantine", trigger,
     )
     _await(q1, q2)
-    return read_table_folder(spark, out).select("cookie", "n")
+    return read_current(spark, out, ["cookie"]).select("cookie", "n")
 
 
 def last_seen_incremental_job(spark: SparkSession, source: str, checkpoint: str, out: str, quarantine_out: str, trigger=None, files_per_batch: int | None = None) -> DataFrame:
@@ -118,16 +117,19 @@ def last_seen_incremental_job(spark: SparkSession, source: str, checkpoint: str,
     """
     parsed = parse_cookie_lines(arrivals(spark, source, files_per_batch=files_per_batch))
     latest = parsed.where(F.col("n_fields") >= 2).groupBy("cookie").agg(F.max("day").alias("day"))
-    q1 = _start(
-        latest.writeStream.outputMode("update").foreachBatch(_upserter(out, ["cookie"], hash_part(["cookie"]))),
-        f"{checkpoint}/latest", trigger,
-    )
+    q1 = _keep_current(latest, out, ["cookie"], f"{checkpoint}/latest", trigger)
     q2 = _quarantine(
         parsed.where(F.col("n_fields") < 2).select("line_id", "file", "received", "line"),
         quarantine_out, f"{checkpoint}/quarantine", trigger,
     )
     _await(q1, q2)
-    return read_table_folder(spark, out).groupBy("day").agg(F.count(F.lit(1)).alias("n"))
+    return read_current(spark, out, ["cookie"]).groupBy("day").agg(F.count(F.lit(1)).alias("n"))
+
+
+def _clock(event_time):
+    """The time by which state is closed: a line dated in the future counts as
+    of its arrival, so that it closes nothing early."""
+    return F.least(event_time, "received")
 
 
 # Arrival delay after which a visit day no longer changes.
@@ -143,21 +145,15 @@ def streaming_daily_active_cookies(spark: SparkSession, source: str, checkpoint:
     visits = (
         parsed.withColumn("day", iso_day("day"))
         .where((F.col("cookie") != "") & F.col("day").isNotNull())
-        .withColumn("day_ts", F.to_timestamp(F.col("day")))
-        .withWatermark("day_ts", DAY_OPEN_FOR)
-    )
-    per_cookie = visits.groupBy("day_ts", "cookie").agg(
-        F.count(F.lit(1)).alias("n_visits"), F.first("day").alias("day")
+        .withColumn("open_day", F.date_trunc("day", _clock(F.to_timestamp(F.col("day")))))
+        .withWatermark("open_day", DAY_OPEN_FOR)
     )
-    q = _start(
-        per_cookie.writeStream.outputMode("update").foreachBatch(
-            _upserter(out, ["day_ts", "cookie"], F.date_format("day_ts", "yyyyMMdd").cast("int"))
-        ),
-        f"{checkpoint}/days", trigger,
-    )
-    _await(q)
-    return read_table_folder(spark, out).groupBy("day").agg(
-        F.count(F.lit(1)).alias("n_cookies"), F.sum("n_visits").alias("n_visits")
+    keys = ["open_day", "day", "cookie"]
+    per_cookie = visits.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_visits"))
+    _await(_keep_current(per_cookie, out, keys, f"{checkpoint}/days", trigger))
+    return (
+        read_current(spark, out, keys).groupBy("day", "cookie").agg(F.sum("n_visits").alias("n_visits"))
+        .groupBy("day").agg(F.count(F.lit(1)).alias("n_cookies"), F.sum("n_visits").alias("n_visits"))
     )
 
 
@@ -172,12 +168,9 @@ def streaming_first_seen_cookies(spark: SparkSession, source: str, checkpoint: s
     )
     first = parsed.groupBy("cookie").agg(F.min(F.struct("received", "line_id")).alias("_first"))
     rows = first.select("cookie", F.col("_first.line_id").alias("line_id"), F.col("_first.received").alias("received"))
-    q = _start(
-        rows.writeStream.outputMode("update").foreachBatch(_upserter(out, ["cookie"], hash_part(["cookie"]))),
-        f"{checkpoint}/first", trigger,
-    )
+    q = _keep_current(rows, out, ["cookie"], f"{checkpoint}/first", trigger)
     _await(q)
-    return read_table_folder(spark, out).select("cookie", "line_id", "received")
+    return read_current(spark, out, ["cookie"]).select("cookie", "line_id", "received")
 
 
 # ------------------------------------------------------------ text corpus
@@ -186,12 +179,9 @@ def streaming_word_counts(spark: SparkSession, source: str, checkpoint: str, out
     """Running counts of non-empty space-separated words; the table is updated in place."""
     tokens = words(arrivals(spark, source, TEXT_SCHEMA, files_per_batch)).select("word")
     counts = tokens.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    q = _start(
-        counts.writeStream.outputMode("update").foreachBatch(_upserter(out, ["word"], hash_part(["word"]))),
-        f"{checkpoint}/words", trigger,
-    )
+    q = _keep_current(counts, out, ["word"], f"{checkpoint}/words", trigger)
     _await(q)
-    return read_table_folder(spark, out).select("word", "n")
+    return read_current(spark, out, ["word"]).select("word", "n")
 
 
 # ------------------------------------------------------------ impression log
@@ -201,6 +191,14 @@ def _stream_impressions(lines: DataFrame) -> DataFrame:
     return impression_columns(parsed).where(F.col("event_ts").isNotNull())
 
 
+def _without_repeats(imps: DataFrame, open_for: str) -> DataFrame:
+    """Drop re-delivered copies; the state holds a digest of each line."""
+    return (
+        imps.withColumn("clock", _clock("event_ts")).withColumn("digest", F.unhex(F.sha2("tline", 256)))
+        .withWatermark("clock", open_for).dropDuplicatesWithinWatermark(["digest"])
+    )
+
+
 # Lines arriving later than this after their event are set aside.
 LATE_AFTER = "24 hours"
 LATE_AFTER_SECONDS = 24 * 3600
@@ -215,36 +213,25 @@ def streaming_media_hourly_counts(spark: SparkSession, source: str, checkpoint:
     24 hours after it ends.
     """
     imps = _stream_impressions(arrivals(spark, source, files_per_batch=files_per_batch))
-    late = (F.unix_seconds("received") - F.unix_seconds("event_ts")) > LATE_AFTER_SECONDS
+    late = (F.unix_micros("received") - F.unix_micros("event_ts")) > LATE_AFTER_SECONDS * 1_000_000
     q_late = _quarantine(
         imps.where(late).select("line_id", "file", "received", "tline", "event_ts", "media_id"),
         late_out, f"{checkpoint}/late", trigger,
     )
-    counted = (
-        imps.where(~late)
-        .withWatermark("event_ts", LATE_AFTER)
-        .dropDuplicates(["tline", "event_ts"])
-        .select("event_ts", "media_id")
-    )
+    counted = _without_repeats(imps.where(~late), LATE_AFTER).select("event_ts", "media_id", "clock")
     q_dedup = _start(
         counted.writeStream.format("parquet").option("path", dedup_out), f"{checkpoint}/dedup", trigger
     )
     _await(q_late, q_dedup)
-    deduped = spark.readStream.schema("event_ts TIMESTAMP, media_id STRING").parquet(dedup_out)
+    deduped = spark.readStream.schema("event_ts TIMESTAMP, media_id STRING, clock TIMESTAMP").parquet(dedup_out)
+    keys = ["hour", "media_id", "open_hour"]
     hourly = (
-        deduped.withWatermark("event_ts", LATE_AFTER)
-        .groupBy(F.window("event_ts", "1 hour"), "media_id")
+        deduped.withColumn("open_hour", F.date_trunc("hour", "clock")).withWatermark("open_hour", "25 hours")
+        .groupBy(F.date_trunc("hour", "event_ts").alias("hour"), "media_id", "open_hour")
         .agg(F.count(F.lit(1)).alias("n_impressions"))
-        .select(F.col("window.start").alias("hour"), "media_id", "n_impressions")
-    )
-    q_hourly = _start(
-        hourly.writeStream.outputMode("update").foreachBatch(
-            _upserter(out, ["hour", "media_id"], F.date_format("hour", "yyyyMMdd").cast("int"))
-        ),
-        f"{checkpoint}/hourly", trigger,
     )
-    _await(q_hourly)
-    return read_table_folder(spark, out).select("hour", "media_id", "n_impressions")
+    _await(_keep_current(hourly, out, keys, f"{checkpoint}/hourly", trigger))
+    return read_current(spark, out, keys).groupBy("hour", "media_id").agg(F.sum("n_impressions").alias("n_impressions"))
 
 
 # How long a session stays open for late lines.
@@ -260,35 +247,28 @@ def streaming_cookie_sessions(spark: SparkSession, source: str, checkpoint: str,
     join or bridge sessions.
     """
     imps = _stream_impressions(arrivals(spark, source, files_per_batch=files_per_batch))
-    distinct = (
-        imps.withWatermark("event_ts", SESSION_OPEN_FOR)
-        .dropDuplicates(["tline", "event_ts"])
-        .select("cookie", "event_ts")
-    )
+    distinct = _without_repeats(imps, SESSION_OPEN_FOR).select("cookie", "event_ts", "clock")
     q_dedup = _start(
         distinct.writeStream.format("parquet").option("path", dedup_out), f"{checkpoint}/dedup", trigger
     )
     _await(q_dedup)
-    deduped = spark.readStream.schema("cookie STRING, event_ts TIMESTAMP").parquet(dedup_out)
-    gap = f"{SESSION_GAP_SECONDS} seconds"
+    deduped = spark.readStream.schema("cookie STRING, event_ts TIMESTAMP, clock TIMESTAMP").parquet(dedup_out)
+    keys = ["cookie", "_bucket", "open_hour"]
     buckets = (
-        deduped.withWatermark("event_ts", SESSION_OPEN_FOR)
-        .groupBy("cookie", F.window("event_ts", gap))
+        deduped.withColumn("open_hour", F.date_trunc("hour", "clock")).withWatermark("open_hour", "73 hours")
+        .groupBy("cookie", F.window("event_ts", f"{SESSION_GAP_SECONDS} seconds"), "open_hour")
         .agg(
             F.min("event_ts").alias("_first"),
             F.max("event_ts").alias("_last"),
             F.count(F.lit(1)).alias("_n"),
         )
-        .select("cookie", F.col("window.start").alias("_bucket"), "_first", "_last", "_n")
+        .select("cookie", F.col("window.start").alias("_bucket"), "open_hour", "_first", "_last", "_n")
     )
-    q = _start(
-        buckets.writeStream.outputMode("update").foreachBatch(
-            _upserter(out, ["cookie", "_bucket"], F.date_format("_bucket", "yyyyMMdd").cast("int"))
-        ),
-        f"{checkpoint}/buckets", trigger,
+    _await(_keep_current(buckets, out, keys, f"{checkpoint}/buckets", trigger))
+    whole = read_current(spark, out, keys).groupBy("cookie", "_bucket").agg(
+        F.min("_first").alias("_first"), F.max("_last").alias("_last"), F.sum("_n").alias("_n")
     )
-    _await(q)
-    return link_buckets(read_table_folder(spark, out), "cookie", SESSION_GAP_SECONDS)
+    return link_buckets(whole, "cookie", SESSION_GAP_SECONDS)
 
 
 # Output of the line-dedup state function.

@@ -1,66 +1,43 @@
-"""Sinks for micro-batch outputs.
-
-Stateful streaming aggregations emit, per micro-batch, the *current* value
-of every key the batch touched (update output mode). ``upsert_batch`` merges
-those rows into a Parquet folder partitioned by a clustering column, so only
-the partitions a batch touches are rewritten. Because the rows carry
-absolute values, re-running a batch after a failure writes the same result:
-together with the query's checkpoint this gives exactly-once tables.
+"""Tables that micro-batches keep current, written in proportion to each batch.
+
+Stateful streaming aggregations emit, per micro-batch, the *current* value of
+every key the batch touched (update output mode). Each batch writes those rows
+to a part of its own, and a reader takes the newest row of each key. Nothing
+that an earlier batch wrote is touched, so a stop at any moment loses nothing,
+and a replayed batch only writes its own part again. Every so many batches the
+parts are merged into a new base, which readers use once it is published.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-PART = "part"
-
-
-def hash_part(keys, parts: int = 64) -> Column:
-    """A clustering column spreading keys over ``parts`` partitions."""
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(parts)).cast("int")
+MERGE_EVERY = 50
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).limit(0).collect()
-        return True
-    except Exception:
-        return False
+def prepare_table(spark: SparkSession, path: str, schema: str) -> None:
+    """Make the table readable before its first batch; an existing one stays as it is."""
+    for folder, columns in (("parts", schema), ("published", "id long"), ("bases", schema)):
+        name = "upto" if folder != "parts" else "batch_id"
+        spark.createDataFrame([], columns).write.mode("ignore").parquet(f"{path}/{folder}/{name}=-1")
 
 
-def upsert_batch(batch: DataFrame, path: str, keys, part_col: Column) -> None:
-    """Merge rows keyed by ``keys`` into the partitioned Parquet folder ``path``.
-
-    The batch is written to a staging folder first (cutting its lineage, so
-    the state store is not read twice), the touched partitions of the table
-    are merged with it into a second staging folder, and those partitions are
-    then replaced with a dynamic partition overwrite.
-    """
+def upsert_batch(batch: DataFrame, batch_id: int, path: str, keys: list[str], merge_every: int = MERGE_EVERY) -> None:
+    """Write a batch's rows, the newest ones of their ``keys``, to its own part."""
     spark = batch.sparkSession
-    keys = list(keys)
-    staged_path = f"{path}/_staging/batch"
-    merged_path = f"{path}/_staging/merged"
-    batch.withColumn(PART, part_col).write.mode("overwrite").parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
-    touched = [r[0] for r in staged.select(PART).distinct().collect()]
-    if not touched:
-        return
-    if _exists(spark, path):
-        old = spark.read.parquet(path).where(F.col(PART).isin(touched))
-        merged = old.join(staged.select(*keys), keys, "left_anti").unionByName(staged)
-    else:
-        merged = staged
-    merged.write.mode("overwrite").partitionBy(PART).parquet(merged_path)
-    (
-        spark.read.parquet(merged_path)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(PART)
-        .parquet(path)
-    )
-
-
-def read_table_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The merged table, without its clustering column."""
-    return spark.read.parquet(path).drop(PART)
+    batch.write.mode("overwrite").parquet(f"{path}/parts/batch_id={batch_id}")
+    if batch_id and batch_id % merge_every == 0:
+        read_current(spark, path, keys).write.mode("overwrite").parquet(f"{path}/bases/upto={batch_id}")
+        spark.range(1).write.mode("overwrite").parquet(f"{path}/published/upto={batch_id}")
+
+
+def read_current(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+    """The newest row of each key. A part that cannot be read is an error."""
+    upto = spark.read.parquet(f"{path}/published").agg(F.max("upto")).first()[0]
+    upto = -1 if upto is None else upto
+    base = spark.read.parquet(f"{path}/bases").where(F.col("upto") == upto).withColumnRenamed("upto", "batch_id")
+    parts = spark.read.parquet(f"{path}/parts").where(F.col("batch_id") > upto)
+    values = [c for c in parts.columns if c not in (*keys, "batch_id")]
+    newest = F.max_by(F.struct(*values), "batch_id").alias("_newest")
+    return parts.unionByName(base).groupBy(*keys).agg(newest).select(*keys, "_newest.*")

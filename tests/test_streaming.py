@@ -6,6 +6,7 @@ import datetime as dt
 
 from logtables.plans.cookies import cookie_counts_of
 from logtables.streaming import jobs as S
+from logtables.streaming import sinks
 
 UTC = dt.timezone.utc
 T0 = dt.datetime(2026, 3, 1, tzinfo=UTC)
@@ -58,3 +59,29 @@ def test_replayed_batch_after_a_lost_commit_counts_once(spark, tmp_path):
         os.remove(crc)
     again = sorted(tuple(r) for r in S.cookie_count_incremental_job(spark, landing, ck, out, q).collect())
     assert again == first == [("c0", 5), ("c1", 5), ("c2", 5), ("c3", 5)]
+
+
+def test_a_replayed_batch_and_a_merge_keep_every_row(spark, tmp_path):
+    path = str(tmp_path / "table")
+    sinks.prepare_table(spark, path, "k string, n long")
+    rows = lambda *r: spark.createDataFrame(list(r), "k string, n long")
+    for i, batch in enumerate([rows(("a", 1), ("b", 1)), rows(("b", 2)), rows(("c", 1), ("a", 5)), rows(("b", 9))]):
+        sinks.upsert_batch(batch, i, path, ["k"], merge_every=2)
+        sinks.upsert_batch(batch, i, path, ["k"], merge_every=2)
+    assert sorted(map(tuple, sinks.read_current(spark, path, ["k"]).collect())) == [("a", 5), ("b", 9), ("c", 1)]
+
+
+def test_a_day_in_the_future_closes_no_other_day(spark, tmp_path):
+    landing, ck, out = (str(tmp_path / n) for n in ("in", "ck", "out"))
+    # Made-up log lines; the first batch holds one dated 2099.
+    _deliver(spark, landing, [(1, "f", T0, "c1\t2099-01-01"), (2, "f", T0, "c1\t2026-03-01")])
+    S.streaming_daily_active_cookies(spark, landing, ck, out).collect()
+    _deliver(spark, landing, [(3, "g", T0 + dt.timedelta(days=1), "c2\t2026-03-01"), (4, "g", T0 + dt.timedelta(days=1), "c1\t2026-03-01")])
+    got = sorted(map(tuple, S.streaming_daily_active_cookies(spark, landing, ck, out).collect()))
+    assert [(str(day), cookies, visits) for day, cookies, visits in got] == [("2026-03-01", 2, 3), ("2099-01-01", 1, 1)]
+
+
+def test_a_stream_without_valid_lines_gives_an_empty_table(spark, tmp_path):
+    landing, ck, out, q = (str(tmp_path / n) for n in ("in", "ck", "out", "q"))
+    _deliver(spark, landing, [(1, "f", T0, "\t\t")])
+    assert S.cookie_count_incremental_job(spark, landing, ck, out, q).collect() == []

@@ -82,3 +82,13 @@ def test_word_count_load(spark):
         F.explode(F.split(F.btrim("line", F.lit("".join(chr(c) for c in range(33)))), " ")).alias("w")
     ).where("w != ''").count()
     assert total == words
+
+
+def test_a_table_set_aside_by_a_stopped_write_comes_back(spark):
+    database = kt.create_database(spark)
+    kt.create_table(spark, "t", ["f"], database)
+    kt.write_cells(spark.createDataFrame([("r", "f", "q", 1, "v")], kt.CELL_SCHEMA), "t", database)
+    # As if the job had stopped between setting the old table aside and renaming the new one.
+    spark.sql(f"ALTER TABLE `{database}`.t RENAME TO `{database}`.t__previous_1")
+    assert not kt.create_table(spark, "t", ["f"], database)
+    assert [r.value for r in kt.read_cells(spark, "t", database).collect()] == ["v"]
