@@ -184,7 +184,7 @@ def cookie_log_impression_overlap_of(cookie_lines: DataFrame, impression_lines:
         "day", "cookie", F.lit(1).alias("in_log"), F.lit(0).alias("in_imp")
     )
     imp_side = (
-        impressions(impression_lines, "day", "cookie")
+        impressions(impression_lines, "day", "cookie", repeats=True)
         .where(F.col("cookie") != "")
         .select("day", "cookie", F.lit(0).alias("in_log"), F.lit(1).alias("in_imp"))
     )

@@ -291,7 +291,7 @@ LATE_AFTER_SECONDS = 24 * 3600
 
 def late_impression_report_of(lines: DataFrame) -> DataFrame:
     timed = wide_impressions(lines).where(F.col("event_ts").isNotNull())
-    late = (F.unix_seconds("received") - F.unix_seconds("event_ts")) > LATE_AFTER_SECONDS
+    late = (F.unix_micros("received") - F.unix_micros("event_ts")) > LATE_AFTER_SECONDS * 1_000_000
     return timed.groupBy("day").agg(
         F.count(F.lit(1)).alias("n_lines"), F.count_if(late).alias("n_late")
     )
@@ -447,7 +447,7 @@ AUDIENCE_NEIGHBOURS = 10
 
 
 def media_audience_overlap_of(lines: DataFrame, k: int = AUDIENCE_NEIGHBOURS) -> DataFrame:
-    ranked = jaccard_neighbours(impressions(lines, "cookie", "media_id").select("cookie", "media_id"), "cookie", "media_id", k)
+    ranked = jaccard_neighbours(impressions(lines, "cookie", "media_id", repeats=True), "cookie", "media_id", k)
     return ranked.select(
         F.col("item_a").alias("media_a"), "rank", F.col("item_b").alias("media_b"), "shared", "jaccard"
     )

@@ -31,7 +31,8 @@ QUANTILE_ACCURACY = 10_000
 
 def approx_distinct(col: str, lg_k: int = DISTINCT_LG_K):
     """Estimated distinct values of ``col`` in a group."""
-    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).cast("double")
+    hashed = F.when(F.col(col).isNotNull(), F.xxhash64(col))  # the sketch itself passes over empty strings
+    return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, lg_k)).cast("double")
 
 
 def approx_daily_active_cookies_of(lines: DataFrame, lg_k: int = DISTINCT_LG_K) -> DataFrame:
@@ -44,7 +45,7 @@ def approx_daily_active_cookies(spark: SparkSession, base_dir: str) -> DataFrame
 
 
 def approx_media_reach_of(lines: DataFrame, lg_k: int = DISTINCT_LG_K) -> DataFrame:
-    return impressions(lines, "media_id", "cookie").groupBy("media_id").agg(approx_distinct("cookie", lg_k).alias("reach_est"))
+    return impressions(lines, "media_id", "cookie", repeats=True).groupBy("media_id").agg(approx_distinct("cookie", lg_k).alias("reach_est"))
 
 
 def approx_media_reach(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -122,7 +122,7 @@ def _normalise_line(text: str | None) -> list[str]:
     if text is None:
         return []
     out = []
-    for token in unicodedata.normalize("NFC", text).split():
+    for token in regex.split(r"\p{White_Space}+", unicodedata.normalize("NFC", text)):
         word = regex.sub(r"^\p{P}+|\p{P}+$", "", token.casefold())
         if word:
             out.append(word)

@@ -128,7 +128,7 @@ def wide_impressions(lines: DataFrame, line_col: str = "line") -> DataFrame:
 IMPRESSION_COLUMNS = [*IMPRESSION_FIELDS, "event_ts", "day", "hour"]
 
 
-def impressions(lines: DataFrame, *columns: str, line_col: str = "line") -> DataFrame:
+def impressions(lines: DataFrame, *columns: str, line_col: str = "line", repeats: bool = False) -> DataFrame:
     """Distinct impressions of the ad-server log.
 
     An impression is a line with at least 26 fields whose event time (field
@@ -137,10 +137,11 @@ def impressions(lines: DataFrame, *columns: str, line_col: str = "line") -> Data
     parsed columns wanted (default: all of ``IMPRESSION_COLUMNS``).
 
     Lines are parsed where they are read. Every parsed column is a function of
-    the trimmed line, so a key-only ``distinct`` over the line and the wanted
-    columns equals a dedup by line; it stays a hash aggregation (no per-column
-    buffers), leaves no parsing for after the shuffle, and shuffles only the
-    columns the caller uses.
+    the trimmed line, so a key-only ``distinct`` over a digest of the line and
+    the wanted columns equals a dedup by line; it stays a hash aggregation (no
+    per-column buffers), leaves no parsing for after the shuffle, and shuffles
+    16 bytes for each line beside the columns the caller uses. With
+    ``repeats`` re-delivered copies stay, for results that they don't change.
     """
     wanted = list(columns) or IMPRESSION_COLUMNS
     unknown = [c for c in wanted if c not in IMPRESSION_COLUMNS]
@@ -149,7 +150,9 @@ def impressions(lines: DataFrame, *columns: str, line_col: str = "line") -> Data
     named = impression_columns(
         parse_impression_lines(lines, line_col).where(F.col("n_fields") >= IMPRESSION_MIN_FIELDS)
     ).where(F.col("event_ts").isNotNull())
-    return named.select("tline", *wanted).distinct()
+    if repeats:
+        return named.select(*wanted)
+    return named.select(F.unhex(F.md5("tline")).alias("line_digest"), *wanted).distinct()
 
 
 # ---------------------------------------------------------------- int pairs

@@ -41,3 +41,18 @@ def test_cookie_reports_read_only_the_line(spark):
 def test_partial_aggregation_before_the_cookie_shuffle(spark):
     plan = plan_of(impressions.media_reach_frequency(spark, data_dir("sf0.001")))
     assert plan.count("partial_count") >= 1
+
+
+def test_small_cases_of_reach_lateness_and_white_space(spark):
+    import datetime as dt
+
+    from logtables.plans import impressions, sketches, words
+
+    # Made-up impression lines: an empty cookie, an event half a second over a day old.
+    line = ",".join(["", *["x"] * 11, "20260301000000", "imp", *["x"] * 8, "m1", "x", "x", "p"])
+    received = dt.datetime(2026, 3, 2, 0, 0, 0, 500_000, tzinfo=dt.timezone.utc)
+    lines = spark.createDataFrame([(1, "f", received, line)], "line_id long, file string, received timestamp, line string")
+    assert [r.reach_est for r in sketches.approx_media_reach_of(lines).collect()] == [1.0]
+    assert [r.n_late for r in impressions.late_impression_report_of(lines).collect()] == [1]
+    text = spark.createDataFrame([("a\u001cb c\u2003d",)], "line string")
+    assert sorted(r[0] for r in words.normalized_word_count_of(text).collect()) == ["a\u001cb", "c", "d"]

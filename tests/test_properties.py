@@ -19,7 +19,7 @@ from logtables.plans import households, impressions, pairs, sketches, words
 from logtables.plans.cookies import COOKIE_COUNTS_SQL, DAILY_ACTIVE_COOKIES_SQL
 from logtables.plans.impressions import MEDIA_REACH_FREQUENCY_SQL
 from logtables.plans.words import WORD_COUNTS_SQL
-from logtables.streaming.sinks import hash_part, read_table_folder, upsert_batch
+from logtables.streaming.sinks import prepare_table, read_current, upsert_batch
 
 from compare import duckdb_rows
 
@@ -219,9 +219,10 @@ def test_upsert_sink_is_idempotent(spark, tmp_path):
     path = str(tmp_path / "t")
     first = spark.createDataFrame([("a", 1), ("b", 2)], "k string, n long")
     second = spark.createDataFrame([("b", 5), ("c", 1)], "k string, n long")
-    for batch in (first, second, second):
-        upsert_batch(batch, path, ["k"], hash_part(["k"], 4))
-    assert sorted(tuple(r) for r in read_table_folder(spark, path).collect()) == [("a", 1), ("b", 5), ("c", 1)]
+    prepare_table(spark, path, "k string, n long")
+    for batch_id, batch in ((0, first), (1, second), (1, second)):
+        upsert_batch(batch, batch_id, path, ["k"])
+    assert sorted(tuple(r) for r in read_current(spark, path, ["k"]).collect()) == [("a", 1), ("b", 5), ("c", 1)]
 
 
 def test_overlap_counts_for_a_user_reaching_every_item(spark, monkeypatch):
