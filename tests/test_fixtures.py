@@ -194,50 +194,54 @@ def test_word_count_cells_drop_empty_word(spark):
 
 # ------------------------------------------------------------ keyed table
 
-CELLS = [("p1", "age", "", 1, "30年"), ("p1", "contact", "", 2, "你好"), ("p1", "contact", "chat", 3, "0001"),
-         ("p1", "contact", "Email", 4, "p1@example.com"), ("p2", "age", "", 5, "40"),
-         ("p2", "contact", "phone", 6, "555-0100")]
-UPDATES = [("p2", "age", "", 7, "41"), ("p1", "age", "", 0, "stale"), ("p1", "contact", "chat", 3, "0000"),
-           ("p3", "age", "", 8, "22")]
 SCHEMA = "row_key string, family string, qualifier string, ts long, value string"
 
 
-def test_upsert_get_delete(spark):
-    cells = spark.createDataFrame(CELLS, SCHEMA)
-    updated = upsert_cells(cells, spark.createDataFrame(UPDATES, SCHEMA))
-    scan = [f"{r.row_key} {r.family}:{r.qualifier} {r.ts} {r.value}" for r in updated.orderBy("row_key", "family", "qualifier").collect()]
-    assert scan == ["p1 age: 1 30年", "p1 contact: 2 你好", "p1 contact:Email 4 p1@example.com",
-                    "p1 contact:chat 3 0000", "p2 age: 7 41", "p2 contact:phone 6 555-0100", "p3 age: 8 22"]
-    keys = spark.createDataFrame([("p1",), ("nobody",)], "row_key string")
-    assert get_rows(cells, keys.where("row_key = 'p1'")).count() == 4
-    assert get_rows(cells, keys.where("row_key = 'nobody'")).count() == 0
-    assert delete_rows(cells, keys).count() == 2
-    assert delete_rows(delete_rows(cells, keys), keys).count() == 2
-    assert delete_rows(cells, keys).count() + get_rows(cells, keys).count() == len(CELLS)
+def cells_df(spark, *rows):
+    return spark.createDataFrame(list(rows), SCHEMA)
 
 
-def test_keyed_table_lifecycle(spark):
+def test_upsert_takes_the_greater_time_stamp_and_on_equal_ones_the_update(spark):
+    stored = cells_df(spark, ("older", "info", "os", 10, "kept"), ("equal", "info", "os", 10, "old"), ("newer", "info", "os", 10, "old"))
+    updates = cells_df(
+        spark, ("older", "info", "os", 9, "stale"), ("equal", "info", "os", 10, "put"), ("newer", "info", "os", 11, "put"),
+        ("newer", "info", "OS", 1, "another qualifier"), ("added", "content", "", 1, ""),
+    )
+    got = {(r.row_key, r.family, r.qualifier): r.value for r in upsert_cells(stored, updates).collect()}
+    assert got == {
+        ("older", "info", "os"): "kept", ("equal", "info", "os"): "put", ("newer", "info", "os"): "put",
+        ("newer", "info", "OS"): "another qualifier", ("added", "content", ""): "",
+    }
+
+
+def test_get_and_delete_split_a_table_by_whole_rows(spark):
+    wide = [("wide", "content", f"page{i}", i, "x") for i in range(50)]
+    cells = cells_df(spark, *wide, ("wide ", "info", "os", 1, "a key with a space"), ("other", "info", "os", 1, "y"))
+    keys = spark.createDataFrame([("wide",), ("wide",), ("missing",)], "row_key string")
+    assert get_rows(cells, keys).count() == 50
+    assert sorted(r.row_key for r in delete_rows(cells, keys).collect()) == ["other", "wide "]
+
+
+def test_a_rejected_load_and_a_second_create_keep_the_table(spark):
     db = kt.create_database(spark, "t")
-    assert kt.create_table(spark, "people", {"age": 1, "contact": 3}, db)
-    kt.write_cells(spark.createDataFrame(CELLS, SCHEMA), "people", db)
-    assert not kt.create_table(spark, "people", {"other": 1}, db)
-    assert kt.read_cells(spark, "people", db).count() == 6
-    assert kt.declared_families(spark, "people", db) == {"age": 1, "contact": 3}
-    bad = spark.createDataFrame([("p9", "misc", "", 1, "x")], SCHEMA)
-    with pytest.raises(kt.InvalidCells):
-        kt.write_cells(bad, "people", db)
-    assert kt.read_cells(spark, "people", db).count() == 6
-    kt.recreate_table(spark, "people", {"age": 1, "contact": 3}, db)
-    assert kt.read_cells(spark, "people", db).count() == 0
-    kt.drop_table(spark, "people", db)
+    assert kt.create_table(spark, "visits", {"info": 2, "content": 1}, db)
+    kt.write_cells(cells_df(spark, ("c1", "info", "os", 1, "x")), "visits", db)
+    assert not kt.create_table(spark, "visits", {"other": 1}, db)
+    assert kt.declared_families(spark, "visits", db) == {"info": 2, "content": 1}
+    for bad in (("c2", "misc", "", 1, "undeclared"), ("", "info", "os", 1, "no key")):
+        with pytest.raises(kt.InvalidCells):
+            kt.write_cells(cells_df(spark, bad), "visits", db)
+    assert [r.row_key for r in kt.read_cells(spark, "visits", db).collect()] == ["c1"]
+    kt.recreate_table(spark, "visits", {"info": 2}, db)
+    assert kt.read_cells(spark, "visits", db).isEmpty()
+    kt.drop_table(spark, "visits", db)
     with pytest.raises(kt.TableNotFound):
-        kt.drop_table(spark, "people", db)
+        kt.drop_table(spark, "visits", db)
 
 
-def test_current_cells_pick_newest(spark):
-    versions = spark.createDataFrame(CELLS + [("p1", "age", "", 9, "31")], SCHEMA)
-    got = {(r.row_key, r.family, r.qualifier): r.value for r in current_cells(versions).collect()}
-    assert got[("p1", "age", "")] == "31" and len(got) == 6
+def test_current_cells_pick_the_newest_version_of_each_cell(spark):
+    versions = cells_df(spark, *[("c1", "info", "os", ts, f"v{ts}") for ts in (3, 9, 5)], ("c1", "content", "os", 4, "v4"))
+    assert {(r.family, r.value) for r in current_cells(versions).collect()} == {("info", "v9"), ("content", "v4")}
 
 
 def test_tsv_round_trip_keeps_odd_characters(spark, tmp_path):
