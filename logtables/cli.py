@@ -15,7 +15,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from logtables.plans import catalog, cookies, households, impressions, jobs, models, pairs, profiles, sketches, words
+from logtables.plans import catalog, connections, cookies, households, impressions, jobs, models, pairs, profiles, sketches, words
 
 REPORTS = {
     name: getattr(module, name)
@@ -38,6 +38,7 @@ REPORTS = {
                  "word_length_distribution", "text_file_stats", "approx_top_words"]),
         (sketches, ["approx_daily_active_cookies", "approx_media_reach", "approx_cookie_count_quantiles"]),
         (households, ["cookie_household_components"]),
+        (connections, ["cookie_ip_churn"]),
         (models, ["cookie_segments_kmeans", "cookie_return_model", "click_probability_model"]),
         (profiles, ["profile_scan", "profile_row_lookup", "profile_cell_export", "profile_family_validation",
                     "profile_table_stats", "profile_snapshot_diff", "profile_wide_rows"]),

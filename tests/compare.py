@@ -9,7 +9,7 @@ import os
 import duckdb
 
 TABLES = [
-    "impression_lines", "cookie_lines", "pair_lines", "text_lines", "cell_versions",
+    "impression_lines", "cookie_lines", "connection_lines", "pair_lines", "text_lines", "cell_versions",
     "cell_changes", "row_requests", "table_families",
 ]
 
