@@ -75,14 +75,15 @@ def cell_lines(cells: DataFrame) -> DataFrame:
 def to_cells(df: DataFrame, family: str, qualifiers: dict[str, str], ts) -> DataFrame:
     """Unpivot columns into string cells of one family.
 
-    ``qualifiers`` maps qualifier -> source column. NULL values give no cell.
+    ``qualifiers`` maps qualifier -> source column. ``ts`` is a number or a
+    column. NULL values give no cell.
     """
     ts_col = ts if not isinstance(ts, int) else F.lit(ts)
     cols = {q: F.col(c).cast("string") for q, c in qualifiers.items()}
-    wide = df.select("row_key", *[v.alias(q) for q, v in cols.items()])
-    long = wide.unpivot("row_key", list(cols), "qualifier", "value")
+    wide = df.select("row_key", ts_col.cast("long").alias("_ts"), *[v.alias(q) for q, v in cols.items()])
+    long = wide.unpivot(["row_key", "_ts"], list(cols), "qualifier", "value")
     return long.where(F.col("value").isNotNull()).select(
-        "row_key", F.lit(family).alias("family"), "qualifier", ts_col.cast("long").alias("ts"), "value"
+        "row_key", F.lit(family).alias("family"), "qualifier", F.col("_ts").alias("ts"), "value"
     )
 
 

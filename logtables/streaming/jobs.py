@@ -14,19 +14,10 @@ trigger for a continuously running job.
 
 from __future__ import annotations
 
-import sys
-
-import time
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from logtables.functions.text import iso_day
+from logtables.functions.text import iso_day, jtrim
 from logtables.operators.cells import CELL_KEY, apply_changes, current_cells, to_cells
 from logtables.operators.sessions import SESSION_GAP_SECONDS, link_buckets
 from logtables.sources import keyed_tables as kt
@@ -39,7 +30,7 @@ from logtables.sources.logs import (
 )
 from logtables.sources.log_sql import COOKIE_CTES, IMPRESSION_CTES, with_ctes
 from logtables.sources.log_sql import jtrim as jtrim_sql
-from logtables.streaming.sinks import prepare_table, read_current, upsert_batch
+from logtables.streaming.sinks import MERGE_EVERY, prepare_table, read_current, upsert_batch
 
 LINE_SCHEMA = "line_id BIGINT, file STRING, received TIMESTAMP, line STRING"
 TEXT_SCHEMA = "line_id BIGINT, file STRING, line STRING"
@@ -48,10 +39,6 @@ CHANGE_SCHEMA = (
     "ts BIGINT, value STRING"
 )
 
-# Python functions of this module run inside tasks; ship them with the job so
-# that executors need no installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def arrivals(spark: SparkSession, source: str, schema: str = LINE_SCHEMA, files_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet files arriving in ``source``, oldest first.
@@ -71,20 +58,31 @@ def _start(writer, checkpoint: str, trigger=None):
     return writer.start()
 
 
+def _ends(trigger) -> bool:
+    """Whether a query with this trigger stops once it has read what has arrived."""
+    return not trigger or bool({"availableNow", "once"} & trigger.keys())
+
+
 def _await(*queries) -> None:
-    for q in queries:
-        q.awaitTermination()
-        if q.exception():
-            raise q.exception()
+    """Wait until all queries have ended; the failure of any of them is raised."""
+    running = list(queries)
+    while running:
+        running = [q for q in running if not q.awaitTermination(1)]
+
 
+def _keep_current(rows: DataFrame, path: str, keys: list[str], checkpoint: str, trigger=None, publish=None):
+    """Start a query that keeps the table at ``path`` current with updated ``rows``.
 
-def _keep_current(rows: DataFrame, path: str, keys: list[str], checkpoint: str, trigger=None):
-    """Start a query that keeps the table at ``path`` current with updated ``rows``."""
+    ``publish`` is called whenever ``MERGE_EVERY`` batches have been added.
+    """
     prepare_table(rows.sparkSession, path, rows.schema)
-    return _start(
-        rows.writeStream.outputMode("update").foreachBatch(lambda batch, i: upsert_batch(batch, i, path, keys)),
-        checkpoint, trigger,
-    )
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        upsert_batch(batch, batch_id, path, keys)
+        if publish and batch_id and batch_id % MERGE_EVERY == 0:
+            publish()
+
+    return _start(rows.writeStream.outputMode("update").foreachBatch(add), checkpoint, trigger)
 
 
 def _quarantine(df: DataFrame, path: str, checkpoint: str, trigger=None):
@@ -222,7 +220,8 @@ def streaming_media_hourly_counts(spark: SparkSession, source: str, checkpoint:
     q_dedup = _start(
         counted.writeStream.format("parquet").option("path", dedup_out), f"{checkpoint}/dedup", trigger
     )
-    _await(q_late, q_dedup)
+    if _ends(trigger):
+        _await(q_late, q_dedup)
     deduped = spark.readStream.schema("event_ts TIMESTAMP, media_id STRING, clock TIMESTAMP").parquet(dedup_out)
     keys = ["hour", "media_id", "open_hour"]
     hourly = (
@@ -230,7 +229,7 @@ def streaming_media_hourly_counts(spark: SparkSession, source: str, checkpoint:
         .groupBy(F.date_trunc("hour", "event_ts").alias("hour"), "media_id", "open_hour")
         .agg(F.count(F.lit(1)).alias("n_impressions"))
     )
-    _await(_keep_current(hourly, out, keys, f"{checkpoint}/hourly", trigger))
+    _await(q_late, q_dedup, _keep_current(hourly, out, keys, f"{checkpoint}/hourly", trigger))
     return read_current(spark, out, keys).groupBy("hour", "media_id").agg(F.sum("n_impressions").alias("n_impressions"))
 
 
@@ -251,7 +250,8 @@ def streaming_cookie_sessions(spark: SparkSession, source: str, checkpoint: str,
     q_dedup = _start(
         distinct.writeStream.format("parquet").option("path", dedup_out), f"{checkpoint}/dedup", trigger
     )
-    _await(q_dedup)
+    if _ends(trigger):
+        _await(q_dedup)
     deduped = spark.readStream.schema("cookie STRING, event_ts TIMESTAMP, clock TIMESTAMP").parquet(dedup_out)
     keys = ["cookie", "_bucket", "open_hour"]
     buckets = (
@@ -264,81 +264,48 @@ def streaming_cookie_sessions(spark: SparkSession, source: str, checkpoint: str,
         )
         .select("cookie", F.col("window.start").alias("_bucket"), "open_hour", "_first", "_last", "_n")
     )
-    _await(_keep_current(buckets, out, keys, f"{checkpoint}/buckets", trigger))
+    _await(q_dedup, _keep_current(buckets, out, keys, f"{checkpoint}/buckets", trigger))
     whole = read_current(spark, out, keys).groupBy("cookie", "_bucket").agg(
         F.min("_first").alias("_first"), F.max("_last").alias("_last"), F.sum("_n").alias("_n")
     )
     return link_buckets(whole, "cookie", SESSION_GAP_SECONDS)
 
 
-# Output of the line-dedup state function.
-_KEPT_SCHEMA = T.StructType(
-    [
-        T.StructField("line_id", T.LongType()),
-        T.StructField("file", T.StringType()),
-        T.StructField("received", T.TimestampType()),
-    ]
-)
-_LAST_ARRIVAL_SCHEMA = T.StructType([T.StructField("last_us", T.LongType())])
-_FORGET_AFTER_US = 24 * 3600 * 1_000_000
-
-
-def _first_arrivals(key, batches, state):
-    """Keep a line unless the same line arrived at most 24 hours before it."""
-    if state.hasTimedOut:
-        state.remove()
-        return
-    last = state.get[0] if state.exists else None
-    frames = [pdf for pdf in batches if len(pdf)]
-    if not frames:
-        return
-    pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-    arrival = pdf["received"].astype("int64").to_numpy() // 1000
-    if len(pdf) == 1:
-        keep = [last is None or arrival[0] - last > _FORGET_AFTER_US]
-        last = int(arrival[0])
-    else:
-        order = np.lexsort((pdf["line_id"].to_numpy(), arrival))
-        pdf, arrival = pdf.iloc[order], arrival[order]
-        keep = []
-        for t in arrival:
-            keep.append(last is None or t - last > _FORGET_AFTER_US)
-            last = int(t)
-    state.update((last,))
-    state.setTimeoutTimestamp(last // 1000 + _FORGET_AFTER_US // 1000)
-    kept = pdf[np.asarray(keep)]
-    if len(kept):
-        yield kept[["line_id", "file", "received"]]
-
-
 def streaming_impression_dedup(spark: SparkSession, source: str, checkpoint: str, out: str, trigger=None, files_per_batch: int | None = None) -> DataFrame:
     """Drop re-delivered lines: a line repeating one that arrived within 24 hours.
 
-    State per distinct trimmed line holds its last arrival and is forgotten 24
-    hours of arrival time later. Kept lines are appended to ``out``.
+    Of equal lines that arrive within one hour only the first can stay, so
+    ``out`` holds one row for each distinct line and arrival hour, with its
+    first arrival and the time of its last. Reading compares each first
+    arrival with the last one of the hour before. The state forgets an hour 24
+    hours of arrival time later.
     """
-    lines = arrivals(spark, source, files_per_batch=files_per_batch).withColumn("tline", F.btrim("line", F.lit("".join(chr(c) for c in range(33)))))
-    kept = (
-        lines.withWatermark("received", LATE_AFTER)
-        .groupBy("tline")
-        .applyInPandasWithState(
-            _first_arrivals, _KEPT_SCHEMA, _LAST_ARRIVAL_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
-        )
+    lines = arrivals(spark, source, files_per_batch=files_per_batch)
+    keys = ["digest", "hour"]
+    hours = (
+        lines.withColumn("digest", F.unhex(F.sha2(jtrim("line"), 256))).withWatermark("received", LATE_AFTER)
+        .groupBy("digest", F.window("received", "1 hour"))
+        .agg(F.min(F.struct("received", "line_id", "file")).alias("first"), F.max("received").alias("last"))
+        .select("digest", F.col("window.start").alias("hour"), "first", "last")
+    )
+    _await(_keep_current(hours, out, keys, f"{checkpoint}/dedup", trigger))
+    before = F.unix_micros(F.lag("last").over(Window.partitionBy("digest").orderBy("hour")))
+    fresh = F.coalesce(F.unix_micros("first.received") - before > LATE_AFTER_SECONDS * 1_000_000, F.lit(True))
+    return read_current(spark, out, keys).withColumn("_fresh", fresh).where("_fresh").select(
+        "first.line_id", "first.file", "first.received"
     )
-    q = _start(kept.writeStream.format("parquet").option("path", out).outputMode("append"), f"{checkpoint}/dedup", trigger)
-    _await(q)
-    return spark.read.parquet(out)
 
 
 # ------------------------------------------------------------ keyed tables
 
-def impression_table_stream_load_job(spark: SparkSession, source: str, checkpoint: str, quarantine_out: str, table: str = "test", database: str | None = None, families=None, trigger=None, files_per_batch: int | None = None) -> DataFrame:
+def impression_table_stream_load_job(spark: SparkSession, source: str, checkpoint: str, quarantine_out: str, rows_out: str, table: str = "test", database: str | None = None, families=None, trigger=None, files_per_batch: int | None = None) -> DataFrame:
     """Upsert impression records into a keyed table as lines arrive.
 
-    The state keeps the greatest (media_id, place_id) per row key; a batch
-    writes both cells of each row whose winner changed, stamped with the
-    batch's clock reading. Short lines, empty place ids and empty row keys
-    are quarantined with their reason.
+    The state keeps the greatest (media_id, place_id) per row key and the
+    clock reading of the batch that brought it. A batch writes only the rows
+    it touched, to ``rows_out``; they are merged into the table when the run
+    has read what arrived, or every ``MERGE_EVERY`` batches. Short lines, empty
+    place ids and empty row keys are quarantined with their reason.
     """
     kt.create_table(spark, table, families or {"content": 1}, database)
     parsed = impression_columns(parse_impression_lines(arrivals(spark, source, files_per_batch=files_per_batch))).withColumn(
@@ -354,65 +321,62 @@ def impression_table_stream_load_job(spark: SparkSession, source: str, checkpoin
         checked.where(F.col("reason").isNotNull()).select("line_id", "file", "received", "line", "reason", "n_fields"),
         quarantine_out, f"{checkpoint}/quarantine", trigger,
     )
+    # The greatest negative clock reading is the earliest batch with the winner.
     winners = (
         checked.where(F.col("reason").isNull())
+        .withColumn("_clock", -F.unix_millis(F.current_timestamp()))
         .groupBy("row_key")
-        .agg(F.max(F.struct("media_id", "place_id")).alias("_best"))
-        .select("row_key", F.col("_best.media_id").alias("media_id"), F.col("_best.place_id").alias("place_id"))
+        .agg(F.max(F.struct("media_id", "place_id", "_clock")).alias("_best"))
+        .select("row_key", "_best.media_id", "_best.place_id", (-F.col("_best._clock")).alias("ts"))
     )
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        ts = int(time.time() * 1000)
-        stored = kt.read_cells(spark, table, database)
-        touched = stored.join(batch.select("row_key"), "row_key", "left_semi")
-        current = touched.groupBy("row_key").pivot("qualifier", ["mediaID", "placeID"]).agg(F.first("value"))
-        changed = batch.join(current, "row_key", "left").where(
-            ~F.col("media_id").eqNullSafe(F.col("mediaID")) | ~F.col("place_id").eqNullSafe(F.col("placeID"))
-        )
-        cells = to_cells(changed, "content", {"mediaID": "media_id", "placeID": "place_id"}, ts)
-        untouched = stored.join(changed.select("row_key"), "row_key", "left_anti")
-        kt.write_cells(untouched.unionByName(cells), table, database)
+    def publish() -> None:
+        rows = read_current(spark, rows_out, ["row_key"])
+        cells = to_cells(rows, "content", {"mediaID": "media_id", "placeID": "place_id"}, F.col("ts"))
+        others = kt.read_cells(spark, table, database).join(cells.select(*CELL_KEY), CELL_KEY, "left_anti")
+        kt.write_cells(others.unionByName(cells), table, database)
 
-    q = _start(winners.writeStream.outputMode("update").foreachBatch(merge), f"{checkpoint}/load", trigger)
-    _await(q_bad, q)
+    _await(q_bad, _keep_current(winners, rows_out, ["row_key"], f"{checkpoint}/load", trigger, publish))
+    publish()
     return kt.read_cells(spark, table, database)
 
 
-def streaming_profile_changes_apply(spark: SparkSession, source: str, checkpoint: str, table_families: DataFrame, tombstones: str, quarantine_out: str, table: str = "profiles", database: str | None = None, trigger=None, files_per_batch: int | None = None) -> DataFrame:
-    """Apply the change feed to a keyed table continuously, one micro-batch at a time.
+def streaming_profile_changes_apply(spark: SparkSession, source: str, checkpoint: str, table_families: DataFrame, feed_out: str, quarantine_out: str, table: str = "profiles", database: str | None = None, trigger=None, files_per_batch: int | None = None) -> DataFrame:
+    """Apply the change feed to a keyed table continuously.
 
-    Each change_id applies once (the stream state remembers ids). Deletes are
-    kept as tombstones (greatest delete ts per row, and per row and family),
-    so a put arriving after a delete with a greater or equal ts stays masked:
-    the final table does not depend on arrival order or batch sizes.
+    Each change_id applies once (the stream state remembers ids). A batch
+    writes only its own changes, to ``feed_out``. The table is brought up to
+    date when the run has read what arrived, or every ``MERGE_EVERY`` batches,
+    by applying the whole feed to it. Applying a change again changes nothing,
+    and every put still counts as one of the feed, so the final table does not
+    depend on arrival order, batch sizes or stops.
     """
     limits_map = kt.family_limits(table_families, table)
     kt.create_table(spark, table, limits_map, database)
     limits = spark.createDataFrame(list(limits_map.items()), "family string, max_versions int")
     changes = arrivals(spark, source, CHANGE_SCHEMA, files_per_batch).dropDuplicates(["change_id"])
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        deletes = batch.where(F.col("kind") == "delete").select("row_key", "family", "ts")
-        deletes.write.mode("overwrite").parquet(f"{tombstones}/batch_id={batch_id}")
-        known = (
-            spark.read.parquet(tombstones)
-            .where(F.col("batch_id") <= batch_id)
-            .groupBy("row_key", "family")
-            .agg(F.max("ts").alias("ts"))
-        )
-        feed = batch.where(F.col("kind") == "put").unionByName(
-            known.select(
-                F.lit(None).cast("long").alias("change_id"), F.lit("delete").alias("kind"), "row_key",
-                "family", F.lit(None).cast("string").alias("qualifier"), "ts",
-                F.lit(None).cast("string").alias("value"),
-            )
-        )
-        kept, quarantine = apply_changes(kt.read_cells(spark, table, database), feed, limits, once_per_id=False)
-        quarantine.write.mode("overwrite").parquet(f"{quarantine_out}/batch_id={batch_id}")
+    prepare_table(spark, feed_out, changes.schema)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        none_stored = spark.createDataFrame([], kt.CELL_SCHEMA)
+        _, rejected = apply_changes(none_stored, batch, limits, once_per_id=False)
+        rejected.write.mode("overwrite").parquet(f"{quarantine_out}/batch_id={batch_id}")
+        upsert_batch(batch, batch_id, feed_out, ["change_id"])
+        if batch_id and batch_id % MERGE_EVERY == 0:
+            publish()
+
+    def publish() -> None:
+        feed = read_current(spark, feed_out, ["change_id"])
+        kept, rejected = apply_changes(kt.read_cells(spark, table, database), feed, limits, once_per_id=False)
+        # Stored versions of undeclared families are in the table until the
+        # first complete write below, so this part is only ever written whole.
+        stored = rejected.where(F.col("source") == "stored")
+        if not stored.isEmpty():
+            stored.write.mode("overwrite").parquet(f"{quarantine_out}/batch_id=-1")
         kt.write_cells(kept, table, database)
 
-    q = _start(changes.writeStream.foreachBatch(merge), f"{checkpoint}/apply", trigger)
-    _await(q)
+    _await(_start(changes.writeStream.foreachBatch(add), f"{checkpoint}/apply", trigger))
+    publish()
     return current_cells(kt.read_cells(spark, table, database)).select(*CELL_KEY, "ts", "value")
 
 

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import threading
+import time
 
 from logtables.plans.cookies import cookie_counts_of
+from logtables.sources import keyed_tables as kt
 from logtables.streaming import jobs as S
 from logtables.streaming import sinks
 
@@ -85,3 +88,68 @@ def test_a_stream_without_valid_lines_gives_an_empty_table(spark, tmp_path):
     landing, ck, out, q = (str(tmp_path / n) for n in ("in", "ck", "out", "q"))
     _deliver(spark, landing, [(1, "f", T0, "\t\t")])
     assert S.cookie_count_incremental_job(spark, landing, ck, out, q).collect() == []
+
+
+def _profile_run(spark, tmp_path, name, stored, batches):
+    """Apply batches of made-up changes one run at a time; the table and the quarantine."""
+    landing, ck, feed, q = (str(tmp_path / name / n) for n in ("in", "ck", "feed", "q"))
+    database = kt.create_database(spark, name)
+    kt.create_table(spark, "profiles", {"info": 2}, database)
+    spark.createDataFrame(stored, kt.CELL_SCHEMA).write.insertInto(kt.qualified("profiles", database))
+    families = spark.createDataFrame([("profiles", "info", 2)], "table_name string, family string, max_versions int")
+    for rows in batches:
+        spark.createDataFrame(rows, S.CHANGE_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        got = S.streaming_profile_changes_apply(spark, landing, ck, families, feed, q, "profiles", database).collect()
+    return sorted(map(tuple, got)), sorted((r.source, r.row_key, r.reason) for r in spark.read.parquet(q).collect())
+
+
+def test_profile_changes_do_not_depend_on_their_order(spark, tmp_path):
+    # Made-up cells and changes: puts of equal time, a delete, an undeclared family.
+    stored = [("r1", "info", "a", 5, "stored"), ("r2", "info", "a", 5, "kept"), ("r3", "gone", "a", 5, "x")]
+    changes = [
+        (1, "put", "r1", "info", "a", 5, "z"), (2, "put", "r1", "info", "a", 5, "a"),
+        (3, "put", "r4", "info", "a", 3, "masked"), (4, "delete", "r4", None, None, 3, None),
+        (5, "put", "r5", "other", "a", 3, "x"),
+    ]
+    want = [("r1", "info", "a", 5, "z"), ("r2", "info", "a", 5, "kept")]
+    rejected = [("change", "r5", "undeclared_family"), ("stored", "r3", "undeclared_family")]
+    assert _profile_run(spark, tmp_path, "forth", stored, [[c] for c in changes] + [changes]) == (want, rejected)
+    assert _profile_run(spark, tmp_path, "back", stored, [changes[:2:-1], changes[2::-1]]) == (want, rejected)
+
+
+def test_impression_rows_keep_the_winner_and_other_cells(spark, tmp_path):
+    landing, ck, q, rows = (str(tmp_path / n) for n in ("in", "ck", "q", "rows"))
+    database = kt.create_database(spark, "load")
+    kt.create_table(spark, "test", ["content"], database)
+    old = [("c20260301000000", "content", "note", 1, "stays"), ("other", "content", "mediaID", 1, "m")]
+    spark.createDataFrame(old, kt.CELL_SCHEMA).write.insertInto(kt.qualified("test", database))
+    # Made-up log lines of one row key with different media and placements.
+    line = lambda media, place: ",".join(["c"] + [""] * 11 + ["20260301000000"] + [""] * 9 + [media, "", "", place])
+    stamps = []
+    for i, text in enumerate([line("m2", "p1"), line("m1", "p9"), line("m3", "p0")]):
+        _deliver(spark, landing, [(i, "f", T0, text)])
+        cells = S.impression_table_stream_load_job(spark, landing, ck, q, rows, "test", database).collect()
+        found = {(r.row_key, r.qualifier): r for r in cells}
+        assert found["c20260301000000", "note"].value == "stays" and found["other", "mediaID"].value == "m"
+        stamps.append((found["c20260301000000", "mediaID"].value, found["c20260301000000", "mediaID"].ts))
+    assert [m for m, _ in stamps] == ["m2", "m2", "m3"]
+    assert stamps[0][1] == stamps[1][1] < stamps[2][1]
+
+
+def test_hourly_counts_appear_while_the_job_keeps_running(spark, tmp_path):
+    landing, ck, out, late, dedup = (str(tmp_path / n) for n in ("in", "ck", "out", "late", "dedup"))
+    text = ",".join(["c"] + [""] * 11 + ["20260301000000"] + [""] * 9 + ["m", "", "", "p"])  # a made-up log line
+    _deliver(spark, landing, [(1, "f", T0, text), (2, "f", T0, text)])
+    job = threading.Thread(
+        target=S.streaming_media_hourly_counts, args=(spark, landing, ck, out, late, dedup, {"processingTime": "1 second"})
+    )
+    job.start()
+    found, until = [], time.monotonic() + 90
+    while not found and time.monotonic() < until:
+        time.sleep(1)
+        if (tmp_path / "out" / "parts").exists() and (tmp_path / "out" / "bases").exists():
+            found = [r.n_impressions for r in sinks.read_current(spark, out, ["hour", "media_id", "open_hour"]).collect()]
+    for query in spark.streams.active:
+        query.stop()
+    job.join(60)
+    assert found == [1]
