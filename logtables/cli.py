@@ -15,7 +15,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from logtables.plans import catalog, connections, cookies, households, impressions, jobs, models, pairs, profiles, sketches, words
+from logtables.plans import campaigns, catalog, connections, cookies, households, impressions, jobs, models, pairs, profiles, sketches, words
 
 REPORTS = {
     name: getattr(module, name)
@@ -35,10 +35,12 @@ REPORTS = {
         (pairs, ["pair_values_by_key", "pair_value_pages", "pair_key_stats", "pair_median_per_key", "pair_top_values_per_key",
                  "pair_line_quarantine"]),
         (words, ["top_words", "word_document_frequency", "word_bigram_counts", "normalized_word_count",
-                 "word_length_distribution", "text_file_stats", "approx_top_words"]),
+                 "word_length_distribution", "text_file_stats", "approx_top_words", "file_keywords"]),
         (sketches, ["approx_daily_active_cookies", "approx_media_reach", "approx_cookie_count_quantiles"]),
         (households, ["cookie_household_components"]),
         (connections, ["cookie_ip_churn"]),
+        (campaigns, ["advertiser_delivery_statement", "click_rate_by_exposure", "visit_campaign_attribution",
+                     "impression_segment_at_event_time"]),
         (models, ["cookie_segments_kmeans", "cookie_return_model", "click_probability_model"]),
         (profiles, ["profile_scan", "profile_row_lookup", "profile_cell_export", "profile_family_validation",
                     "profile_table_stats", "profile_snapshot_diff", "profile_wide_rows"]),
@@ -52,6 +54,8 @@ REPORTS.update({
     "pair_group_report_job": jobs.pair_group_report_run,
     "impression_table_load_job": jobs.impression_table_load_run,
     "word_count_table_load_job": jobs.word_count_table_load_run,
+    "word_index_table_load_job": jobs.word_index_table_load_run,
+    "impression_typed_table_job": campaigns.impression_typed_table_run,
 })
 
 

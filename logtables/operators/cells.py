@@ -47,6 +47,12 @@ def upsert_cells(cells: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
+def put_cells(cells: DataFrame, puts: DataFrame) -> DataFrame:
+    """Every version of each put cell replaced by the put, whatever their timestamps."""
+    others = cells.join(puts.select(*CELL_KEY), CELL_KEY, "left_anti")
+    return others.select(*CELL_COLUMNS).unionByName(puts.select(*CELL_COLUMNS))
+
+
 def delete_rows(cells: DataFrame, keys: DataFrame, key_col: str = "row_key") -> DataFrame:
     """Every cell of the given rows removed; unknown and repeated keys are harmless."""
     wanted = keys.select(F.col(key_col).alias("row_key")).distinct()

@@ -26,6 +26,7 @@ from logtables.sources.logs import (
     parse_impression_lines,
     parse_int_pairs,
     impression_columns,
+    line_words,
     words,
 )
 from logtables.sources.log_sql import IMPRESSION_CTES, WORD_CTES, with_ctes
@@ -146,6 +147,7 @@ def pair_group_report_job(lines: DataFrame, out: str, quarantine_out: str | None
 
 IMPRESSION_TABLE = "test"
 WORD_COUNT_TABLE = "WordCount"
+WORD_INDEX_TABLE = "WordIndex"
 CONTENT = "content"
 
 
@@ -211,6 +213,21 @@ def word_count_table_load_job(spark: SparkSession, lines: DataFrame, table: str
     return kt.read_cells(spark, table, database)
 
 
+def word_index_cells(lines: DataFrame, ts: int) -> DataFrame:
+    """One cell per word and file: the ids of the file's lines that hold the word."""
+    held = line_words(lines).select("file", "line_id", F.explode(F.array_distinct("words")).alias("row_key"))
+    ids = F.sort_array(F.collect_list("line_id")).cast("array<string>")
+    return held.groupBy("row_key", "file").agg(F.array_join(ids, ",").alias("value")).select(
+        "row_key", F.lit(CONTENT).alias("family"), F.col("file").alias("qualifier"), F.lit(ts).cast("long").alias("ts"), "value"
+    )
+
+
+def word_index_table_load_job(spark: SparkSession, lines: DataFrame, table: str = WORD_INDEX_TABLE, database: str | None = None, families=None) -> DataFrame:
+    """Load a search index, from words to files and lines, into a freshly recreated keyed table."""
+    kt.write_cells(word_index_cells(lines, clock_ms()), table, database, families=families or {CONTENT: 1})
+    return kt.read_cells(spark, table, database)
+
+
 # ------------------------------------------------------------ table-level runs
 
 def cookie_count_run(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -264,6 +281,13 @@ def word_count_table_load_run(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def word_index_table_load_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load the search index of text_lines into keyed table ``WordIndex`` of a new database."""
+    return word_index_table_load_job(
+        spark, read_table(spark, base_dir, "text_lines"), WORD_INDEX_TABLE, kt.create_database(spark, "keyed")
+    )
+
+
 # ------------------------------------------------------------ loads, as SQL
 # Plain-SQL statements (DuckDB dialect) of the cells each load writes, without
 # the clock-stamped ts; the tests compare the loaded tables with them.
@@ -279,3 +303,8 @@ SELECT row_key, 'content', 'placeID', place_id FROM w"""
 WORD_COUNT_CELLS_SQL = with_ctes(WORD_CTES) + """
 SELECT word AS row_key, 'content' AS family, 'count' AS qualifier, CAST(count(*) AS VARCHAR) AS value
 FROM tl_tokens GROUP BY word"""
+
+WORD_INDEX_CELLS_SQL = with_ctes(WORD_CTES) + """,
+held AS (SELECT DISTINCT word, file, line_id FROM tl_tokens)
+SELECT word AS row_key, 'content' AS family, file AS qualifier, string_agg(line_id, ',' ORDER BY line_id) AS value
+FROM held GROUP BY word, file"""

@@ -17,7 +17,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logtables.functions.text import utc_hour_of_day
+from logtables.functions.text import utc_day, utc_hour_of_day
 from logtables.plans.cookies import visit_days
 from logtables.session import shared_dir
 from logtables.sources.logs import impressions
@@ -88,29 +88,32 @@ def return_examples(cookie_lines: DataFrame, impression_lines: DataFrame) -> Dat
     """One example per (cookie, visit day): activity up to that day, and whether
     the cookie visits again within the next seven days.
 
-    Days closer than seven days to the end of the log have no known outcome
-    and are left out.
+    Impressions count on every day up to then, also on days without a visit.
+    Days closer than seven days to the end of the log, the day its last line
+    arrived, have no known outcome and are left out.
     """
-    days = visit_days(cookie_lines)
-    imp_days = impressions(impression_lines, "cookie", "day").groupBy("cookie", "day").agg(F.count(F.lit(1)).alias("_imps"))
-    merged = days.join(imp_days, ["cookie", "day"], "left").fillna({"_imps": 0})
+    none = F.lit(0).cast("long")
+    visits = visit_days(cookie_lines).select("cookie", "day", "n_visits", none.alias("_imps"))
+    shown = impressions(impression_lines, "cookie", "day").groupBy("cookie", "day").agg(F.count(F.lit(1)).alias("_imps"))
+    days = visits.unionByName(shown.withColumn("n_visits", none)).groupBy("cookie", "day").agg(
+        F.sum("n_visits").alias("n_visits"), F.sum("_imps").alias("_imps")
+    ).withColumn("_visit", F.when(F.col("n_visits") > 0, F.col("day")))
     w = Window.partitionBy("cookie").orderBy("day")
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    last_day = days.agg(F.max("day")).first()[0]
-    ex = merged.select(
-        "cookie", "day",
+    before, after = w.rowsBetween(Window.unboundedPreceding, -1), w.rowsBetween(1, Window.unboundedFollowing)
+    log_end = cookie_lines.agg(utc_day(F.max("received"))).first()[0]
+    ex = days.select(
+        "cookie", "day", "_visit",
         F.sum("n_visits").over(upto).cast("double").alias("visits_so_far"),
-        F.count(F.lit(1)).over(upto).cast("double").alias("days_so_far"),
-        F.datediff("day", F.min("day").over(upto)).cast("double").alias("tenure_days"),
+        F.count("_visit").over(upto).cast("double").alias("days_so_far"),
+        F.datediff("day", F.min("_visit").over(upto)).cast("double").alias("tenure_days"),
         F.col("n_visits").cast("double").alias("visits_today"),
-        F.coalesce(F.datediff("day", F.lag("day").over(w)), F.lit(0)).cast("double").alias("gap_days"),
+        F.coalesce(F.datediff("day", F.max("_visit").over(before)), F.lit(0)).cast("double").alias("gap_days"),
         F.sum("_imps").over(upto).cast("double").alias("impressions_so_far"),
-        (F.coalesce(F.datediff(F.lead("day").over(w), "day"), F.lit(10**6)) <= RETURN_WINDOW_DAYS)
+        F.coalesce(F.datediff(F.min("_visit").over(after), "day") <= RETURN_WINDOW_DAYS, F.lit(False))
         .cast("double").alias("label"),
     )
-    if last_day is None:
-        return ex.limit(0)
-    return ex.where(F.col("day") <= F.date_sub(F.lit(last_day), RETURN_WINDOW_DAYS))
+    return ex.where(F.col("_visit") <= F.date_sub(F.lit(log_end).cast("date"), RETURN_WINDOW_DAYS)).drop("_visit")
 
 
 def cookie_return_model_of(cookie_lines: DataFrame, impression_lines: DataFrame) -> DataFrame:

@@ -17,13 +17,16 @@ from logtables.operators.cells import (
     current_cells,
     delete_rows,
     get_rows,
+    put_cells,
     retain_versions,
     snapshot_diff,
+    to_cells,
 )
 from logtables.operators.ordering import with_global_position
 from logtables.session import fresh_path
 from logtables.sources import keyed_tables as kt
-from logtables.sources.log_sql import CELL_CTES, with_ctes
+from logtables.sources.log_sql import CELL_CTES, IMPRESSION_CTES, with_ctes
+from logtables.sources.logs import impressions
 from logtables.sources.tables import read_lines, read_table
 
 PROFILES = "profiles"
@@ -201,6 +204,23 @@ def apply_changes_job(spark: SparkSession, changes: DataFrame, table_families: D
     return current_cells(kt.read_cells(spark, table, database))
 
 
+def activity_upsert_job(spark: SparkSession, impression_lines: DataFrame, ts: int, families=None, table: str = PROFILES, database: str | None = None) -> DataFrame:
+    """Put each cookie's latest media and placement and its number of impressions
+    into its row, all in one write; other cells stay, undeclared families included.
+
+    Creates the table if absent. Returns its current cells.
+    """
+    kt.create_table(spark, table, families or {"content": 1}, database)
+    latest = (
+        impressions(impression_lines, "cookie", "event_ts", "media_id", "place_id").where(F.col("cookie") != "")
+        .groupBy(F.col("cookie").alias("row_key"))
+        .agg(F.max(F.struct("event_ts", "media_id", "place_id")).alias("_last"), F.count(F.lit(1)).alias("n"))
+    )
+    puts = to_cells(latest, "content", {"mediaID": "_last.media_id", "placeID": "_last.place_id", "count": "n"}, ts)
+    kt.write_cells(put_cells(kt.read_cells(spark, table, database), puts), table, database, validate=False)
+    return current_cells(kt.read_cells(spark, table, database))
+
+
 def delete_rows_job(spark: SparkSession, keys: DataFrame, table: str = PROFILES, database: str | None = None) -> DataFrame:
     """Delete every cell of the named rows from a keyed table; return what remains.
 
@@ -307,3 +327,15 @@ SELECT coalesce(b.row_key, a.row_key) AS row_key, coalesce(b.family, a.family) A
 FROM cv_current b FULL OUTER JOIN after a
   ON b.row_key = a.row_key AND b.family = a.family AND b.qualifier = a.qualifier
 WHERE b.row_key IS NULL OR a.row_key IS NULL OR b.value IS DISTINCT FROM a.value"""
+
+
+# Current cells after the activity upsert, without ts, which is clock-stamped for puts.
+PROFILE_ACTIVITY_UPSERTED_SQL = with_ctes(IMPRESSION_CTES, CELL_CTES) + """,
+latest AS (SELECT cookie AS row_key, max({'ts': ts, 'm': f[23], 'p': f[26]}) AS last, count(*) AS n
+           FROM (SELECT DISTINCT tline, cookie, f, ts FROM il_wide WHERE ts IS NOT NULL AND cookie <> '') GROUP BY 1),
+puts AS (SELECT row_key, 'content' AS family, unnest(['mediaID', 'placeID', 'count']) AS qualifier,
+                unnest([last.m, last.p, n::VARCHAR]) AS value FROM latest)
+SELECT * FROM puts
+UNION ALL
+SELECT row_key, family, qualifier, value FROM cv_current c
+WHERE NOT EXISTS (FROM puts p WHERE (p.row_key, p.family, p.qualifier) = (c.row_key, c.family, c.qualifier))"""

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from logtables.functions.text import jtrim
 from logtables.operators.aggregates import count_by_key
-from logtables.operators.ordering import top_n
+from logtables.operators.ordering import top_n, top_n_per_group
 from logtables.sources.logs import line_words, words
 from logtables.sources.log_sql import WORD_CTES, with_ctes
 from logtables.sources.tables import read_table
@@ -145,6 +145,25 @@ def normalized_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
     return normalized_word_count_of(_lines(spark, base_dir))
 
 
+KEYWORDS_PER_FILE = 10
+
+
+def file_keywords_of(lines: DataFrame, n: int = KEYWORDS_PER_FILE) -> DataFrame:
+    """Words ranked in each file by their count times the logarithm of how few files hold them."""
+    counts = lines.select("file", F.explode(normalised_words("line")).alias("word")).groupBy("file", "word").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    n_files = lines.agg(F.count_distinct("file")).first()[0]
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("_files"))
+    scored = counts.join(spread, "word").withColumn("score", F.round(F.col("n") * F.log(F.lit(n_files) / F.col("_files")), 6))
+    return top_n_per_group(scored, ["file"], [F.desc("score"), "word"], n).select("file", "rank", "word", "n", "score")
+
+
+def file_keywords(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten words that best set each file apart: frequent in it, rare in the others."""
+    return file_keywords_of(_lines(spark, base_dir))
+
+
 # ------------------------------------------------------------ frequent words
 
 # Report threshold and the smaller support of the candidate search.

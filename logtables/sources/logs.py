@@ -35,7 +35,10 @@ IMPRESSION_FIELDS = {
     "event_time": 12,
     "event_type": 13,
     "campaign": 14,
+    "creative": 15,
+    "advertiser": 16,
     "win_price": 18,
+    "currency": 19,
     "media_id": 22,
     "place_id": 25,
 }

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logtables.functions.text import iso_day, jtrim
-from logtables.operators.cells import CELL_KEY, apply_changes, current_cells, to_cells
+from logtables.operators.cells import CELL_KEY, apply_changes, current_cells, put_cells, to_cells
 from logtables.operators.sessions import SESSION_GAP_SECONDS, link_buckets
 from logtables.sources import keyed_tables as kt
 from logtables.sources.logs import (
@@ -333,8 +333,7 @@ def impression_table_stream_load_job(spark: SparkSession, source: str, checkpoin
     def publish() -> None:
         rows = read_current(spark, rows_out, ["row_key"])
         cells = to_cells(rows, "content", {"mediaID": "media_id", "placeID": "place_id"}, F.col("ts"))
-        others = kt.read_cells(spark, table, database).join(cells.select(*CELL_KEY), CELL_KEY, "left_anti")
-        kt.write_cells(others.unionByName(cells), table, database)
+        kt.write_cells(put_cells(kt.read_cells(spark, table, database), cells), table, database)
 
     _await(q_bad, _keep_current(winners, rows_out, ["row_key"], f"{checkpoint}/load", trigger, publish))
     publish()

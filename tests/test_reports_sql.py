@@ -99,6 +99,7 @@ def test_results_do_not_depend_on_session_time_zone(spark, name):
 LOADS = {
     "impression_table_load_job": (J.impression_table_load_run, J.IMPRESSION_TABLE_CELLS_SQL),
     "word_count_table_load_job": (J.word_count_table_load_run, J.WORD_COUNT_CELLS_SQL),
+    "word_index_table_load_job": (J.word_index_table_load_run, J.WORD_INDEX_CELLS_SQL),
 }
 
 
