@@ -23,7 +23,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logtables.plans import campaigns, catalog, connections, cookies, households, impressions, intake, jobs, models, pairs, profiles, sketches, words
+from logtables.plans import campaigns, catalog, connections, cookies, erasure, households, impressions, intake, jobs, models, pairs, profiles, sketches, words
 from logtables.sources.tables import read_lines
 from logtables.streaming import jobs as streaming
 
@@ -74,6 +74,7 @@ JOBS = {
         jobs.cookie_count_job, jobs.last_seen_day_job, jobs.pair_group_report_job, jobs.impression_table_load_job,
         jobs.word_count_table_load_job, jobs.word_index_table_load_job, campaigns.impression_typed_table_job,
         profiles.apply_changes_job, profiles.activity_upsert_job, profiles.delete_rows_job, profiles.retain_versions_job,
+        erasure.cookie_erasure_job,
         intake.log_folder_intake_job,
         streaming.cookie_count_incremental_job, streaming.last_seen_incremental_job,
         streaming.streaming_daily_active_cookies, streaming.streaming_first_seen_cookies, streaming.streaming_word_counts,

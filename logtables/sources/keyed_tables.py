@@ -133,6 +133,19 @@ def invalid_cells(cells: DataFrame, families) -> DataFrame:
     return cells.where(bad)
 
 
+def swap_in(spark: SparkSession, staging: str, table: str, database: str | None = None) -> None:
+    """Give a complete staging table the name of ``table``, then drop the old one.
+
+    After a stop in between, ``table_exists`` brings the old table back.
+    """
+    previous = f"{table}__previous_{time.time_ns():020d}" if table_exists(spark, table, database) else None
+    if previous:
+        _rename(spark, table, previous, database)
+    _rename(spark, staging, table, database)
+    if previous:
+        spark.sql(f"DROP TABLE {qualified(previous, database)}")
+
+
 def write_cells(cells: DataFrame, table: str, database: str | None = None, sort: bool = True, families=None, validate: bool = True) -> None:
     """Make ``cells`` the whole content of a keyed table.
 
@@ -143,9 +156,8 @@ def write_cells(cells: DataFrame, table: str, database: str | None = None, sort:
     name order hold the table in key order and key lookups can skip files.
     The new content is written to a staging table first and checked there
     (a scan of the key columns only): an undeclared family or an empty row
-    key rejects the load. The old table is set aside once the staging table is
-    complete and valid, and dropped after the staging table has taken its name;
-    after a stop in between, ``table_exists`` brings it back.
+    key rejects the load. The old table is dropped after the complete and valid
+    staging table has taken its name (see ``swap_in``).
     ``validate=False`` skips the check, for rewrites that only remove cells
     of a table as it is stored.
     """
@@ -168,12 +180,7 @@ def write_cells(cells: DataFrame, table: str, database: str | None = None, sort:
     except Exception:
         spark.sql(f"DROP TABLE IF EXISTS {qualified(staging, database)}")
         raise
-    previous = f"{table}__previous_{time.time_ns():020d}" if table_exists(spark, table, database) else None
-    if previous:
-        _rename(spark, table, previous, database)
-    _rename(spark, staging, table, database)
-    if previous:
-        spark.sql(f"DROP TABLE {qualified(previous, database)}")
+    swap_in(spark, staging, table, database)
 
 
 def family_limits(table_families: DataFrame, table: str) -> dict[str, int]:
