@@ -135,9 +135,21 @@ def normalised_words(lines: pd.Series) -> pd.Series:
     return lines.map(_normalise_line)
 
 
+def normalised_counts(lines: DataFrame, *keys: str) -> DataFrame:
+    """Normalised words of each key with their count ``n``.
+
+    Normalising moves no white space, so tokens are split and counted first,
+    and each distinct one is normalised once.
+    """
+    tokens = lines.select(*keys, F.explode(F.split("line", r"\p{IsWhite_Space}+")).alias("_token"))
+    counts = tokens.groupBy(*keys, "_token").agg(F.count(F.lit(1)).alias("_n"))
+    return counts.select(*keys, "_n", F.explode(normalised_words("_token")).alias("word")).groupBy(*keys, "word").agg(
+        F.sum("_n").alias("n")
+    )
+
+
 def normalized_word_count_of(lines: DataFrame) -> DataFrame:
-    tokens = lines.select(F.explode(normalised_words("line")).alias("word"))
-    return count_by_key(tokens, "word")
+    return normalised_counts(lines)
 
 
 def normalized_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -150,9 +162,7 @@ KEYWORDS_PER_FILE = 10
 
 def file_keywords_of(lines: DataFrame, n: int = KEYWORDS_PER_FILE) -> DataFrame:
     """Words ranked in each file by their count times the logarithm of how few files hold them."""
-    counts = lines.select("file", F.explode(normalised_words("line")).alias("word")).groupBy("file", "word").agg(
-        F.count(F.lit(1)).alias("n")
-    )
+    counts = normalised_counts(lines, "file")
     n_files = lines.agg(F.count_distinct("file")).first()[0]
     spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("_files"))
     scored = counts.join(spread, "word").withColumn("score", F.round(F.col("n") * F.log(F.lit(n_files) / F.col("_files")), 6))

@@ -6,7 +6,7 @@ import datetime as dt
 import math
 
 from logtables.plans.models import return_examples
-from logtables.plans.words import file_keywords_of
+from logtables.plans.words import file_keywords_of, normalized_word_count_of
 
 
 def test_keywords_prefer_words_that_other_files_lack(spark):
@@ -31,3 +31,10 @@ def test_examples_count_impressions_on_days_without_a_visit(spark):
     )
     got = sorted((r.day.day, r.impressions_so_far, r.days_so_far, r.gap_days, r.label) for r in examples.collect())
     assert got == [(1, 0, 1, 0, 1), (5, 2, 2, 4, 0)]
+
+
+def test_words_are_normalised_once_for_each_token(spark):
+    # Made-up text: white space beyond ASCII, a separator control that is none, combining marks, punctuation only.
+    lines = [("Straße　STRASSE, “café”",), ("café a\x1cb ...",), (None,), ("",)]
+    got = {r.word: r.n for r in normalized_word_count_of(spark.createDataFrame(lines, "line string")).collect()}
+    assert got == {"strasse": 2, "café": 2, "a\x1cb": 1}
