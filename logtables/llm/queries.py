@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtables.llm import byte_bpe, language_id, license_scan, ngram_join, packing, quality_rules, token_counts, topk_search, toxicity, warc
+from logtables.llm import byte_bpe, language_id, license_scan, ngram_join, packing, quality_rules, token_counts, topk_search, toxicity, vector_codes, vector_dedup, warc
 from logtables.session import fresh_path
 from logtables.sources.tables import read_table
 
@@ -84,3 +84,13 @@ def nearest_embeddings(spark: SparkSession, tables: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables: str) -> DataFrame:
     """The near-duplicate class of each document and its number of links."""
     return ngram_join.similar_documents(read_table(spark, tables, "documents"))
+
+
+def distinct_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """Each embedding's near-duplicate component and its number of links."""
+    return vector_dedup.similar_vectors(read_table(spark, tables, "embeddings"))
+
+
+def embedding_codes(spark: SparkSession, tables: str) -> DataFrame:
+    """A four-byte code for each embedding, with its error."""
+    return vector_codes.code_vectors(read_table(spark, tables, "embeddings"))

@@ -74,4 +74,4 @@ def bounded_sample(rows: DataFrame, id_col: str, most: int) -> DataFrame:
     total = rows.count()
     if total <= most:
         return rows
-    return rows.where(F.pmod(F.xxhash64(id_col), F.lit(1 << 20)) < int(most / total * (1 << 20)))
+    return rows.where(F.pmod(F.xxhash64(id_col), F.lit(1 << 62)) < (most << 62) // total)
