@@ -73,7 +73,7 @@ JOBS = {
     for job in (
         jobs.cookie_count_job, jobs.last_seen_day_job, jobs.pair_group_report_job, jobs.impression_table_load_job,
         jobs.word_count_table_load_job, jobs.word_index_table_load_job, campaigns.impression_typed_table_job,
-        profiles.apply_changes_job, profiles.activity_upsert_job, profiles.delete_rows_job, profiles.retain_versions_job,
+        profiles.apply_changes_job, profiles.activity_upsert_job, profiles.address_upsert_job, profiles.delete_rows_job, profiles.retain_versions_job,
         erasure.cookie_erasure_job,
         intake.log_folder_intake_job,
         streaming.cookie_count_incremental_job, streaming.last_seen_incremental_job,

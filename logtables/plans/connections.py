@@ -10,12 +10,21 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logtables.functions.text import compact_time_utc, jtrim, utc_day
-from logtables.sources.log_sql import jtrim as jtrim_sql
+from logtables.sources.log_sql import CONNECTION_CTES, with_ctes
 from logtables.sources.tables import read_table
 
 MOST_HOME_COOKIES = 20
 
 
+def connections(lines: DataFrame) -> DataFrame:
+    """cookie, ts, ip of every line with a cookie, a valid UTC time and an address."""
+    fields = F.split("line", "\t")
+    cookie, time, ip = (jtrim(F.get(fields, i)) for i in range(3))
+    return lines.select(cookie.alias("cookie"), compact_time_utc(time).alias("ts"), ip.alias("ip")).where(
+        (F.col("cookie") != "") & ~F.col("ip").isin("", "-") & F.col("ts").isNotNull()
+    )
+
+
 def cookie_ip_churn_of(lines: DataFrame, most_home_cookies: int = MOST_HOME_COOKIES) -> DataFrame:
     """Each cookie's IPs per day, and whether its home addresses all differ from
     those of the latest earlier day that had any.
@@ -23,14 +32,7 @@ def cookie_ip_churn_of(lines: DataFrame, most_home_cookies: int = MOST_HOME_COOK
     Days and addresses are compared through the last day before, so no list
     of a cookie's addresses is ever built.
     """
-    fields = F.split("line", "\t")
-    cookie, time, ip = (jtrim(F.get(fields, i)) for i in range(3))
-    used = (
-        lines.select(cookie.alias("cookie"), compact_time_utc(time).alias("_ts"), ip.alias("ip"))
-        .where((F.col("cookie") != "") & ~F.col("ip").isin("", "-") & F.col("_ts").isNotNull())
-        .select("cookie", utc_day("_ts").alias("day"), "ip")
-        .distinct()
-    )
+    used = connections(lines).select("cookie", utc_day("ts").alias("day"), "ip").distinct()
     busy = (
         used.select("ip", "cookie").distinct().groupBy("ip").agg(F.count(F.lit(1)).alias("_n"))
         .where(F.col("_n") > most_home_cookies).select("ip")
@@ -52,17 +54,10 @@ def cookie_ip_churn(spark: SparkSession, base_dir: str) -> DataFrame:
     return cookie_ip_churn_of(read_table(spark, base_dir, "connection_lines"))
 
 
-COOKIE_IP_CHURN_SQL = """
-WITH f AS (SELECT string_split(line, chr(9)) AS f FROM connection_lines),
-p AS (SELECT {cookie} AS cookie, {time} AS t, {ip} AS ip FROM f WHERE len(f) >= 3),
-u AS (
-  SELECT DISTINCT cookie, try_strptime(t, '%Y%m%d%H%M%S')::DATE AS day, ip FROM p
-  WHERE cookie <> '' AND ip NOT IN ('', '-') AND regexp_full_match(t, '[0-9]{{14}}')
-    AND try_strptime(t, '%Y%m%d%H%M%S') IS NOT NULL),
+COOKIE_IP_CHURN_SQL = with_ctes(CONNECTION_CTES) + """,
+u AS (SELECT DISTINCT cookie, ts::DATE AS day, ip FROM connections),
 home AS (SELECT ip FROM u GROUP BY ip HAVING count(DISTINCT cookie) <= 20),
 h AS (SELECT cookie, day, list(ip) AS ips FROM u JOIN home USING (ip) GROUP BY cookie, day),
 c AS (SELECT cookie, day, NOT list_has_any(ips, lag(ips) OVER (PARTITION BY cookie ORDER BY day)) AS changed FROM h)
 SELECT cookie, day, count(*) AS n_ips, coalesce(any_value(changed), false) AS changed_household
-FROM u LEFT JOIN c USING (cookie, day) GROUP BY cookie, day""".format(
-    cookie=jtrim_sql("f[1]"), time=jtrim_sql("f[2]"), ip=jtrim_sql("f[3]")
-)
+FROM u LEFT JOIN c USING (cookie, day) GROUP BY cookie, day"""

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +33,7 @@ def cookie_erasure_job(spark: SparkSession, requests: DataFrame, database: str,
     wanted = requests.select("row_key").where(F.col("row_key") != "").distinct().checkpoint()
     owned = {}
     for name, owner in owners().items():
+        kt.settle(spark, name, database)
         if not kt.table_exists(spark, name, database):
             raise kt.TableNotFound(name)
         owned[name] = spark.table(kt.qualified(name, database)).withColumn("_owner", owner)
@@ -50,9 +49,8 @@ def cookie_erasure_job(spark: SparkSession, requests: DataFrame, database: str,
 
     staged = {}
     for name, rows in owned.items():
-        staged[name] = f"{name}__staging_{uuid.uuid4().hex[:8]}"
         kept = rows.join(wanted, F.col("_owner") == F.col("row_key"), "left_anti").drop("_owner")
-        kept.write.saveAsTable(kt.qualified(staged[name], database))
+        staged[name] = kt.stage(kept, name, database)
     kt.write_cells(delete_rows(versions, wanted), profiles, database, validate=False)
     for name, staging in staged.items():
         kt.swap_in(spark, staging, name, database)

@@ -15,17 +15,17 @@ from logtables.operators.cells import (
     apply_changes,
     cell_lines,
     current_cells,
-    delete_rows,
     get_rows,
-    put_cells,
     retain_versions,
     snapshot_diff,
     to_cells,
+    upsert_cells,
 )
 from logtables.operators.ordering import with_global_position
+from logtables.plans.connections import connections
 from logtables.session import fresh_path
 from logtables.sources import keyed_tables as kt
-from logtables.sources.log_sql import CELL_CTES, IMPRESSION_CTES, with_ctes
+from logtables.sources.log_sql import CELL_CTES, CONNECTION_CTES, IMPRESSION_CTES, with_ctes
 from logtables.sources.logs import impressions
 from logtables.sources.tables import read_lines, read_table
 
@@ -206,7 +206,7 @@ def apply_changes_job(spark: SparkSession, changes: DataFrame, table_families: D
 
 def activity_upsert_job(spark: SparkSession, impression_lines: DataFrame, ts: int, families=None, table: str = PROFILES, database: str | None = None) -> DataFrame:
     """Put each cookie's latest media and placement and its number of impressions
-    into its row, all in one write; other cells stay, undeclared families included.
+    into its row, as one batch of changes; other cells stay, undeclared families included.
 
     Creates the table if absent. Returns its current cells.
     """
@@ -217,7 +217,31 @@ def activity_upsert_job(spark: SparkSession, impression_lines: DataFrame, ts: in
         .agg(F.max(F.struct("event_ts", "media_id", "place_id")).alias("_last"), F.count(F.lit(1)).alias("n"))
     )
     puts = to_cells(latest, "content", {"mediaID": "_last.media_id", "placeID": "_last.place_id", "count": "n"}, ts)
-    kt.write_cells(put_cells(kt.read_cells(spark, table, database), puts), table, database, validate=False)
+    kt.write_changes(puts.withColumn("mark", F.lit(kt.REPLACES)), table, database)
+    return current_cells(kt.read_cells(spark, table, database))
+
+
+# The cell that holds a cookie's last known IP address.
+ADDRESS = ("contact", "ip")
+
+
+def address_upsert_job(spark: SparkSession, connection_lines: DataFrame, families=None, table: str = PROFILES, database: str | None = None) -> DataFrame:
+    """Keep each cookie's last known IP address current, as cell ``contact:ip``.
+
+    The newest time stamp wins; at equal times the log beats the stored cell,
+    then the greater address. Only cells that change are written, so the order
+    and repeats of lines don't matter and a second run writes nothing. Creates
+    the table if absent. Returns its current cells.
+    """
+    family, qualifier = ADDRESS
+    kt.create_table(spark, table, families or {family: 1}, database)
+    puts = connections(connection_lines).groupBy("cookie").agg(F.max(F.struct("ts", "ip")).alias("_last")).select(
+        F.col("cookie").alias("row_key"), F.lit(family).alias("family"), F.lit(qualifier).alias("qualifier"),
+        F.unix_millis("_last.ts").alias("ts"), F.col("_last.ip").alias("value"),
+    )
+    stored = kt.read_cells(spark, table, database).where((F.col("family") == family) & (F.col("qualifier") == qualifier))
+    changed = upsert_cells(current_cells(stored), puts).join(stored, kt.CELL_COLUMNS, "left_anti")
+    kt.write_changes(changed.withColumn("mark", F.lit(None)), table, database)
     return current_cells(kt.read_cells(spark, table, database))
 
 
@@ -227,8 +251,7 @@ def delete_rows_job(spark: SparkSession, keys: DataFrame, table: str = PROFILES,
     Only whole rows are removed; every other stored version stays exactly as
     it was, undeclared families included.
     """
-    remaining = delete_rows(kt.read_cells(spark, table, database), keys)
-    kt.write_cells(remaining, table, database, validate=False)
+    kt.write_changes(kt.row_removals(keys.where("row_key is not null")), table, database)
     return kt.read_cells(spark, table, database)
 
 
@@ -339,3 +362,11 @@ SELECT * FROM puts
 UNION ALL
 SELECT row_key, family, qualifier, value FROM cv_current c
 WHERE NOT EXISTS (FROM puts p WHERE (p.row_key, p.family, p.qualifier) = (c.row_key, c.family, c.qualifier))"""
+
+
+# Current cells once every connection has put its cookie's address.
+PROFILE_ADDRESSES_UPSERTED_SQL = with_ctes(CONNECTION_CTES) + """,
+cells AS (SELECT row_key, family, qualifier, ts, value, 0 AS put FROM cell_versions
+          UNION ALL SELECT cookie, 'contact', 'ip', epoch_ms(ts), ip, 1 FROM connections)
+SELECT row_key, family, qualifier, ts, value FROM cells
+QUALIFY row_number() OVER (PARTITION BY row_key, family, qualifier ORDER BY ts DESC, put DESC, value DESC) = 1"""

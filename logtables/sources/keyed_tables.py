@@ -1,16 +1,22 @@
-"""Keyed wide-column tables stored as Parquet catalog tables of cells.
+"""Keyed wide-column tables: a view over numbered parts that never change.
 
 A keyed table holds one row per cell version:
-``row_key, family, qualifier, ts, value``. Its declared column families and
-their version limits are table properties, so they travel with the table in
-the catalog. Table changes are DataFrame transforms; ``write_cells`` saves a
-new content by writing and checking a staging table completely and only then
-swapping it in, so a failed or rejected load leaves the old table intact.
+``row_key, family, qualifier, ts, value``. Its first part holds the cells as
+they were last written in full; each later part holds one batch of changes,
+some of them marks that remove what earlier parts hold. The view merges them,
+so a batch of changes writes its own cells only, and from time to time the
+parts are merged into a new first one.
+
+The view also says which parts belong to the table, and replacing it is a
+single step in the catalog: a job stopped at any moment leaves the table as it
+was or as it should become. Parts that no view names are left over from such a
+stop; the next create, write or drop of the table removes them. A table takes
+one writer at a time. Declared column families and their version limits are
+properties of the view.
 """
 
 from __future__ import annotations
 
-import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +28,12 @@ CELL_COLUMNS = ["row_key", "family", "qualifier", "ts", "value"]
 CELL_SCHEMA = "row_key STRING, family STRING, qualifier STRING, ts BIGINT, value STRING"
 DEFAULT_MAX_VERSIONS = 1
 
+# What a row of a change does to the parts before its own. Without a mark it
+# adds a version, which hides one of the same cell and time.
+REPLACES, REMOVES_CELL, REMOVES_ROW = "replaces", "removes cell", "removes row"
+# A table of more parts is merged into one by the next change.
+MOST_PARTS = 10
+
 
 class TableNotFound(LookupError):
     """Raised when an operation names a keyed table that does not exist."""
@@ -40,20 +52,93 @@ def create_database(spark: SparkSession, name_prefix: str = "keyed") -> str:
 
 
 def table_exists(spark: SparkSession, table: str, database: str | None = None) -> bool:
-    """Whether the table exists; brings it back if a stop cut its replacement short."""
-    name = f"{database}.{table}" if database else table
-    if spark.catalog.tableExists(name):
-        return True
-    found = spark.sql(f"SHOW TABLES {f'IN `{database}`' if database else ''} LIKE '{table.lower()}__previous_*'").collect()
-    if not found:
-        return False
-    _rename(spark, max(r["tableName"] for r in found), table, database)
-    return True
+    return spark.catalog.tableExists(f"{database}.{table}" if database else table)
 
 
-def _rename(spark: SparkSession, table: str, name: str, database: str | None) -> None:
-    spark.sql(f"ALTER TABLE {qualified(table, database)} RENAME TO {qualified(name, database)}")
+def tables_like(spark: SparkSession, pattern: str, database: str | None = None) -> list[str]:
+    found = spark.sql(f"SHOW TABLES {f'IN `{database}`' if database else ''} LIKE '{pattern.lower()}'")
+    return sorted(r["tableName"] for r in found.where("not isTemporary").collect())
+
 
+# ------------------------------------------------------------ parts
+
+def _properties(spark: SparkSession, table: str, database: str | None) -> dict[str, str]:
+    if not table_exists(spark, table, database):
+        raise TableNotFound(table)
+    return {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {qualified(table, database)}").collect()}
+
+
+def parts_of(spark: SparkSession, table: str, database: str | None = None) -> list[str]:
+    """The tables that hold the parts of a keyed table, oldest first."""
+    return _properties(spark, table, database)["parts"].split(",")
+
+
+def _drop_leftovers(spark: SparkSession, table: str, database: str | None) -> None:
+    """Drop the parts that the table doesn't name, or all of them without a table."""
+    used = parts_of(spark, table, database) if table_exists(spark, table, database) else []
+    for part in tables_like(spark, f"{table}__part_*", database):
+        if part.removesuffix("_files") not in used:
+            spark.sql(f"DROP TABLE {qualified(part, database)}")
+
+
+def _merge_sql(names: list[str]) -> str:
+    """The current versions of all parts, oldest first."""
+    columns = ", ".join(CELL_COLUMNS)
+    if len(names) == 1:
+        return f"SELECT {columns} FROM {names[0]}"
+    rows = [f"SELECT *, {i} AS part FROM {name}" for i, name in enumerate(names)]
+    return f"""
+WITH parts AS ({" UNION ALL ".join(rows)}), changes AS ({" UNION ALL ".join(rows[1:])}),
+gone_rows AS (SELECT row_key, max(part) AS upto FROM changes WHERE mark = '{REMOVES_ROW}' GROUP BY row_key),
+gone_cells AS (SELECT row_key, family, qualifier, max(part) AS upto FROM changes
+               WHERE mark IN ('{REPLACES}', '{REMOVES_CELL}') GROUP BY row_key, family, qualifier),
+gone_versions AS (SELECT row_key, family, qualifier, ts, max(part) AS upto FROM changes
+                  WHERE mark IS NULL GROUP BY row_key, family, qualifier, ts)
+SELECT {columns} FROM parts
+LEFT JOIN gone_rows r USING (row_key)
+LEFT JOIN gone_cells c USING (row_key, family, qualifier)
+LEFT JOIN gone_versions v USING (row_key, family, qualifier, ts)
+WHERE (mark IS NULL OR mark = '{REPLACES}') AND part >= greatest(0, r.upto, c.upto, v.upto)"""
+
+
+def _publish(spark: SparkSession, table: str, database: str | None, families: dict[str, int], parts: list[str]) -> None:
+    """Make the parts the content of the table, in one step, then drop those that it no longer has."""
+    limits = ",".join(f"{f}:{families[f]}" for f in sorted(families))
+    spark.sql(
+        f"CREATE OR REPLACE VIEW {qualified(table, database)} TBLPROPERTIES ('max_versions'='{limits}', 'parts'='{','.join(parts)}') "
+        f"AS {_merge_sql([qualified(p, database) for p in parts])}"
+    )
+    _drop_leftovers(spark, table, database)
+
+
+def _write_part(rows: DataFrame, table: str, database: str | None, families: dict[str, int] | None, sort: bool = True) -> str:
+    """Write cells and marks as a new part; reject new cells that ``families`` doesn't allow.
+
+    Rows are range-partitioned and sorted by row key. A table beside the part
+    lists the key range of each of its files, for lookups.
+    """
+    spark = rows.sparkSession
+    rows = rows.select(*[F.col(c).cast("bigint" if c == "ts" else "string").alias(c) for c in [*CELL_COLUMNS, "mark"]])
+    _drop_leftovers(spark, table, database)
+    used = tables_like(spark, f"{table}__part_*", database)
+    number = 1 + max((int(p.removesuffix("_files").rpartition("_")[2]) for p in used), default=0)
+    part = f"{table}__part_{number:06d}".lower()
+    if sort:
+        rows = rows.repartitionByRange("row_key", "family", "qualifier").sortWithinPartitions("row_key", "family", "qualifier", "ts")
+    rows.write.format("parquet").saveAsTable(qualified(part, database))
+    stored = spark.table(qualified(part, database))
+    if families is not None:
+        added = stored.where(F.col("mark").isNull() | (F.col("mark") == REPLACES))
+        bad = invalid_cells(added, families).select("row_key", "family", "qualifier").limit(1).collect()
+        if bad:
+            _drop_leftovers(spark, table, database)
+            raise InvalidCells(f"cannot store cell {tuple(bad[0])} in table {table}")
+    ranges = stored.groupBy(F.col("_metadata.file_path").alias("path")).agg(F.min("row_key").alias("low"), F.max("row_key").alias("high"))
+    ranges.coalesce(1).write.format("parquet").saveAsTable(qualified(f"{part}_files", database))
+    return part
+
+
+# ------------------------------------------------------------ tables
 
 def _normalise_families(families) -> dict[str, int]:
     if isinstance(families, dict):
@@ -69,51 +154,50 @@ def create_table(spark: SparkSession, table: str, families, database: str | None
     """
     if table_exists(spark, table, database):
         return False
-    fams = _normalise_families(families)
-    if not fams:
-        raise ValueError("a keyed table needs at least one column family")
-    names = ",".join(sorted(fams))
-    limits = ",".join(f"{f}:{fams[f]}" for f in sorted(fams))
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {qualified(table, database)} ({CELL_SCHEMA}) USING parquet "
-        f"TBLPROPERTIES ('families'='{names}', 'max_versions'='{limits}')"
-    )
+    recreate_table(spark, table, families, database)
     return True
 
 
+def recreate_table(spark: SparkSession, table: str, families, database: str | None = None) -> None:
+    """Replace any existing table with an empty one."""
+    write_cells(spark.createDataFrame([], CELL_SCHEMA), table, database, sort=False, families=families)
+
+
 def declared_families(spark: SparkSession, table: str, database: str | None = None) -> dict[str, int]:
     """Declared families of a table and their version limits."""
-    if not table_exists(spark, table, database):
-        raise TableNotFound(table)
-    props = {
-        r["key"]: r["value"]
-        for r in spark.sql(f"SHOW TBLPROPERTIES {qualified(table, database)}").collect()
-    }
-    limits = {}
-    for item in props.get("max_versions", "").split(","):
-        if item:
-            fam, _, n = item.rpartition(":")
-            limits[fam] = int(n)
-    return limits
+    limits = _properties(spark, table, database)["max_versions"]
+    return {family: int(n) for family, _, n in (item.rpartition(":") for item in limits.split(","))}
 
 
 def drop_table(spark: SparkSession, table: str, database: str | None = None) -> None:
     """Drop a table and its data; a missing table is an error."""
-    if not table_exists(spark, table, database):
+    found = table_exists(spark, table, database)
+    if found:
+        spark.sql(f"DROP VIEW {qualified(table, database)}")
+    _drop_leftovers(spark, table, database)
+    if not found:
         raise TableNotFound(table)
-    spark.sql(f"DROP TABLE {qualified(table, database)}")
-
-
-def recreate_table(spark: SparkSession, table: str, families, database: str | None = None) -> None:
-    """Replace any existing table with an empty one."""
-    spark.sql(f"DROP TABLE IF EXISTS {qualified(table, database)}")
-    create_table(spark, table, families, database)
 
 
 def read_cells(spark: SparkSession, table: str, database: str | None = None) -> DataFrame:
     if not table_exists(spark, table, database):
         raise TableNotFound(table)
-    return spark.table(qualified(table, database)).select(*CELL_COLUMNS)
+    return spark.table(qualified(table, database))
+
+
+def read_rows(spark: SparkSession, table: str, keys: list[str], database: str | None = None) -> DataFrame:
+    """The cells of a few rows, from the files whose key range holds one of them.
+
+    For many keys, join them with ``read_cells`` instead.
+    """
+    found = {}
+    for i, part in enumerate(parts_of(spark, table, database)):
+        ranges = spark.table(qualified(f"{part}_files", database))
+        holds = F.exists(F.array(*[F.lit(k) for k in keys]).cast("array<string>"), lambda k: k.between(F.col("low"), F.col("high")))
+        paths = [r.path for r in ranges.where(holds).select("path").collect()]
+        rows = spark.table(qualified(part, database))
+        found[f"p{i}"] = rows.where(F.col("_metadata.file_path").isin(paths) & F.col("row_key").isin(keys))
+    return spark.sql(_merge_sql([f"{{{name}}}" for name in found]), **found)
 
 
 class InvalidCells(ValueError):
@@ -133,54 +217,83 @@ def invalid_cells(cells: DataFrame, families) -> DataFrame:
     return cells.where(bad)
 
 
-def swap_in(spark: SparkSession, staging: str, table: str, database: str | None = None) -> None:
-    """Give a complete staging table the name of ``table``, then drop the old one.
-
-    After a stop in between, ``table_exists`` brings the old table back.
-    """
-    previous = f"{table}__previous_{time.time_ns():020d}" if table_exists(spark, table, database) else None
-    if previous:
-        _rename(spark, table, previous, database)
-    _rename(spark, staging, table, database)
-    if previous:
-        spark.sql(f"DROP TABLE {qualified(previous, database)}")
-
-
 def write_cells(cells: DataFrame, table: str, database: str | None = None, sort: bool = True, families=None, validate: bool = True) -> None:
     """Make ``cells`` the whole content of a keyed table.
 
     Without ``families`` the table must exist and keeps its declared
     families; with them, the table is (re)created with those families.
 
-    The cells are range-partitioned and sorted by row key, so part files in
-    name order hold the table in key order and key lookups can skip files.
-    The new content is written to a staging table first and checked there
-    (a scan of the key columns only): an undeclared family or an empty row
-    key rejects the load. The old table is dropped after the complete and valid
-    staging table has taken its name (see ``swap_in``).
-    ``validate=False`` skips the check, for rewrites that only remove cells
-    of a table as it is stored.
+    The cells are range-partitioned and sorted, so part files in name order
+    hold the table in key order. They become the table once all are written
+    and checked: an undeclared family or an empty row key rejects the load and
+    leaves the table as it was. ``validate=False`` skips the check, for cells
+    that come from the table itself.
     """
     spark = cells.sparkSession
-    if families is None:
-        families = declared_families(spark, table, database)
-    else:
-        families = _normalise_families(families)
-    rows = cells.select(*CELL_COLUMNS)
-    if sort:
-        rows = rows.repartitionByRange("row_key").sortWithinPartitions("row_key", "family", "qualifier", "ts")
+    families = declared_families(spark, table, database) if families is None else _normalise_families(families)
+    if not families:
+        raise ValueError("a keyed table needs at least one column family")
+    rows = cells.select(*CELL_COLUMNS, F.lit(None).cast("string").alias("mark"))
+    part = _write_part(rows, table, database, families if validate else None, sort)
+    _publish(spark, table, database, families, [part])
+
+
+def write_changes(changes: DataFrame, table: str, database: str | None = None, most_parts: int = MOST_PARTS) -> None:
+    """Add a batch of changes to a keyed table; no stored cell is written again.
+
+    A change has the columns of a cell and ``mark``. Null adds a version;
+    ``REPLACES`` puts it in place of all stored versions of its cell;
+    ``REMOVES_CELL`` and ``REMOVES_ROW`` remove what is stored and add nothing.
+    Changes of one batch don't affect each other. New cells of an undeclared
+    family or without a row key reject the whole batch. Beyond ``most_parts`` parts,
+    the table is merged into one.
+    """
+    spark = changes.sparkSession
+    families = declared_families(spark, table, database)
+    part = _write_part(changes, table, database, families)
+    parts = [*parts_of(spark, table, database), part]
+    _publish(spark, table, database, families, parts)
+    if len(parts) > most_parts:
+        write_cells(read_cells(spark, table, database), table, database, validate=False)
+
+
+def row_removals(keys: DataFrame) -> DataFrame:
+    """Changes that remove the rows of a column ``row_key``."""
+    nothing = [F.lit(None).alias(c) for c in CELL_COLUMNS[1:]]
+    return keys.select("row_key").distinct().select("row_key", *nothing, F.lit(REMOVES_ROW).alias("mark"))
+
+
+# ------------------------------------------------------------ ordinary tables
+
+def settle(spark: SparkSession, table: str, database: str | None = None) -> None:
+    """Finish or undo the replacement of an ordinary table that a stop cut short."""
+    old = tables_like(spark, f"{table}__previous_*", database)
+    if old and not table_exists(spark, table, database):
+        _rename(spark, old.pop(), table, database)
+    for name in old + tables_like(spark, f"{table}__staging_*", database):
+        spark.sql(f"DROP TABLE {qualified(name, database)}")
+
+
+def _rename(spark: SparkSession, table: str, name: str, database: str | None) -> None:
+    spark.sql(f"ALTER TABLE {qualified(table, database)} RENAME TO {qualified(name, database)}")
+
+
+def stage(rows: DataFrame, table: str, database: str | None = None) -> str:
+    """Write the new content of an ordinary table beside it."""
     staging = f"{table}__staging_{uuid.uuid4().hex[:8]}"
-    create_table(spark, staging, families, database)
-    try:
-        rows.write.insertInto(qualified(staging, database))
-        bad = invalid_cells(spark.table(qualified(staging, database)), families)
-        sample = bad.select("row_key", "family", "qualifier").limit(1).collect() if validate else []
-        if sample:
-            raise InvalidCells(f"cannot store cell {tuple(sample[0])} in table {table}")
-    except Exception:
-        spark.sql(f"DROP TABLE IF EXISTS {qualified(staging, database)}")
-        raise
-    swap_in(spark, staging, table, database)
+    rows.write.saveAsTable(qualified(staging, database))
+    return staging
+
+
+def swap_in(spark: SparkSession, staging: str, table: str, database: str | None = None) -> None:
+    """Give a complete staging table the name of an ordinary ``table``, then drop the old one.
+
+    After a stop in between, ``settle`` leaves exactly one of the two.
+    """
+    previous = f"{table}__previous_{uuid.uuid4().hex[:8]}"
+    _rename(spark, table, previous, database)
+    _rename(spark, staging, table, database)
+    spark.sql(f"DROP TABLE {qualified(previous, database)}")
 
 
 def family_limits(table_families: DataFrame, table: str) -> dict[str, int]:

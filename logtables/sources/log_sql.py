@@ -39,6 +39,16 @@ cl_visits AS (
     AND try_strptime(day, '%Y-%m-%d') IS NOT NULL
 )"""
 
+# Connection log: lines with a cookie, a valid time and an address.
+CONNECTION_CTES = f"""
+cn_parsed AS (SELECT string_split(line, chr(9)) AS f FROM connection_lines),
+cn_fields AS (SELECT {jtrim('f[1]')} AS cookie, {jtrim('f[2]')} AS t, {jtrim('f[3]')} AS ip FROM cn_parsed WHERE len(f) >= 3),
+connections AS (
+  SELECT cookie, try_strptime(t, '%Y%m%d%H%M%S') AS ts, ip FROM cn_fields
+  WHERE cookie <> '' AND ip NOT IN ('', '-') AND regexp_full_match(t, '[0-9]{{14}}')
+    AND try_strptime(t, '%Y%m%d%H%M%S') IS NOT NULL
+)"""
+
 # Impression log: parsed lines, wide lines (>= 26 fields) and distinct impressions.
 IMPRESSION_CTES = f"""
 il_trimmed AS (

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logtables.functions.text import iso_day, jtrim
-from logtables.operators.cells import CELL_KEY, apply_changes, current_cells, put_cells, to_cells
+from logtables.operators.cells import CELL_KEY, apply_changes, current_cells, to_cells
 from logtables.operators.sessions import SESSION_GAP_SECONDS, link_buckets
 from logtables.sources import keyed_tables as kt
 from logtables.sources.logs import (
@@ -303,8 +303,8 @@ def impression_table_stream_load_job(spark: SparkSession, source: str, checkpoin
 
     The state keeps the greatest (media_id, place_id) per row key and the
     clock reading of the batch that brought it. A batch writes only the rows
-    it touched, to ``rows_out``; they are merged into the table when the run
-    has read what arrived, or every ``MERGE_EVERY`` batches. Short lines, empty
+    it touched, to ``rows_out``; those that changed are added to the table when
+    the run has read what arrived, or every ``MERGE_EVERY`` batches. Short lines, empty
     place ids and empty row keys are quarantined with their reason.
     """
     kt.create_table(spark, table, families or {"content": 1}, database)
@@ -333,7 +333,8 @@ def impression_table_stream_load_job(spark: SparkSession, source: str, checkpoin
     def publish() -> None:
         rows = read_current(spark, rows_out, ["row_key"])
         cells = to_cells(rows, "content", {"mediaID": "media_id", "placeID": "place_id"}, F.col("ts"))
-        kt.write_cells(put_cells(kt.read_cells(spark, table, database), cells), table, database)
+        changed = cells.join(kt.read_cells(spark, table, database), kt.CELL_COLUMNS, "left_anti")
+        kt.write_changes(changed.withColumn("mark", F.lit(kt.REPLACES)), table, database)
 
     _await(q_bad, _keep_current(winners, rows_out, ["row_key"], f"{checkpoint}/load", trigger, publish))
     publish()

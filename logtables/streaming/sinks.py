@@ -27,15 +27,21 @@ def upsert_batch(batch: DataFrame, batch_id: int, path: str, keys: list[str], me
     """Write a batch's rows, the newest ones of their ``keys``, to its own part."""
     spark = batch.sparkSession
     batch.write.mode("overwrite").parquet(f"{path}/parts/batch_id={batch_id}")
-    if batch_id and batch_id % merge_every == 0:
+    # A replayed batch may find its base published; that one already holds its rows.
+    if batch_id and batch_id % merge_every == 0 and published_upto(spark, path) < batch_id:
         read_current(spark, path, keys).write.mode("overwrite").parquet(f"{path}/bases/upto={batch_id}")
         spark.range(1).write.mode("overwrite").parquet(f"{path}/published/upto={batch_id}")
 
 
+def published_upto(spark: SparkSession, path: str) -> int:
+    """The last batch of the newest published base; -1 without one."""
+    upto = spark.read.parquet(f"{path}/published").agg(F.max("upto")).first()[0]
+    return -1 if upto is None else upto
+
+
 def read_current(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
     """The newest row of each key. A part that cannot be read is an error."""
-    upto = spark.read.parquet(f"{path}/published").agg(F.max("upto")).first()[0]
-    upto = -1 if upto is None else upto
+    upto = published_upto(spark, path)
     base = spark.read.parquet(f"{path}/bases").where(F.col("upto") == upto).withColumnRenamed("upto", "batch_id")
     parts = spark.read.parquet(f"{path}/parts").where(F.col("batch_id") > upto)
     values = [c for c in parts.columns if c not in (*keys, "batch_id")]

@@ -15,7 +15,7 @@ def test_only_requested_cookies_are_erased(spark):
         spark.createDataFrame([(s,) for s in lines], "line string").write.saveAsTable(f"{database}.{name}")
     kt.create_table(spark, "profiles", ["info"], database)
     cells = [("c1", "info", "a", 1, "x"), ("c1", "info", "a", 2, "y"), ("c9", "info", "a", 1, "z")]
-    spark.createDataFrame(cells, kt.CELL_SCHEMA).write.insertInto(f"{database}.profiles")
+    kt.write_cells(spark.createDataFrame(cells, kt.CELL_SCHEMA), "profiles", database)
     requests = spark.createDataFrame([("c1",), ("c1",), ("",), ("c3",)], "row_key string")
 
     run = lambda: sorted(map(tuple, cookie_erasure_job(spark, requests, database).collect()))

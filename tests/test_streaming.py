@@ -95,7 +95,7 @@ def _profile_run(spark, tmp_path, name, stored, batches):
     landing, ck, feed, q = (str(tmp_path / name / n) for n in ("in", "ck", "feed", "q"))
     database = kt.create_database(spark, name)
     kt.create_table(spark, "profiles", {"info": 2}, database)
-    spark.createDataFrame(stored, kt.CELL_SCHEMA).write.insertInto(kt.qualified("profiles", database))
+    kt.write_cells(spark.createDataFrame(stored, kt.CELL_SCHEMA), "profiles", database, validate=False)
     families = spark.createDataFrame([("profiles", "info", 2)], "table_name string, family string, max_versions int")
     for rows in batches:
         spark.createDataFrame(rows, S.CHANGE_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
@@ -122,7 +122,7 @@ def test_impression_rows_keep_the_winner_and_other_cells(spark, tmp_path):
     database = kt.create_database(spark, "load")
     kt.create_table(spark, "test", ["content"], database)
     old = [("c20260301000000", "content", "note", 1, "stays"), ("other", "content", "mediaID", 1, "m")]
-    spark.createDataFrame(old, kt.CELL_SCHEMA).write.insertInto(kt.qualified("test", database))
+    kt.write_cells(spark.createDataFrame(old, kt.CELL_SCHEMA), "test", database, validate=False)
     # Made-up log lines of one row key with different media and placements.
     line = lambda media, place: ",".join(["c"] + [""] * 11 + ["20260301000000"] + [""] * 9 + [media, "", "", place])
     stamps = []

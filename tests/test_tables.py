@@ -50,7 +50,7 @@ def test_impression_load_replaces_table_and_sorts_files(spark):
         per_key.setdefault(c.row_key, set()).add(c.qualifier)
     assert all(q == {"mediaID", "placeID"} for q in per_key.values())
     assert len({c.ts for c in cells}) == 1
-    location = spark.sql(f"DESCRIBE TABLE EXTENDED `{db}`.`test`").where("col_name = 'Location'").first()["data_type"]
+    location = spark.sql(f"DESCRIBE TABLE EXTENDED `{db}`.`{kt.parts_of(spark, 'test', db)[0]}`").where("col_name = 'Location'").first()["data_type"]
     keys = []
     for part in sorted(glob.glob(os.path.join(location.replace("file:", ""), "part-*.parquet"))):
         keys.extend(pq.read_table(part, columns=["row_key"]).column("row_key").to_pylist())
@@ -84,11 +84,119 @@ def test_word_count_load(spark):
     assert total == words
 
 
-def test_a_table_set_aside_by_a_stopped_write_comes_back(spark):
+def stored(spark, database, name="t"):
+    return sorted(r.value for r in kt.read_cells(spark, name, database).collect())
+
+
+def cells(spark, *rows):
+    return spark.createDataFrame(rows, kt.CELL_SCHEMA)
+
+
+@pytest.mark.parametrize("step", ["saveAsTable", "CREATE OR REPLACE VIEW", "DROP TABLE"])
+@pytest.mark.parametrize("write", ["all", "changes", "recreate"])
+def test_a_stop_at_any_step_leaves_one_version_and_nothing_else(spark, monkeypatch, step, write):
+    database = kt.create_database(spark)
+    kt.create_table(spark, "t", ["f"], database)
+    kt.write_cells(cells(spark, ("r", "f", "q", 1, "old")), "t", database)
+    new = cells(spark, ("r", "f", "q", 2, "new"))
+
+    def run():
+        if write == "all":
+            kt.write_cells(new, "t", database)
+        elif write == "changes":
+            kt.write_changes(new.withColumn("mark", F.lit(kt.REPLACES)), "t", database, most_parts=1)
+        else:
+            kt.recreate_table(spark, "t", ["f"], database)
+
+    class Stopped(Exception):
+        pass
+
+    def stops(call):
+        def stopping(self, first, *args, **options):
+            if step == "saveAsTable" or step in first:
+                raise Stopped
+            return call(self, first, *args, **options)
+        return stopping
+
+    owner = type(new.write) if step == "saveAsTable" else type(spark)
+    name = "saveAsTable" if step == "saveAsTable" else "sql"
+    with monkeypatch.context() as patch:
+        patch.setattr(owner, name, stops(getattr(owner, name)))
+        with pytest.raises(Stopped):
+            run()
+    after = {"all": ["new"], "changes": ["new"], "recreate": []}[write]
+    assert stored(spark, database) in (["old"], after)
+    run()
+    assert stored(spark, database) == after
+    tables = {t for t in kt.tables_like(spark, "t*", database)}
+    part = kt.parts_of(spark, "t", database)
+    assert len(part) == 1 and tables == {"t", part[0], f"{part[0]}_files"}
+    kt.drop_table(spark, "t", database)
+    assert not kt.tables_like(spark, "*", database)
+
+
+def test_a_stop_while_an_ordinary_table_is_replaced_leaves_one(spark):
+    database = kt.create_database(spark)
+    for i, name in enumerate(("log", "log__previous_1", "log__staging_1")):
+        spark.range(i, i + 1).write.saveAsTable(f"{database}.{name}")
+    kt.settle(spark, "log", database)
+    assert kt.tables_like(spark, "*", database) == ["log"]
+    spark.sql(f"ALTER TABLE {database}.log RENAME TO {database}.log__previous_2")
+    kt.settle(spark, "log", database)
+    assert kt.tables_like(spark, "*", database) == ["log"] and spark.table(f"{database}.log").first()[0] == 0
+
+
+def test_changes_merge_like_the_operators_and_write_only_themselves(spark):
+    database = kt.create_database(spark)
+    kt.create_table(spark, "t", {"f": 3}, database)
+    kt.write_cells(cells(spark, *[(f"r{i}", "f", q, ts, f"{i}{q}{ts}") for i in range(4) for q in "ab" for ts in (1, 2)]), "t", database)
+    first = kt.parts_of(spark, "t", database)
+
+    def change(mark, *rows, **options):
+        kt.write_changes(cells(spark, *rows).withColumn("mark", F.lit(mark)), "t", database, **options)
+
+    change(None, ("r0", "f", "a", 2, "same time"), ("r0", "f", "a", 9, "newer"), ("r9", "f", "a", 1, "new row"))
+    change(kt.REPLACES, ("r1", "f", "a", 0, "only"))
+    kt.write_changes(kt.row_removals(spark.createDataFrame([("r2",), ("r2",), ("none",)], "row_key string")), "t", database)
+    change(None, ("r2", "f", "c", 5, "again"))
+    change(kt.REMOVES_CELL, ("r3", "f", "b", None, None))
+    expected = sorted(
+        ["0a1", "same time", "newer", "0b1", "0b2", "new row", "only", "1b1", "1b2", "again", "3a1", "3a2"]
+    )
+    assert stored(spark, database) == expected
+    assert kt.parts_of(spark, "t", database)[:1] == first
+    assert sorted(r.value for r in spark.sql(f"SELECT value FROM {database}.t").collect()) == expected
+    assert sorted(r.value for r in kt.read_rows(spark, "t", ["r0", "r2", "x"], database).collect()) == sorted(
+        ["0a1", "same time", "newer", "0b1", "0b2", "again"]
+    )
+    with pytest.raises(kt.InvalidCells):
+        change(None, ("r0", "undeclared", "a", 1, "x"))
+    change(None, ("r9", "f", "a", 2, "last"), most_parts=3)
+    assert len(kt.parts_of(spark, "t", database)) == 1 and stored(spark, database) == sorted([*expected, "last"])
+
+
+def files_read(rows) -> int:
+    """Files opened by the scans of an executed plan."""
+    rows.collect()
+    plan, found = rows._jdf.queryExecution().executedPlan(), 0
+    if "AdaptiveSparkPlan" in plan.nodeName():
+        plan = plan.executedPlan()
+    leaves = plan.collectLeaves()
+    for i in range(leaves.length()):
+        files = leaves.apply(i).metrics().get("numFiles")
+        found += files.get().value() if files.isDefined() else 0
+    return found
+
+
+def test_a_lookup_opens_only_files_that_can_hold_its_rows(spark):
     database = kt.create_database(spark)
     kt.create_table(spark, "t", ["f"], database)
-    kt.write_cells(spark.createDataFrame([("r", "f", "q", 1, "v")], kt.CELL_SCHEMA), "t", database)
-    # As if the job had stopped between setting the old table aside and renaming the new one.
-    spark.sql(f"ALTER TABLE `{database}`.t RENAME TO `{database}`.t__previous_1")
-    assert not kt.create_table(spark, "t", ["f"], database)
-    assert [r.value for r in kt.read_cells(spark, "t", database).collect()] == ["v"]
+    rows = spark.range(4_000).select(
+        F.format_string("k%05d", "id").alias("row_key"), F.lit("f").alias("family"), F.lit("").alias("qualifier"),
+        F.lit(1).alias("ts"), F.sha2(F.col("id").cast("string"), 512).alias("value"),
+    )
+    ordered = rows.repartitionByRange(20, "row_key").sortWithinPartitions("row_key")
+    kt.write_cells(ordered, "t", database, sort=False)
+    found = kt.read_rows(spark, "t", [f"k{i:05d}" for i in range(100, 110)], database)
+    assert files_read(found) <= 2 and found.count() == 10
+    assert files_read(kt.read_cells(spark, "t", database)) == 20
