@@ -28,7 +28,7 @@ JAVA_TRIM_CHARS = "".join(chr(code) for code in range(0x21))
 TOKEN_PATTERN = "[^ \t\n\r\f]+"
 
 # A 32-bit integer as Integer.parseInt reads it, restricted to ASCII digits.
-INT_PATTERN = "^[+-]?[0-9]+$"
+INT_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def _col(c) -> Column:
@@ -88,7 +88,7 @@ def compact_time_utc(c) -> Column:
     """
     s = _col(c)
     return F.when(
-        s.rlike("^[0-9]{14}$"),
+        s.rlike(r"^[0-9]{14}\z"),
         F.try_to_timestamp(F.concat(s, F.lit("+0000")), F.lit("yyyyMMddHHmmssZ")),
     )
 
@@ -121,7 +121,7 @@ def compact_time_hour(c) -> Column:
 def iso_day(c) -> Column:
     """A ``yyyy-MM-dd`` string as a date; NULL unless it is a valid date."""
     s = _col(c)
-    return F.when(s.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(s, "yyyy-MM-dd"))
+    return F.when(s.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(s, "yyyy-MM-dd"))
 
 
 def split_words(c) -> Column:

@@ -67,6 +67,42 @@ def with_global_position(df: DataFrame, order_cols, name: str = "seq", num_parti
     )
 
 
+def running_aggregates(df: DataFrame, keys, order, aggregates: dict, num_partitions: int | None = None) -> DataFrame:
+    """Add running sums and maxima over each key's rows in ascending order.
+
+    ``aggregates`` maps a new column to ("sum" or "max", column). Rows are
+    range-partitioned by key and order, so the rows of a hot key span many
+    tasks. Each task aggregates its own rows; what a key brings along from
+    earlier partitions is added afterwards. Only keys that cross a border bring
+    anything, fewer than there are partitions. ``order`` should tell the rows of
+    a key apart; equal ones are taken in any order.
+    """
+    shared_dir(df.sparkSession)
+    keys, order = list(keys), list(order)
+    functions = {"sum": F.sum, "max": F.max}
+    placed = ordered_partitions(df, [*keys, *order], num_partitions).withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
+    totals = placed.groupBy("_pid", *keys).agg(*[functions[kind](c).alias(f"_{name}") for name, (kind, c) in aggregates.items()])
+    earlier = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    carried = totals.select(
+        *[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], F.col("_pid").alias("_to"), F.count(F.lit(1)).over(earlier).alias("_before"),
+        *[functions[kind](f"_{name}").over(earlier).alias(f"_{name}") for name, (kind, _) in aggregates.items()],
+    ).where("_before > 0").drop("_before")
+    own = Window.partitionBy("_pid", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = placed.select("*", *[functions[kind](c).over(own).alias(name) for name, (kind, c) in aggregates.items()])
+    same = F.col("_pid") == F.col("_to")
+    for i, k in enumerate(keys):
+        same &= F.col(k).eqNullSafe(F.col(f"_k{i}"))
+
+    def joined(name: str, kind: str):
+        if kind == "max":
+            return F.greatest(name, f"_{name}")
+        return F.when(F.col(name).isNull(), F.col(f"_{name}")).otherwise(F.col(name) + F.coalesce(f"_{name}", F.lit(0)))
+
+    return running.join(F.broadcast(carried), same, "left").select(
+        *df.columns, *[joined(name, kind).alias(name) for name, (kind, _) in aggregates.items()]
+    )
+
+
 def top_n_per_group(df: DataFrame, group_cols, order_cols, n: int, rank_name: str = "rank") -> DataFrame:
     """The first ``n`` rows of each group in ``order_cols`` order, ranked from 1.
 

@@ -47,3 +47,23 @@ def cookie_household_components_of(lines: DataFrame) -> DataFrame:
 def cookie_household_components(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each remaining cookie with its household (smallest member) and household size."""
     return cookie_household_components_of(read_table(spark, base_dir, "impression_lines"))
+
+
+def campaign_household_reach_of(lines: DataFrame) -> DataFrame:
+    """Cookies without a household, the empty one too, count as one of their own."""
+    edges, cookies = household_links(lines)
+    households = bipartite_components(edges, "cookie", "ip", cookies).select("cookie", F.col("component").alias("_household"))
+    parsed = wide_impressions(lines.select("line")).where(F.col("event_type") == "imp")
+    shown = (
+        parsed.select(F.unhex(F.md5("tline")).alias("_digest"), "campaign", "cookie").distinct()
+        .groupBy("campaign", "cookie").agg(F.count(F.lit(1)).alias("_n"))
+    )
+    return shown.join(households, "cookie", "left").groupBy("campaign").agg(
+        F.sum("_n").alias("n_impressions"), F.count(F.lit(1)).alias("n_cookies"),
+        F.count_distinct(F.coalesce("_household", "cookie")).alias("n_households"),
+    )
+
+
+def campaign_household_reach(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Impressions, cookies and households that each campaign reached."""
+    return campaign_household_reach_of(read_table(spark, base_dir, "impression_lines"))

@@ -107,7 +107,7 @@ def hourly_impressions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # Winning prices are plain decimals: an optional sign, digits, an optional fraction.
-PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def campaign_spend_per_day_of(lines: DataFrame) -> DataFrame:

@@ -12,12 +12,13 @@ from __future__ import annotations
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import FeatureHasher, StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import FeatureHasher, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logtables.functions.text import utc_day, utc_hour_of_day
+from logtables.operators.cells import current_cells
 from logtables.plans.cookies import visit_days
 from logtables.session import shared_dir
 from logtables.sources.logs import impressions
@@ -179,3 +180,61 @@ def click_probability_model_of(impression_lines: DataFrame) -> DataFrame:
 def click_probability_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Held-out click probabilities from media, placement, device and hour."""
     return click_probability_model_of(read_table(spark, base_dir, "impression_lines"))
+
+
+# ------------------------------------------------------------ missing segments
+
+INTEREST_FEATURES = 512
+# Segments of fewer labelled profiles than this share can't be learned.
+RAREST_SEGMENT = 0.01
+
+
+def interests(impression_lines: DataFrame, size: int = INTEREST_FEATURES) -> DataFrame:
+    """cookie, features: its shares of impressions by media, placement and hour, hashed to ``size`` numbers."""
+    shown = impressions(impression_lines, "cookie", "media_id", "place_id", "event_ts").where(F.col("cookie") != "")
+    places = ["media_id", "place_id", utc_hour_of_day("event_ts").cast("string")]
+    slots = F.array(*[F.pmod(F.xxhash64(F.lit(i), F.coalesce(c, F.lit(""))), F.lit(size)) for i, c in enumerate(places)])
+    counts = shown.select("cookie", F.explode(slots).alias("_slot")).groupBy("cookie", "_slot").agg(F.count(F.lit(1)).alias("_n"))
+    # A cookie has at most one count for each slot, however many impressions it has.
+    per_cookie = counts.groupBy("cookie").agg(F.map_from_entries(F.collect_list(F.struct("_slot", "_n"))).alias("_counts"), F.sum("_n").alias("_all"))
+    share = lambda i: F.coalesce(F.try_element_at("_counts", i), F.lit(0)) / F.col("_all")
+    return per_cookie.select("cookie", array_to_vector(F.transform(F.sequence(F.lit(0).cast("long"), F.lit(size - 1).cast("long")), share)).alias("features"))
+
+
+def profile_segment_model_of(impression_lines: DataFrame, versions: DataFrame) -> DataFrame:
+    """Multinomial logistic regression of a profile's segment on what its cookie was shown.
+
+    Learns from profiles with a segment and fills in those without one (absent
+    or empty). Output: row_key, segment, its probability, and two shares of
+    held-out profiles: those predicted right, and those of the most frequent
+    segment. Profiles without impressions get no prediction.
+    """
+    shared_dir(impression_lines.sparkSession)
+    current = current_cells(versions)
+    named = current.where("family = 'info' and qualifier = 'segment' and value <> ''").select("row_key", F.col("value").alias("_segment"))
+    sizes = named.groupBy("_segment").count()
+    usual = sizes.where(F.col("count") >= RAREST_SEGMENT * named.count()).select("_segment")
+    known = named.join(usual, "_segment")
+    rows = (
+        current.select("row_key").distinct().join(interests(impression_lines).withColumnRenamed("cookie", "row_key"), "row_key")
+        .join(known, "row_key", "left").join(named.select("row_key", F.lit(True).alias("_named")), "row_key", "left").checkpoint(eager=True)
+    )
+    labelled, missing = rows.where("_segment is not null"), rows.where("_named is null")
+    none = "row_key string, segment string, probability double, test_accuracy double, most_frequent_share double"
+    train, test = labelled.where(~_held_out("row_key")), labelled.where(_held_out("row_key"))
+    if train.isEmpty():
+        return rows.sparkSession.createDataFrame([], none)
+    index = StringIndexer(inputCol="_segment", outputCol="label", handleInvalid="keep").fit(train)
+    model = LogisticRegression(family="multinomial", maxIter=50, regParam=0.01).fit(index.transform(train))
+    scored = model.transform(index.transform(test))
+    right, frequent = scored.agg(F.avg((F.col("prediction") == F.col("label")).cast("double")), F.avg((F.col("label") == 0).cast("double"))).first()
+    names = F.array(*[F.lit(s) for s in index.labels])
+    return model.transform(missing).select(
+        "row_key", F.get(names, F.col("prediction").cast("int")).alias("segment"), F.array_max(vector_to_array("probability")).alias("probability"),
+        F.lit(right).cast("double").alias("test_accuracy"), F.lit(frequent).cast("double").alias("most_frequent_share"),
+    )
+
+
+def profile_segment_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A predicted segment for each profile that lacks one."""
+    return profile_segment_model_of(read_table(spark, base_dir, "impression_lines"), read_table(spark, base_dir, "cell_versions"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logtables.operators.ordering import top_n_per_group, with_global_position
+from logtables.operators.ordering import running_aggregates, top_n_per_group, with_global_position
 from logtables.sources.logs import int_pairs, parse_int_pairs
 from logtables.sources.log_sql import PAIR_CTES, with_ctes
 from logtables.sources.tables import read_table
@@ -131,6 +131,19 @@ def pair_line_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     return pair_line_quarantine_of(_lines(spark, base_dir))
 
 
+def pair_running_totals_of(lines: DataFrame) -> DataFrame:
+    """Equal pairs are counted first; a key with many values spans many tasks."""
+    counted = pair_counts(int_pairs(lines)).withColumnRenamed("c", "n")
+    values = counted.withColumn("_sum", F.col("v").cast("long") * F.col("n"))
+    totals = running_aggregates(values, ["k"], ["v"], {"running_n": ("sum", "n"), "running_sum": ("sum", "_sum")})
+    return totals.select("k", "v", "n", "running_n", "running_sum")
+
+
+def pair_running_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each key's distinct values, ascending, with a running count and sum of its pairs."""
+    return pair_running_totals_of(read_table(spark, base_dir, "pair_lines"))
+
+
 # ------------------------------------------------------------ the same, as SQL
 # Plain-SQL statements of the reports above (DuckDB dialect, tables registered
 # under their own names); the test suite checks the Spark plans against them.
@@ -194,3 +207,8 @@ def pair_value_pages(spark: SparkSession, base_dir: str) -> DataFrame:
 PAIR_VALUE_PAGES_SQL = with_ctes(PAIR_CTES) + """,
 r AS (SELECT k, v, (row_number() OVER (PARTITION BY k ORDER BY v) - 1) // 10000 AS page FROM pl_pairs)
 SELECT k, CAST(page AS INTEGER) AS page, list(v ORDER BY v) AS vals FROM r GROUP BY k, page"""
+
+
+PAIR_RUNNING_TOTALS_SQL = with_ctes(PAIR_CTES) + """
+SELECT k, v, n, sum(n) OVER w ::BIGINT AS running_n, sum(n * v::BIGINT) OVER w ::BIGINT AS running_sum
+FROM (SELECT k, v, count(*) AS n FROM pl_pairs GROUP BY k, v) WINDOW w AS (PARTITION BY k ORDER BY v)"""

@@ -74,6 +74,32 @@ def test_a_replayed_batch_and_a_merge_keep_every_row(spark, tmp_path):
     assert sorted(map(tuple, sinks.read_current(spark, path, ["k"]).collect())) == [("a", 5), ("b", 9), ("c", 1)]
 
 
+def test_a_stop_at_any_write_of_a_merge_loses_no_row(spark, tmp_path, monkeypatch):
+    rows = lambda *r: spark.createDataFrame(list(r), "k string, n long")
+    batches = [rows(("a", 1), ("b", 1)), rows(("b", 2)), rows(("c", 1)), rows(("d", 1)), rows(("a", 7))]
+    writer = type(batches[0].write)
+    write = writer.parquet
+    for stop in range(1, 11):
+        path, calls = str(tmp_path / str(stop)), []
+        sinks.prepare_table(spark, path, "k string, n long")
+
+        def stopping(self, *args, **options):
+            calls.append(args)
+            if len(calls) == stop:
+                raise InterruptedError
+            return write(self, *args, **options)
+
+        with monkeypatch.context() as patch:
+            patch.setattr(writer, "parquet", stopping)
+            for i, batch in enumerate(batches):
+                for _ in range(2):  # the batch that was stopped, or whose commit was lost, runs again
+                    try:
+                        sinks.upsert_batch(batch, i, path, ["k"], merge_every=2)
+                    except InterruptedError:
+                        sinks.upsert_batch(batch, i, path, ["k"], merge_every=2)
+        assert sorted(map(tuple, sinks.read_current(spark, path, ["k"]).collect())) == [("a", 7), ("b", 2), ("c", 1), ("d", 1)]
+
+
 def test_a_day_in_the_future_closes_no_other_day(spark, tmp_path):
     landing, ck, out = (str(tmp_path / n) for n in ("in", "ck", "out"))
     # Made-up log lines; the first batch holds one dated 2099.
