@@ -4,8 +4,9 @@ Only the histogram of piece lengths matters for how to fill sequences, and it
 has at most as many entries as a sequence has tokens. A linear program over
 ways to fill one sequence (configurations) is solved on it by multiplicative
 weights: each round prices the lengths by their unmet demand, and a knapsack
-over the token positions finds the configuration of greatest price. The
-fractions are rounded down, and what is left is filled best-fit. Spark then
+over the token positions finds the configuration of greatest price. It runs
+until most of the demand is met; the uses are rounded down, and what is left is
+filled best-fit. Spark then
 numbers the pieces of each length and looks up their places.
 """
 
@@ -26,43 +27,53 @@ PIECES = "piece int, start long, length long, ids_crc32 long"
 PLACES = "length long, low long, high long, each long, first_offset long, first_sequence long"
 
 
-def _knapsack(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> Counter:
-    """The multiset of sizes of greatest total price that fits."""
-    best, taken = np.zeros(capacity + 1), np.full(capacity + 1, -1)
-    order = np.argsort(sizes)
-    sizes_, prices_ = sizes[order], prices[order]
-    fits = np.searchsorted(sizes_, np.arange(capacity + 1), "right")
-    for room in range(int(sizes_[0]), capacity + 1):
-        values = best[room - sizes_[:fits[room]]] + prices_[:fits[room]]
+# The program stops when the unfilled share of all tokens is this small: best fit
+# needs a mixed rest to fill its sequences.
+REST = 0.3
+# How strongly a length's price falls as its demand is met, and the largest share of it met in one round.
+RATE, STEP = 0.1, 0.5
+
+
+def _knapsack(prices: np.ndarray) -> Counter:
+    """The multiset of sizes of greatest total price that fits; ``prices`` is by size, from 0 to the capacity."""
+    capacity = len(prices) - 1
+    best, taken = np.zeros(capacity + 1), np.zeros(capacity + 1, int)
+    downward = prices[:0:-1]
+    for room in range(1, capacity + 1):
+        values = best[:room] + downward[capacity - room:]
         i = int(values.argmax())
-        best[room], taken[room] = values[i], i
+        best[room] = max(values[i], best[room - 1])
+        taken[room] = room - i if values[i] > best[room - 1] else 0
     chosen, room = Counter(), capacity
-    while room >= sizes_[0]:
-        size = int(sizes_[taken[room]])
-        chosen[size] += 1
-        room -= size
+    while room:
+        size = int(taken[room])
+        chosen.update([size] if size else [])
+        room -= size or 1
     return chosen
 
 
-def fractional_program(demand: dict[int, int], capacity: int, rounds: int) -> dict[tuple, float]:
-    """How often to use each configuration, not yet in whole numbers."""
-    sizes = np.array(sorted(demand))
-    needs = np.array([demand[s] for s in sizes], float)
-    index = {int(s): i for i, s in enumerate(sizes)}
-    weights, load, uses = np.ones(len(sizes)), np.zeros(len(sizes)), Counter()
-    for _ in range(rounds):
-        chosen = _knapsack(sizes, weights / needs, capacity)
-        at = np.array([index[s] for s in chosen])
-        share = np.array(list(chosen.values())) / needs[at]
-        step = 1 / share.max()
-        uses[tuple(sorted(chosen.items(), reverse=True))] += step
-        load[at] += share * step
-        weights[at] *= np.exp(-0.5 * share * step)
-        weights /= weights.max()
-    return {c: x / max(load.max(), 1) for c, x in uses.items()}
-
-
-def configurations(demand: dict[int, int], capacity: int, rounds: int = 600) -> list[tuple[dict[int, int], int]]:
+def linear_program(demand: dict[int, int], capacity: int) -> dict[tuple, float]:
+    """How often to use each configuration so that they meet most of the demand evenly.
+
+    A length's price is its share of a sequence, more for long pieces, which
+    are harder to place later; it is multiplied down as its demand is met.
+    """
+    needs, sizes = np.zeros(capacity + 1), np.arange(capacity + 1) / capacity
+    needs[list(demand)] = list(demand.values())
+    left, prices, uses = needs.copy(), sizes * (1 + sizes), Counter()
+    while left @ sizes > REST * (needs @ sizes):
+        chosen = _knapsack(np.where(left >= 1, prices, -np.inf))
+        if not chosen:
+            break
+        at, each = np.array(list(chosen)), np.array(list(chosen.values()))
+        times = min((left[at] / each).min(), max(1, STEP * (needs[at] / each).min()))
+        uses[tuple(sorted(chosen.items(), reverse=True))] += times
+        left[at] -= each * times
+        prices[at] *= np.exp(-RATE * each * times / needs[at])
+    return uses
+
+
+def configurations(demand: dict[int, int], capacity: int) -> list[tuple[dict[int, int], int]]:
     """Ways to fill a sequence and how many sequences to fill so; all pieces are used once."""
     left = {s: n for s, n in demand.items() if n > 0}
     filled = []
@@ -77,7 +88,7 @@ def configurations(demand: dict[int, int], capacity: int, rounds: int = 600) ->
     if capacity in left:
         use([(capacity, 1)], left[capacity])
     if left and min(left) <= capacity // 2:
-        program = fractional_program(dict(left), capacity, rounds)
+        program = linear_program(dict(left), capacity)
         for configuration, times in sorted(program.items(), key=lambda x: -x[1]):
             whole = min([int(times), *(left.get(s, 0) // n for s, n in configuration)])
             if whole and sum(s * n for s, n in configuration) == capacity:
