@@ -8,11 +8,11 @@ words at once; a text's is the product over its words.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import regex
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from logtables.llm.texts import bounded_sample, crc_of_id, map_texts
 
 # A longer run of letters is scored in parts of 63.
-WORD = re.compile(r"[^\W\d_]{1,63}")
+WORD = regex.compile(r"\p{L}{1,63}")
 START = "▁"  # the vocabulary marks the start of a word with it
 SCALE = 1e3  # for each character, to keep products within floating-point range
 UNKNOWN = 1e-6

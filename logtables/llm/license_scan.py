@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 
 import ahocorasick
+import numpy as np
 import regex
 from pyspark.sql import DataFrame
 
@@ -71,41 +72,49 @@ class Scanner:
             self.automaton.make_automaton()
 
     def near(self, text: str):
-        """(start, end, label, edits, length of the notice) of notices, in order."""
-        windows: dict[int, list[list[int]]] = {}
+        """(start, end, label, edits, length of the notice) of notices.
+
+        Seeds of one notice whose beginnings lie within a few edits are one
+        candidate, so a window is never much longer than its notice.
+        """
+        starts: dict[int, list[int]] = {}
         for end, (size, found) in self.automaton.iter(text) if len(self.automaton) else ():
             for k, at in found:
-                _, _, length, edits = self.notices[k]
-                start = end + 1 - size - at
-                low, high = max(0, start - edits - 1), start + length + edits + 1
-                held = windows.setdefault(k, [])
-                if held and low <= held[-1][1]:
-                    held[-1][1] = max(high, held[-1][1])
-                else:
-                    held.append([low, high])
-        for k, held in windows.items():
-            pattern, label, length, _ = self.notices[k]
-            for low, high in held:
-                for m in pattern.finditer(text, low, min(high, len(text))):
-                    yield m.start(), m.end(), label, sum(m.fuzzy_counts), length
+                starts.setdefault(k, []).append(end + 1 - size - at)
+        for k, places in starts.items():
+            pattern, label, length, edits = self.notices[k]
+            found, covered = [], -1
+            for start in sorted(places):
+                if start <= covered:
+                    continue
+                covered = start + 2 * edits
+                m = pattern.search(text, max(0, start - edits - 1), min(len(text), covered + length + edits + 2))
+                if m and found and m.start() < found[-1].end():
+                    if sum(m.fuzzy_counts) < sum(found[-1].fuzzy_counts):
+                        found[-1] = m
+                elif m:
+                    found.append(m)
+            yield from ((m.start(), m.end(), label, sum(m.fuzzy_counts), length) for m in found)
 
     def scan(self, text: str | None) -> tuple:
         words = WORD.findall((text or "").encode("utf-8", "replace").lower())
         line = b" ".join([b"", *words, b""]).decode("utf-8", "replace")
-        places, labels = [], set()
+        found = []
         for phrase, label in self.phrases:
             at = line.find(phrase)
             while at >= 0:
-                places.append(line.count(" ", 0, at))
-                labels.add(label)
+                found.append((at, label))
                 at = line.find(phrase, at + 1)
-        spans, best = [], float(bool(places))
-        for start, end, label, edits, length in self.near(line):
-            first = line.count(" ", 0, start) - 1
-            spans.append({
-                "label": label, "first_word": first, "last_word": first + line.count(" ", start, end), "edits": edits
-            })
-            best = max(best, 1 - edits / length)
+        near = list(self.near(line))
+        # Word n follows space n; the positions of all spaces are needed for texts with a find only.
+        spaces = np.flatnonzero(np.frombuffer(line.encode("utf-32-le"), "<u4") == 32) if found or near else None
+        word = lambda at: int(np.searchsorted(spaces, at))
+        places, labels = [word(at) for at, _ in found], {label for _, label in found}
+        spans = [
+            {"label": label, "first_word": word(start) - 1, "last_word": word(end) - 1, "edits": edits}
+            for start, end, label, edits, _ in near
+        ]
+        best = max([float(bool(places)), *(1 - edits / length for *_, edits, length in near)])
         join = lambda found: ",".join(sorted(found))
         return (
             len(words), len(places), min(places, default=None), max(places, default=None),

@@ -77,7 +77,12 @@ def density(line: str, automaton) -> float:
             harmless.append((start, end))
         else:
             heaviest[start] = max(weight, heaviest.get(start, 0.0))
-    total = sum(w for at, w in heaviest.items() if not any(a <= at < b for a, b in harmless))
+    harmless.sort(reverse=True)
+    total, until = 0.0, 0
+    for at in sorted(heaviest):
+        while harmless and harmless[-1][0] <= at:
+            until = max(until, harmless.pop()[1])
+        total += heaviest[at] if at >= until else 0
     return 100 * total / max(line.count(" ") - 1, 1)
 
 
@@ -131,7 +136,8 @@ def learn_lexicon(
 
     An entry weighs the logarithm of how many times likelier it is in toxic
     texts. It needs at least ``least_ratio`` times, in one of a hundred toxic
-    texts and in three. Copies of a text teach once.
+    texts and in three; of more than ``most_entries`` such entries those in the
+    most toxic texts stay. Copies of a text teach once.
     """
     known = labels.where(F.col(label_col).isin(0, 1)).groupBy(id_col).agg(F.max(label_col).cast("int").alias("_label"))
     labelled = docs.where(F.col(text_col).isNotNull()).select(id_col, text_col)

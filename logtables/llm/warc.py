@@ -13,10 +13,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logtables.operators.graph import connected_components
+
 END = "\r\n"
 NEXT = "\r\n\r\nWARC/1."
 RECORDS = (
-    "record_id string, record_type string, concurrent_to string, refers_to string, target_uri string, "
+    "record_id string, record_type string, concurrent_to array<string>, refers_to string, target_uri string, "
     "header_digest string, http_bytes long, block binary, payload binary"
 )
 BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
@@ -49,17 +51,18 @@ def write_archives(
     A null page is an empty payload. Among equal payloads of at least
     ``least_revisit_bytes`` bytes the one of the greatest id is stored, and
     the others refer to it. White space and control characters are dropped
-    from URLs, and a null URL has no target header.
+    from URLs, and a null URL has no target header. A page without an id is a
+    capture of its own with an empty ``capture-id``.
     """
     rows = pages.select(
-        F.col(id_col).cast("string").alias("_key"), F.col(id_col).alias("_id"),
+        F.coalesce(F.col(id_col).cast("string"), F.concat(F.lit("unnamed-"), F.uuid())).alias("_key"), F.col(id_col).alias("_id"),
         F.regexp_replace(F.col(url_col).cast("string"), r"[\x00-\x20\x7f]", "").alias("_url"),
         F.coalesce(F.col(html_col).cast("string"), F.lit("")).alias("_html"),
     ).withColumn("_digest", base32_sha1(F.col("_html").cast("binary")))
     large = F.octet_length("_html") >= least_revisit_bytes
     stored = rows.where(large).groupBy("_digest").agg(F.max("_id").cast("string").alias("_stored"))
-    name = lambda kind, key: F.concat(F.lit(f"<urn:capture:{kind}:"), F.coalesce(key, F.lit("none")), F.lit(">"))
-    revisit = large & (F.col("_stored") != F.col("_key"))
+    name = lambda kind, key: F.concat(F.lit(f"<urn:capture:{kind}:"), key, F.lit(">"))
+    revisit = F.coalesce(large & (F.col("_stored") != F.col("_key")), F.lit(False))
     http = F.concat(
         F.lit(f"HTTP/1.1 200 OK{END}Content-Type: text/html; charset=utf-8{END}Content-Length: "),
         F.octet_length("_html").cast("string"), F.lit(END * 2),
@@ -82,7 +85,7 @@ def write_archives(
     metadata = _record(
         ["WARC-Type: metadata", _header("WARC-Record-ID", name("metadata", F.col("_key"))), _header("WARC-Concurrent-To", own),
          *about, "Content-Type: application/warc-fields"],
-        F.concat(F.lit("capture-id: "), F.coalesce("_key", F.lit("")), F.lit(END)),
+        F.concat(F.lit("capture-id: "), F.coalesce(F.col("_id").cast("string"), F.lit("")), F.lit(END)),
     )
     (
         rows.join(stored, "_digest", "left")
@@ -93,10 +96,13 @@ def write_archives(
 
 def _parse(head: bytes, block: bytes) -> tuple:
     """One row of RECORDS from a record's header lines and its block."""
-    fields = {}
+    fields, others = {}, []
     for line in head.split(b"\r\n")[1:]:
         name, _, value = line.partition(b":")
-        fields.setdefault(name.strip().lower(), value.strip().decode("utf-8", "replace"))
+        name, value = name.strip().lower(), value.strip().decode("utf-8", "replace")
+        fields.setdefault(name, value)
+        if name == b"warc-concurrent-to":
+            others.append(value)
     kind, payload, http_bytes = fields.get(b"warc-type"), None, None
     if fields.get(b"content-type", "").startswith("application/http"):
         http, _, payload = block.partition(b"\r\n\r\n")
@@ -105,7 +111,7 @@ def _parse(head: bytes, block: bytes) -> tuple:
     keep = block if kind == "metadata" else None
     digest = fields.get(b"warc-payload-digest")
     return (
-        fields.get(b"warc-record-id"), kind, fields.get(b"warc-concurrent-to"), fields.get(b"warc-refers-to"),
+        fields.get(b"warc-record-id"), kind, others, fields.get(b"warc-refers-to"),
         fields.get(b"warc-target-uri"), digest and digest.removeprefix("sha1:"), http_bytes, keep,
         payload if kind == "response" else None,
     )
@@ -128,7 +134,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     of an archive keeps what is there.
     """
     names = [part.strip().split()[0] for part in RECORDS.split(",")]
-    kinds = [pa.string()] * 6 + [pa.int64(), pa.binary(), pa.binary()]
+    kinds = [pa.string()] * 2 + [pa.list_(pa.string())] + [pa.string()] * 3 + [pa.int64(), pa.binary(), pa.binary()]
 
     def run(batches):
         file, held, missing = None, [], 0
@@ -160,16 +166,20 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 def assemble_captures(records: DataFrame) -> DataFrame:
     """One nested row for each capture: its request, its answer and its metadata.
 
-    Records belong together that name the same record in concurrent_to, or
-    are the one named. A record that comes twice counts once, and a missing
-    record leaves a null.
+    Records belong together that name each other or a common record in
+    concurrent_to, in any direction and over any number of steps. A record
+    that comes twice counts once, and a missing record leaves a null.
     """
+    own = F.xxhash64(F.coalesce("record_id", F.get("concurrent_to", F.lit(0))))
+    links = records.select(own.alias("own"), F.explode("concurrent_to").alias("other")).select("own", F.xxhash64("other").alias("other"))
+    captures = connected_components(links, "own", "other")
     answer = F.struct(
         "record_id", "record_type", "refers_to", "target_uri", "payload_bytes", "payload_digest",
         *(["payload"] if "payload" in records.columns else []),
     )
     kind = F.col("record_type")
-    return records.groupBy(F.coalesce("concurrent_to", "record_id").alias("capture")).agg(
+    joined = records.withColumn("node", own).join(captures, "node", "left")
+    return joined.groupBy(F.coalesce("component", "node").alias("capture")).agg(
         F.max(F.when(kind == "request", F.struct("record_id", "target_uri"))).alias("request"),
         F.max(F.when(kind.isin("response", "revisit"), answer)).alias("answer"),
         F.max(F.when(kind == "metadata", F.struct("record_id", F.col("block").cast("string").alias("fields")))).alias("metadata"),

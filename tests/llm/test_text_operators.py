@@ -8,6 +8,7 @@ import hashlib
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -92,6 +93,23 @@ def test_archives_give_back_their_pages(spark, tmp_path):
     assert got["1"].record_type == "revisit" and got["1"].refers_to == got["2"].record_id
 
 
+def test_records_that_name_each_other_and_pages_without_an_id(spark):
+    record = "record_id string, record_type string, concurrent_to array<string>, refers_to string, target_uri string, block binary, payload_bytes long, payload_digest string"
+    rows = [("q", "request", ["a"]), ("a", "response", ["q", "m"]), ("m", "metadata", []), ("b", "response", []), ("n", "metadata", ["b", "x"])]
+    records = spark.createDataFrame([(*r, None, None, None, None, None) for r in rows], record)
+    found = {(r.request and r.request.record_id, r.answer.record_id, r.metadata.record_id) for r in warc.assemble_captures(records).collect()}
+    assert found == {("q", "a", "m"), (None, "b", "n")}
+
+
+def test_pages_without_an_id_stay_apart(spark, tmp_path):
+    pages = spark.createDataFrame([(None, None, "x"), (None, None, "x"), (1, None, "x")], "page_id long, url string, html string")
+    warc.write_archives(pages, str(tmp_path / "w"))
+    found = [(r.answer.record_type, r.metadata.fields.strip()) for r in warc.read_captures(spark, str(tmp_path / "w")).collect()]
+    assert sorted(found) == [("response", "capture-id: 1"), ("revisit", "capture-id:"), ("revisit", "capture-id:")]
+    warc.write_archives(pages.limit(0), str(tmp_path / "none"))
+    assert warc.read_captures(spark, str(tmp_path / "none")).isEmpty()
+
+
 def _similar(rows, similarity=0.8):
     sets = {}
     for i, text in rows:
@@ -174,10 +192,10 @@ def test_languages_and_texts_without_letters(spark, odd, empty):
     random.seed(4)
     words = {"en": "the house with water and every day people think".split(), "de": "das haus mit wasser und jeden tag denken leute".split()}
     rows = [(i, " ".join(random.choices(words[lang], k=12)), lang) for i in range(200) for lang in [("en", "de")[i % 2]]]
-    docs = spark.createDataFrame(rows + [(500, "12 -- 3", None), (501, None, "en")], "doc_id long, text string, lang string")
+    docs = spark.createDataFrame(rows + [(500, "12 -- 3", None), (501, None, "en"), (502, "10² ½ ①", None)], "doc_id long, text string, lang string")
     model = os.path.join(TOKENIZERS, "piece_bpe_32k.model")
     got = {r.doc_id: r for r in language_id.identify_languages(docs, model).collect()}
-    assert all(got[i].lang_pred == lang for i, _, lang in rows) and got[500].lang_pred == got[501].lang_pred == "und"
+    assert all(got[i].lang_pred == lang for i, _, lang in rows) and {got[i].lang_pred for i in (500, 501, 502)} == {"und"}
     assert {r.lang_pred for r in language_id.identify_languages(odd.selectExpr("doc_id", "text", "cast(null as string) lang"), model).collect()} == {"und"}
     table = language_id.PieceTable({"a": np.array([0.2]), "b": np.array([0.3]), "ab": np.array([0.1])}, 1)
     # "ab" is one piece, or two.
@@ -191,3 +209,63 @@ def test_licenses_exact_and_misspelt(spark, odd, empty):
     assert (got[2].n_base, got[2].labels) == (0, "gpl") and 0.9 < got[2].score < 1
     assert (got[3].n_words, got[3].labels, got[3].score) == (0, "", 0.0) and got[4].labels == ""
     assert license_scan.scan_licenses(odd).count() == len(ODD) and license_scan.scan_licenses(empty).isEmpty()
+
+
+def test_a_misspelt_notice_is_found_beside_an_exact_one():
+    scanner = license_scan.Scanner(license_scan.PHRASES, license_scan.NOTICES, 0.1)
+    spans = scanner.scan("Mozila publik license. Mozilla Public License and a mozilla public licence")[-1]
+    assert [(s["first_word"], s["last_word"], s["edits"]) for s in spans] == [(0, 2, 2), (3, 5, 0), (8, 10, 1)]
+
+
+def test_long_texts_full_of_finds_take_seconds():
+    scanner = license_scan.Scanner(license_scan.PHRASES, license_scan.NOTICES, 0.1)
+    lexicon = toxicity.Lexicon({" clown ": 5.0}, ("clown fish",)).automaton()
+    begun = time.monotonic()
+    notices = 60_000
+    result = scanner.scan("mozila public license under the mit license " * notices)
+    assert result[1] == notices and len(result[-1]) == notices and result[3] == 7 * notices - 4
+    assert toxicity.density(toxicity.fold("clown fish clown " * 120_000), lexicon) == pytest.approx(500 / 3)
+    assert time.monotonic() - begun < 60
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_few_pieces_are_packed_as_well_as_possible(seed):
+    random.seed(seed)
+    for _ in range(40):
+        pieces = sorted((random.randint(1, 12) for _ in range(random.randint(1, 9))), reverse=True)
+        filled = packing.configurations(collections.Counter(pieces), 12)
+        assert sum(n for c, n in filled for _ in [c]) <= fewest(pieces, 12) + (len(pieces) > 7)
+        assert sum((collections.Counter({s: k * n for s, k in c.items()}) for c, n in filled), collections.Counter()) == collections.Counter(pieces)
+
+
+def fewest(pieces, capacity) -> int:
+    """The least number of sequences, by trying every place for each piece."""
+    best = len(pieces)
+
+    def place(i, rooms):
+        nonlocal best
+        if len(rooms) >= best:
+            return
+        if i == len(pieces):
+            best = len(rooms)
+            return
+        for room in {r for r in rooms if r >= pieces[i]}:
+            rest = list(rooms)
+            rest.remove(room)
+            place(i + 1, (*rest, room - pieces[i]))
+        place(i + 1, (*rooms, capacity - pieces[i]))
+
+    place(0, ())
+    return best
+
+
+def test_the_linear_program_fills_most_sequences():
+    random.seed(8)
+    demand = collections.Counter(min(1024, int(random.lognormvariate(5.5, 1)) + 1) for _ in range(20_000))
+    demand.pop(1024)
+    program = packing.linear_program(dict(demand), 1024)
+    filled = packing.configurations(dict(demand), 1024)
+    ways = {tuple(sorted(c, reverse=True)) for c in program}
+    total = sum(n for _, n in filled)
+    assert sum(n for c, n in filled if tuple(sorted(c.items(), reverse=True)) in ways) > total / 2
+    assert total <= -(-sum(s * n for s, n in demand.items()) // 1024) + 5
