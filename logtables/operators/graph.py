@@ -18,16 +18,27 @@ from pyspark.sql import functions as F
 from logtables.session import shared_dir
 
 
+# Nodes count as busy from this many links on, and from this share of all links;
+# so there are never more than a few times MOST_BUSY of them.
+LEAST_BUSY, MOST_BUSY = 1_000, 1_000
+
+
 def _state(links: DataFrame) -> tuple:
     return tuple(links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).first())
 
 
-def _smallest_neighbour(links: DataFrame, up: bool) -> DataFrame:
-    """Replace links u-v by v-m (and u-m), m the smallest of u and its neighbours."""
+def _smallest_neighbour(links: DataFrame, up: bool, busy: int) -> DataFrame:
+    """Replace links u-v by v-m (and u-m), m the smallest of u and its neighbours.
+
+    The roots of large components gather their links. Nodes of more than
+    ``busy`` links are few, so they are sent to the links instead.
+    """
     both = links.union(links.select("v", "u")) if up else links
-    low = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-    moved = both.join(low, "u").where(F.col("v") > F.col("u") if up else F.col("v") != F.col("m"))
-    return moved.select(F.col("v").alias("u"), F.col("m").alias("v")).union(low.where("u <> m")).distinct()
+    low = both.groupBy("u").agg(F.min("v").alias("m"), F.count(F.lit(1)).alias("_n")).select("u", F.least("u", "m").alias("m"), "_n")
+    roots = F.broadcast(low.where(F.col("_n") > busy).drop("_n"))
+    met = both.join(roots, "u").unionByName(both.join(roots, "u", "left_anti").join(low.where(F.col("_n") <= busy).drop("_n"), "u"))
+    moved = met.where(F.col("v") > F.col("u") if up else F.col("v") != F.col("m"))
+    return moved.select(F.col("v").alias("u"), F.col("m").alias("v")).union(low.where("u <> m").select("u", "m")).distinct()
 
 
 def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
@@ -42,7 +53,8 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
     )
     before, after = None, _state(links)
     while before != after:
-        links = _smallest_neighbour(_smallest_neighbour(links, True), False).checkpoint()
+        busy = max(LEAST_BUSY, after[0] // MOST_BUSY)
+        links = _smallest_neighbour(_smallest_neighbour(links, True, busy), False, busy).checkpoint()
         before, after = after, _state(links)
     roots = links.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
     return links.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(roots)

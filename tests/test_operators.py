@@ -113,3 +113,13 @@ def test_scan_table_in_key_order(spark):
                                   "row_key string, family string, qualifier string, ts long, value string")
     kt.write_cells(cells, "t1", db)
     assert [(r.row_key, r.qualifier) for r in kt.scan_table(spark, "t1", db).collect()] == [("a", ""), ("a", "z"), ("b", "")]
+
+
+def test_components_with_busy_roots(spark, monkeypatch):
+    import logtables.operators.graph as graph
+
+    monkeypatch.setattr(graph, "LEAST_BUSY", 3)
+    star, path = [(0, i) for i in range(1, 40)], [(i, i + 1) for i in range(100, 130)]
+    pairs = spark.createDataFrame([*star, *path, (500, 500), (7, None)], "a long, b long")
+    found = {r.node: r.component for r in graph.connected_components(pairs, "a", "b").collect()}
+    assert found == {i: 0 for i in range(40)} | {i: 100 for i in range(100, 131)}
