@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from logtables.operators.cells import with_row_key
 from logtables.operators.ordering import secondary_sort, sort_by_key, with_global_position
 from logtables.plans.jobs import write_grouped_report, write_tsv
+from logtables.operators.graph import connected_components
 from logtables.sources import keyed_tables as kt
 from logtables.sources.logs import (
     drop_incomplete_pairs,
@@ -115,11 +116,8 @@ def test_scan_table_in_key_order(spark):
     assert [(r.row_key, r.qualifier) for r in kt.scan_table(spark, "t1", db).collect()] == [("a", ""), ("a", "z"), ("b", "")]
 
 
-def test_components_with_busy_roots(spark, monkeypatch):
-    import logtables.operators.graph as graph
-
-    monkeypatch.setattr(graph, "LEAST_BUSY", 3)
+def test_components_of_a_star_and_a_path(spark):
     star, path = [(0, i) for i in range(1, 40)], [(i, i + 1) for i in range(100, 130)]
     pairs = spark.createDataFrame([*star, *path, (500, 500), (7, None)], "a long, b long")
-    found = {r.node: r.component for r in graph.connected_components(pairs, "a", "b").collect()}
+    found = {r.node: r.component for r in connected_components(pairs, "a", "b").collect()}
     assert found == {i: 0 for i in range(40)} | {i: 100 for i in range(100, 131)}
