@@ -23,7 +23,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logtables.plans import campaigns, catalog, connections, cookies, erasure, households, impressions, intake, jobs, models, pairs, profiles, sketches, words
+from logtables.plans import campaigns, catalog, connections, cookies, erasure, households, impressions, intake, inventory, jobs, models, pairs, profiles, sketches, words
 from logtables.sources.tables import read_lines
 from logtables.streaming import jobs as streaming
 
@@ -49,6 +49,7 @@ REPORTS = {
         (sketches, ["approx_daily_active_cookies", "approx_media_reach", "approx_cookie_count_quantiles"]),
         (households, ["cookie_household_components"]),
         (connections, ["cookie_ip_churn"]),
+        (inventory, ["media_inventory_forecast"]),
         (campaigns, ["advertiser_delivery_statement", "click_rate_by_exposure", "visit_campaign_attribution",
                      "impression_segment_at_event_time"]),
         (models, ["cookie_segments_kmeans", "cookie_return_model", "click_probability_model"]),

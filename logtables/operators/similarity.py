@@ -1,122 +1,84 @@
-"""Exact audience overlap between items (Jaccard similarity of cookie sets).
-
-``shared(a, b)`` is the number of cookies reaching both a and b: the entries
-of XᵀX for the cookie x item incidence matrix X. Spark hash-partitions the
-distinct (cookie, item) links by cookie, and every task adds up the Gram
-matrix of its own block of cookies with vectorised numpy, emitting one row
-per co-occurring item pair *per task* (never per cookie). Spark then sums the
-partial counts per pair. A cookie that reaches every item costs one block
-update, not one shuffled row per pair; a task holds at most a fixed budget
-of pair counts before handing them on, so its memory does not grow with the
-data. When one cookie reaches all M items, every pair of items shares it and
-the result itself has M² pairs: that cost is inherent to an exact ranking.
+"""Exact audience overlap between items (Jaccard similarity of user sets).
+
+Items that share an ordinary user are found by a join on that user. A few
+users, such as a placeholder id, may reach every item; a join on them would
+pair every item with every other. These busiest users are treated apart: items
+reached by the same of them form a class, all items of a class share equally
+many of them with a given item, and so only the smallest items of a class
+can be among an item's nearest without sharing an ordinary user with it.
 """
 
 from __future__ import annotations
 
-import sys
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logtables.operators.ordering import top_n_per_group
+from logtables.session import shared_dir
 
-# Python functions of this module run inside tasks; ship them with the job so
-# that executors need no installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-PAIR_SCHEMA = "item_a string, item_b string, shared long"
-# Most pair codes built at once for one chunk of users, and most pair counts
-# held by a task before they are handed to Spark.
-CHUNK_CODES = 10_000_000
-FLUSH_CODES = 20_000_000
-
+# Users treated apart. They make at most 2**8 classes of items, which bounds
+# what is broadcast.
+APART = 8
 
-def _merge(codes, counts, n_items, names):
-    """One frame of summed counts per distinct pair code, self-pairs left out."""
-    u, inverse = np.unique(np.concatenate(codes), return_inverse=True)
-    totals = np.bincount(inverse, weights=np.concatenate(counts)).astype(np.int64)
-    a, b = u // n_items, u % n_items
-    keep = a != b
-    return pd.DataFrame({"item_a": names[a[keep]], "item_b": names[b[keep]], "shared": totals[keep]})
 
-
-def _user_pair_chunks(items, starts, degrees):
-    """Pair codes of users, grouped by degree, in chunks of at most CHUNK_CODES."""
-    tile = max(1, int(CHUNK_CODES ** 0.5))
-    for d in np.unique(degrees):
-        if d < 2:
-            continue
-        firsts = starts[degrees == d]
-        if d * d <= CHUNK_CODES:
-            step = max(1, CHUNK_CODES // int(d * d))
-            for lo in range(0, len(firsts), step):
-                block = items[firsts[lo:lo + step, None] + np.arange(d)[None, :]]
-                yield block[:, :, None], block[:, None, :]
-        else:
-            for first in firsts:
-                row = items[first:first + d]
-                for i in range(0, d, tile):
-                    for j in range(0, d, tile):
-                        yield row[i:i + tile, None], row[None, j:j + tile]
+def shared_counts(links: DataFrame, user: str, item: str) -> DataFrame:
+    """(item_a, item_b, shared) for every ordered pair of different items sharing a user."""
+    distinct = links.select(user, item).distinct()
+    left = distinct.select(user, F.col(item).alias("item_a"))
+    right = distinct.select(user, F.col(item).alias("item_b"))
+    return left.join(right, user).where("item_a <> item_b").groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("shared"))
 
 
-def _block_gram(batches):
-    """Partial Gram counts of one partition's (user, item) links.
+def _class_neighbours(items: DataFrame, k: int) -> DataFrame:
+    """_class, item_b, _nb, shared: for each class of items (item, _size, _class),
+    those that can be nearest to one of its items by the users apart alone.
 
-    Counts are summed in memory up to FLUSH_CODES pair codes, then handed to
-    Spark, which adds up the partial counts of all flushes and tasks.
+    Among the items sharing equally many of them, the smallest ``k`` others
+    are at least as near as the rest, so ``k + 1`` of each count are enough.
     """
-    frames = [pdf for pdf in batches if not pdf.empty]
-    if not frames:
-        return
-    links = pd.concat(frames, ignore_index=True)
-    users, _ = pd.factorize(links["user"])
-    items, names = pd.factorize(links["item"])
-    n_items = len(names)
-    order = np.lexsort((items, users))
-    users, items = users[order], items[order]
-    starts = np.flatnonzero(np.r_[True, users[1:] != users[:-1]])
-    degrees = np.diff(np.r_[starts, len(users)])
-    codes, counts, held = [], [], 0
-    for left, right in _user_pair_chunks(items, starts, degrees):
-        pair_codes = (left.astype(np.int64) * n_items + right).ravel()
-        u, c = np.unique(pair_codes, return_counts=True)
-        codes.append(u)
-        counts.append(c)
-        held += len(u)
-        if held >= FLUSH_CODES:
-            yield _merge(codes, counts, n_items, names)
-            codes, counts, held = [], [], 0
-    if codes:
-        yield _merge(codes, counts, n_items, names)
-
-
-def shared_counts(links: DataFrame, user: str, item: str) -> DataFrame:
-    """(item_a, item_b, shared) for every ordered pair of different items sharing a user."""
-    distinct = links.select(F.col(user).alias("user"), F.col(item).alias("item")).distinct()
-    partial = distinct.repartition("user").mapInPandas(_block_gram, PAIR_SCHEMA)
-    return partial.groupBy("item_a", "item_b").agg(F.sum("shared").alias("shared"))
+    smallest = top_n_per_group(items, ["_class"], [F.col("_size").asc(), F.col("item").asc()], k + 1)
+    members = items.select("_class").distinct().select("_class", F.explode("_class").alias("_user"))
+    classes = (
+        members.join(members.withColumnRenamed("_class", "_other"), "_user")
+        .groupBy("_class", "_other").agg(F.count(F.lit(1)).alias("shared"))
+    )
+    reached = classes.join(
+        smallest.select(F.col("_class").alias("_other"), F.col("item").alias("item_b"), F.col("_size").alias("_nb")), "_other"
+    )
+    nearest = top_n_per_group(reached, ["_class", "shared"], [F.col("_nb").asc(), F.col("item_b").asc()], k + 1)
+    return nearest.select("_class", "item_b", "_nb", "shared")
 
 
-def jaccard_neighbours(links: DataFrame, user: str, item: str, k: int = 10) -> DataFrame:
+def jaccard_neighbours(links: DataFrame, user: str, item: str, k: int = 10, apart: int = APART) -> DataFrame:
     """For each item, the ``k`` other items with the most similar audiences.
 
-    Ranked by Jaccard similarity, then shared users, then item bytes.
+    Ranked by Jaccard similarity, then shared users, then item bytes. Links
+    without a user or an item are left out, and repeated ones count once. The
+    result is the same for any number of users treated ``apart``.
     Output: item_a, rank, item_b, shared, jaccard.
     """
-    sizes = links.select(user, item).distinct().groupBy(item).agg(F.count(F.lit(1)).alias("_size"))
-    pairs = shared_counts(links, user, item)
-    size_a = sizes.select(F.col(item).alias("item_a"), F.col("_size").alias("_na"))
-    size_b = sizes.select(F.col(item).alias("item_b"), F.col("_size").alias("_nb"))
-    scored = (
-        pairs.join(size_a, "item_a")
-        .join(size_b, "item_b")
-        .withColumn("jaccard", F.col("shared") / (F.col("_na") + F.col("_nb") - F.col("shared")))
+    shared_dir(links.sparkSession)
+    distinct = links.select(F.col(user).alias("user"), F.col(item).alias("item")).dropna().distinct().checkpoint()
+    busiest = distinct.groupBy("user").agg(F.count(F.lit(1)).alias("_n")).orderBy(F.desc("_n"), "user").limit(apart)
+    marked = distinct.join(F.broadcast(busiest), "user", "left")
+    items = marked.groupBy("item").agg(
+        F.count(F.lit(1)).alias("_size"),
+        F.array_sort(F.collect_list(F.when(F.col("_n").isNotNull(), F.col("user")))).alias("_class"),
+    ).checkpoint()
+
+    side = lambda name, size, users: items.select(F.col("item").alias(name), F.col("_size").alias(size), F.col("_class").alias(users))
+    ordinary = (
+        shared_counts(marked.where("_n is null"), "user", "item")
+        .join(side("item_a", "_na", "_a"), "item_a").join(side("item_b", "_nb", "_b"), "item_b")
+        .select("item_a", "item_b", "_na", "_nb", (F.col("shared") + F.size(F.array_intersect("_a", "_b"))).alias("shared"))
+    )
+    by_class = (
+        side("item_a", "_na", "_class").join(F.broadcast(_class_neighbours(items.where(F.size("_class") > 0), k)), "_class")
+        .where("item_a <> item_b").select("item_a", "item_b", "_na", "_nb", "shared")
     )
+    # A pair may come from both; the greater count is the whole one.
+    pairs = ordinary.unionByName(by_class).groupBy("item_a", "item_b", "_na", "_nb").agg(F.max("shared").alias("shared"))
+    scored = pairs.withColumn("jaccard", F.col("shared") / (F.col("_na") + F.col("_nb") - F.col("shared")))
     ranked = top_n_per_group(
         scored, ["item_a"], [F.col("jaccard").desc(), F.col("shared").desc(), F.col("item_b").asc()], k
     )

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtables.functions.text import jtrim, utc_hour_of_day
-from logtables.operators.aggregates import distinct_count_by
+from logtables.operators.aggregates import count_by_key, distinct_count_by, distinct_records
+from logtables.operators.cells import with_row_key
 from logtables.operators.sessions import session_stats_per_day as summarise_sessions
 from logtables.operators.sessions import sessionize
 from logtables.operators.similarity import jaccard_neighbours
@@ -179,11 +180,7 @@ def impressions_by_profile_segment(spark: SparkSession, base_dir: str) -> DataFr
 # ------------------------------------------------------------ log quality
 
 def impression_distinct_records_of(lines: DataFrame) -> DataFrame:
-    return (
-        wide_impressions(lines)
-        .select("cookie", "event_time", "media_id", "place_id")
-        .distinct()
-    )
+    return distinct_records(wide_impressions(lines), ["cookie", "event_time", "media_id", "place_id"])
 
 
 def impression_distinct_records(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -210,9 +207,7 @@ def impression_line_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def impression_row_key_collisions_of(lines: DataFrame) -> DataFrame:
     pairs = wide_impressions(lines).select("cookie", "event_time").distinct()
-    keyed = pairs.groupBy(F.concat("cookie", "event_time").alias("row_key")).agg(
-        F.count(F.lit(1)).alias("n_pairs")
-    )
+    keyed = count_by_key(with_row_key(pairs, ["cookie", "event_time"]), "row_key", "n_pairs")
     return keyed.where(F.col("n_pairs") >= 2)
 
 

@@ -15,19 +15,21 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtables.operators.aggregates import count_by_key, latest_by_key, one_per_row_key
+from logtables.operators.aggregates import count_by_key, latest_by_key, one_per_row_key, word_count
 from logtables.operators.cells import to_cells
 from logtables.operators.ordering import ordered_partitions, with_global_position
 from logtables.session import fresh_path
 from logtables.sources import keyed_tables as kt
 from logtables.sources.logs import (
     IMPRESSION_MIN_FIELDS,
+    cookie_days,
+    cookie_keys,
+    int_pairs,
     parse_cookie_lines,
     parse_impression_lines,
     parse_int_pairs,
     impression_columns,
     line_words,
-    words,
 )
 from logtables.sources.log_sql import IMPRESSION_CTES, WORD_CTES, with_ctes
 from logtables.sources.tables import read_lines, read_table
@@ -74,11 +76,10 @@ def cookie_count_job(lines: DataFrame, out: str, quarantine_out: str | None = No
     Lines with no field (only tabs) go to ``quarantine_out``; blank lines
     count under the empty cookie. Returns the counts read back from ``out``.
     """
-    parsed = parse_cookie_lines(lines)
-    counts = count_by_key(parsed.where(F.col("n_fields") >= 1).select("cookie"), "cookie")
+    counts = count_by_key(cookie_keys(lines), "cookie")
     write_tsv(counts, ["cookie", "n"], out, order=["cookie"])
     if quarantine_out:
-        parsed.where(F.col("n_fields") < 1).drop("cookie", "day").write.parquet(quarantine_out)
+        parse_cookie_lines(lines).where(F.col("n_fields") < 1).drop("cookie", "day").write.parquet(quarantine_out)
     return read_tsv(lines.sparkSession, out, ["cookie", "n"], [None, "bigint"])
 
 
@@ -90,8 +91,7 @@ def last_seen_day_job(lines: DataFrame, out: str, quarantine_out: str | None = N
     optionally receives the ``day<TAB>cookie`` intermediate. One Spark plan:
     any failure fails the job.
     """
-    parsed = parse_cookie_lines(lines)
-    latest = latest_by_key(parsed.where(F.col("n_fields") >= 2).select("cookie", "day"), "cookie", "day")
+    latest = latest_by_key(cookie_days(lines), "cookie", "day")
     if latest_out:
         latest = latest.checkpoint(eager=True)
     per_day = latest.groupBy("day").agg(F.count(F.lit(1)).alias("n"))
@@ -99,7 +99,7 @@ def last_seen_day_job(lines: DataFrame, out: str, quarantine_out: str | None = N
     if latest_out:
         write_tsv(latest, ["day", "cookie"], latest_out, order=["day", "cookie"])
     if quarantine_out:
-        parsed.where(F.col("n_fields") < 2).drop("cookie", "day").write.parquet(quarantine_out)
+        parse_cookie_lines(lines).where(F.col("n_fields") < 2).drop("cookie", "day").write.parquet(quarantine_out)
     return read_tsv(lines.sparkSession, out, ["day", "n"], [None, "bigint"])
 
 
@@ -136,10 +136,9 @@ def pair_group_report_job(lines: DataFrame, out: str, quarantine_out: str | None
     Lines with a malformed integer go to ``quarantine_out``; other lines with
     fewer than two tokens are dropped.
     """
-    parsed = parse_int_pairs(lines)
-    report = write_grouped_report(parsed.where(F.col("status") == "ok").select("k", "v"), "k", "v", out)
+    report = write_grouped_report(int_pairs(lines), "k", "v", out)
     if quarantine_out:
-        parsed.where(F.col("status") == "malformed").drop("k", "v").write.parquet(quarantine_out)
+        parse_int_pairs(lines).where(F.col("status") == "malformed").drop("k", "v").write.parquet(quarantine_out)
     return report
 
 
@@ -199,7 +198,7 @@ def impression_table_load_job(spark: SparkSession, lines: DataFrame, table: str
 
 def word_count_cells(lines: DataFrame, ts: int) -> DataFrame:
     """One ``content:count`` cell per non-empty word, the count as a decimal string."""
-    counts = count_by_key(words(lines).select("word"), "word")
+    counts = word_count(lines, keep_empty=False)
     keyed = counts.select(F.col("word").alias("row_key"), "n")
     return to_cells(keyed, CONTENT, {"count": "n"}, ts)
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from logtables.functions.text import jtrim
-from logtables.operators.aggregates import count_by_key
+from logtables.operators.aggregates import word_count
 from logtables.operators.ordering import top_n, top_n_per_group
 from logtables.sources.logs import line_words, words
 from logtables.sources.log_sql import WORD_CTES, with_ctes
@@ -36,7 +36,7 @@ def _lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def word_counts_of(lines: DataFrame) -> DataFrame:
     """(word, n) over non-empty words."""
-    return count_by_key(words(lines).select("word"), "word")
+    return word_count(lines, keep_empty=False)
 
 
 def top_words_of(lines: DataFrame, n: int = 100) -> DataFrame:

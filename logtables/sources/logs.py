@@ -77,12 +77,12 @@ def parse_cookie_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
 def cookie_keys(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Cookie of every line with at least one field (blank lines give "")."""
-    return parse_cookie_lines(lines, line_col).where(F.col("n_fields") >= 1)
+    return read_keyed_log(lines, ["cookie"], "drop", line_col)
 
 
 def cookie_days(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """(cookie, day) of every line with at least two fields; days stay strings."""
-    return parse_cookie_lines(lines, line_col).where(F.col("n_fields") >= 2)
+    return read_keyed_log(lines, ["cookie", "day"], "drop", line_col)
 
 
 def cookie_visits(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -99,14 +99,14 @@ def cookie_visits(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
 # ------------------------------------------------------------ impression log
 
-def parse_impression_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
+def parse_impression_lines(lines: DataFrame, line_col: str = "line", sep: str = ",") -> DataFrame:
     """Comma-separated impression log: trim the line, then split; fields stay raw.
 
     Adds ``tline`` (the trimmed line), ``fields`` and ``n_fields``, each
     computed once per line (see ``with_parsed``).
     """
     tline = jtrim(F.col(line_col))
-    parsed = with_parsed(lines, tline=tline, fields=jsplit(tline, ","))
+    parsed = with_parsed(lines, tline=tline, fields=jsplit(tline, sep))
     return parsed.withColumn("n_fields", F.size("fields"))
 
 
@@ -124,8 +124,7 @@ def impression_columns(df: DataFrame, fields_col: str = "fields") -> DataFrame:
 
 def wide_impressions(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Lines with at least 26 fields, named; no time check and no dedup."""
-    parsed = parse_impression_lines(lines, line_col)
-    return impression_columns(parsed.where(F.col("n_fields") >= IMPRESSION_MIN_FIELDS))
+    return impression_columns(read_delimited_log(lines, on_error="drop", line_col=line_col))
 
 
 IMPRESSION_COLUMNS = [*IMPRESSION_FIELDS, "event_ts", "day", "hour"]
@@ -150,9 +149,7 @@ def impressions(lines: DataFrame, *columns: str, line_col: str = "line", repeats
     unknown = [c for c in wanted if c not in IMPRESSION_COLUMNS]
     if unknown:
         raise ValueError(f"unknown impression columns: {unknown}")
-    named = impression_columns(
-        parse_impression_lines(lines, line_col).where(F.col("n_fields") >= IMPRESSION_MIN_FIELDS)
-    ).where(F.col("event_ts").isNotNull())
+    named = wide_impressions(lines, line_col).where(F.col("event_ts").isNotNull())
     if repeats:
         return named.select(*wanted)
     return named.select(F.unhex(F.md5("tline")).alias("line_digest"), *wanted).distinct()
@@ -184,7 +181,7 @@ def parse_int_pairs(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
 def int_pairs(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Valid (k, v) pairs; lines that give no pair are left out."""
-    return parse_int_pairs(lines, line_col).where(F.col("status") == "ok").select("k", "v")
+    return drop_incomplete_pairs(read_int_pairs(lines, "drop", line_col))
 
 
 # ---------------------------------------------------------------- free text
@@ -211,13 +208,13 @@ def line_words(lines: DataFrame, line_col: str = "line") -> DataFrame:
 ON_ERROR = ("fail", "drop")
 
 
-def _enforce(df: DataFrame, ok, on_error: str, what: str) -> DataFrame:
+def _enforce(df: DataFrame, ok, on_error: str, what: str, line_col: str) -> DataFrame:
     """Keep rows where ``ok`` holds; on ``fail``, a violating row fails the job."""
     if on_error not in ON_ERROR:
         raise ValueError(f"on_error must be one of {ON_ERROR}")
     if on_error == "drop":
         return df.where(ok)
-    message = F.concat(F.lit(f"{what}: "), F.coalesce(F.col("line"), F.lit("NULL")))
+    message = F.concat(F.lit(f"{what}: "), F.coalesce(F.col(line_col), F.lit("NULL")))
     return df.where(F.when(ok, F.lit(True)).otherwise(F.raise_error(message)))
 
 
@@ -228,7 +225,7 @@ def read_keyed_log(lines: DataFrame, names=("cookie", "day"), on_error: str = "f
     ``names`` fails the job (``on_error="fail"``) or is left out (``"drop"``).
     """
     parsed = with_parsed(lines, _fields=jsplit(F.col(line_col), "\t"))
-    checked = _enforce(parsed, F.size("_fields") >= len(names), on_error, "too few fields")
+    checked = _enforce(parsed, F.size("_fields") >= len(names), on_error, "too few fields", line_col)
     return checked.select(*[jtrim(field("_fields", i)).alias(n) for i, n in enumerate(names)])
 
 
@@ -236,12 +233,11 @@ def read_delimited_log(lines: DataFrame, sep: str = ",", min_fields: int = IMPRE
     """A wide delimited log as ``fields`` (array): trim the line, then split.
 
     Fields stay untrimmed; no quoting or header. A line with fewer than
-    ``min_fields`` fields fails the job or is left out.
+    ``min_fields`` fields fails the job or is left out. ``tline`` is the
+    trimmed line and ``n_fields`` the number of its fields.
     """
-    tline = jtrim(F.col(line_col))
-    parsed = with_parsed(lines, _tline=tline, fields=jsplit(tline, sep))
-    checked = _enforce(parsed, F.size("fields") >= min_fields, on_error, "too few fields")
-    return checked.drop("_tline")
+    parsed = parse_impression_lines(lines, line_col, sep)
+    return _enforce(parsed, F.col("n_fields") >= min_fields, on_error, "too few fields", line_col)
 
 
 def select_fields(df: DataFrame, positions: dict[str, int], fields_col: str = "fields") -> DataFrame:
@@ -257,7 +253,7 @@ def read_int_pairs(lines: DataFrame, on_error: str = "fail", line_col: str = "li
     such rows.
     """
     parsed = parse_int_pairs(lines, line_col)
-    checked = _enforce(parsed, F.col("status") != "malformed", on_error, "malformed integer")
+    checked = _enforce(parsed, F.col("status") != "malformed", on_error, "malformed integer", line_col)
     return checked.select("k", "v")
 
 

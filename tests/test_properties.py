@@ -225,11 +225,9 @@ def test_upsert_sink_is_idempotent(spark, tmp_path):
     assert sorted(tuple(r) for r in read_current(spark, path, ["k"]).collect()) == [("a", 1), ("b", 5), ("c", 1)]
 
 
-def test_overlap_counts_for_a_user_reaching_every_item(spark, monkeypatch):
+def test_overlap_counts_for_a_user_reaching_every_item(spark):
     from logtables.operators import similarity
 
-    monkeypatch.setattr(similarity, "CHUNK_CODES", 16)
-    monkeypatch.setattr(similarity, "FLUSH_CODES", 8)
     links = [("hot", f"m{i}") for i in range(12)] + [("u1", "m0"), ("u1", "m1"), ("u2", "m1"), ("u2", "m2"), ("u2", "m3")]
     df = spark.createDataFrame(links, "cookie string, media string")
     got = {(r.item_a, r.item_b): r.shared for r in similarity.shared_counts(df, "cookie", "media").collect()}
@@ -245,6 +243,25 @@ def test_overlap_counts_for_a_user_reaching_every_item(spark, monkeypatch):
     assert got == want
 
 
+@pytest.mark.parametrize("apart", [0, 1, 8])
+def test_neighbours_beside_users_reaching_every_item(spark, apart):
+    from logtables.operators.similarity import jaccard_neighbours
+
+    rng = random.Random(3)
+    items = [f"m{i}" for i in range(40)]
+    links = [("everywhere", m) for m in items] + [(f"robot{i}", m) for i in range(3) for m in rng.sample(items, 25)]
+    links += [(f"u{i}", m) for i in range(60) for m in rng.sample(items[:30], rng.randint(1, 3))]
+    df = spark.createDataFrame(links + links[:20] + [(None, "m1"), ("u1", None)], "cookie string, media string")
+    users = {m: {u for u, x in links if x == m} for m in items}
+    want = set()
+    for a in items:
+        shared = {b: len(users[a] & users[b]) for b in items if b != a}
+        score = {b: n / len(users[a] | users[b]) for b, n in shared.items()}
+        best = sorted((b for b in shared if shared[b]), key=lambda b: (-score[b], -shared[b], b))[:4]
+        want |= {(a, rank, b, shared[b], score[b]) for rank, b in enumerate(best, 1)}
+    assert {tuple(r) for r in jaccard_neighbours(df, "cookie", "media", 4, apart).collect()} == want
+
+
 def test_normalised_words_match_python_over_the_corpus(spark):
     import regex
 
