@@ -64,7 +64,7 @@ def media_inventory_forecast_of(
     ``as_of`` is the newest arrival unless given; later lines are ignored. A
     day counts half as much as one ``half_life`` days younger. ``n_safe`` lies
     ``safety`` standard deviations below the expected number: by default nine
-    of ten days should reach it.
+    of ten days should reach it. A media with a single impression gets 0.
     """
     now = int(as_of.timestamp()) if as_of else lines.agg(F.max(F.unix_seconds("received"))).first()[0]
     today = (now or 0) // DAY
@@ -87,13 +87,14 @@ def media_inventory_forecast_of(
     ).checkpoint()
 
     daily = by_age.groupBy("media_id", "day").agg(F.sum("n").alias("n")).join(days.select("day", "seen", "weight"), "day")
+    # A media is followed from its first impression on, which tells only when it began and isn't counted.
     levels = (
         daily.groupBy("media_id").agg(F.sum(F.col("n") * F.col("weight")).alias("_n"), F.min("day").alias("day"))
-        .join(days, "day").select("media_id", (F.col("_n") / F.col("weighted_since")).alias("level"), "weighted_since", "seen_since", "days_since")
+        .join(days, "day").select("media_id", ((F.col("_n") - F.col("weight")) / F.col("weighted_since")).alias("level"), "weighted_since", "seen_since", "days_since")
     )
     # Days without an impression of the media have no row; each adds its expected number.
     expected = F.col("level") * F.col("seen")
-    off = F.sum(F.pow(F.col("n") - expected, F.lit(2)) / expected - expected) + F.first(F.col("level") * F.col("seen_since"))
+    off = F.sum(F.pow(F.col("n") - expected, F.lit(2)) / F.nullif(expected, F.lit(0.0)) - expected) + F.first(F.col("level") * F.col("seen_since"))
     spread = F.greatest(F.lit(1.0), off / F.greatest(F.lit(1), F.first("days_since") - 1))
     media = daily.join(levels, "media_id").groupBy("media_id", "level", "weighted_since").agg(spread.alias("spread"))
 
