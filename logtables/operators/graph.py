@@ -18,6 +18,21 @@ from pyspark.sql import functions as F
 from logtables.session import shared_dir
 
 
+SPREAD = 32  # parts over which the links of one node are dealt
+
+
+def with_smallest(links: DataFrame, key: str, value: str, name: str) -> DataFrame:
+    """Adds the smallest ``value`` of each link's ``key``.
+
+    The links of a key are joined in up to 32 parts, so that a node with very
+    many of them doesn't meet its smallest neighbour in one task.
+    """
+    dealt = links.withColumn("_part", F.pmod(F.xxhash64(value), F.lit(SPREAD)).cast("int"))
+    least = dealt.groupBy(key).agg(F.min(value).alias(name), F.expr("bit_or(shiftleft(1L, _part))").alias("_parts"))
+    parts = F.filter(F.sequence(F.lit(0), F.lit(SPREAD - 1)), lambda i: F.bit_get("_parts", i) == 1)
+    return dealt.join(least.select(key, name, F.explode(parts).alias("_part")), [key, "_part"]).drop("_part")
+
+
 def _state(links: DataFrame) -> tuple:
     return tuple(links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).first())
 
@@ -25,9 +40,11 @@ def _state(links: DataFrame) -> tuple:
 def _smallest_neighbour(links: DataFrame, up: bool) -> DataFrame:
     """Replace links u-v by v-m (and u-m), m the smallest of u and its neighbours."""
     both = links.union(links.select("v", "u")) if up else links
-    low = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-    moved = both.join(low, "u").where(F.col("v") > F.col("u") if up else F.col("v") != F.col("m"))
-    return moved.select(F.col("v").alias("u"), F.col("m").alias("v")).union(low.where("u <> m")).distinct()
+    met = with_smallest(both, "u", "v", "m").select("u", "v", F.least("u", "m").alias("m"))
+    # A node's link to its smallest neighbour stays; its other links move there.
+    own = F.col("v") == F.col("m")
+    moved = met.where((F.col("v") > F.col("u")) | own if up else F.lit(True))
+    return moved.select(F.when(own, F.col("u")).otherwise(F.col("v")).alias("u"), F.col("m").alias("v")).distinct()
 
 
 def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
@@ -58,8 +75,7 @@ def bipartite_components(edges: DataFrame, left: str, right: str, nodes: DataFra
     """
     shared_dir(edges.sparkSession)
     pairs = edges.select(left, right).distinct().checkpoint()
-    smallest = pairs.groupBy(right).agg(F.min(left).alias("_smallest"))
-    found = connected_components(pairs.join(smallest, right), left, "_smallest")
+    found = connected_components(with_smallest(pairs, right, left, "_smallest"), left, "_smallest")
     base = pairs.select(left) if nodes is None else nodes.select(left).unionByName(pairs.select(left))
     return base.distinct().join(found.withColumnRenamed("node", left), left, "left").select(
         left, F.coalesce("component", left).alias("component")
