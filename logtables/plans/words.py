@@ -176,35 +176,27 @@ def file_keywords(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ frequent words
 
-# Report threshold and the smaller support of the candidate search.
 FREQUENT_SHARE = 0.001
-CANDIDATE_SUPPORT = 0.0009
+TRACKED_WORDS = 50_000  # counters of a task; counts are off by at most 0.01% of all tokens
 
 
-def approx_top_words_of(lines: DataFrame, share: float = FREQUENT_SHARE, support: float = CANDIDATE_SUPPORT) -> DataFrame:
-    """Words holding at least ``share`` of all tokens, found in bounded memory.
+def approx_top_words_of(lines: DataFrame, share: float = FREQUENT_SHARE, tracked: int = TRACKED_WORDS) -> DataFrame:
+    """Words holding at least ``share`` of all tokens, found in one pass and bounded memory.
 
-    ``freqItems`` (a one-pass frequent-items sketch, at most 1/support
-    counters per task) proposes candidates; a second pass counts only those
-    candidates exactly. The candidate list is bounded by 1/support entries,
-    so it is safe to ship to every task.
+    A frequent-items sketch of each task keeps ``tracked`` counters. Its counts
+    may be too high or low by 5 / ``tracked`` of all tokens, and words that
+    reach ``share`` within that error are reported too.
     """
-    toks = words(lines).select("word")
-    found = toks.stat.freqItems(["word"], support).first()
-    candidates = list(found[0]) if found else []
-    total = toks.count()
-    counts = (
-        toks.where(F.col("word").isin(candidates))
-        .groupBy("word")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    return counts.where(F.col("n") >= F.lit(total * share)).select(
+    error = 5 / tracked
+    most = min(tracked, int(2 / max(share - 2 * error, 1 / tracked)))
+    sketched = words(lines).agg(F.count(F.lit(1)).alias("_total"), F.expr(f"approx_top_k(word, {most}, {tracked})").alias("_top"))
+    return sketched.select("_total", F.inline("_top").alias("word", "n")).where(F.col("n") >= F.col("_total") * (share - error)).select(
         "word", F.col("n").cast("double").alias("n_est")
     )
 
 
 def approx_top_words(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every word with at least 0.1% of all tokens, with its count."""
+    """Every word with at least 0.1% of all tokens, with its estimated count."""
     return approx_top_words_of(_lines(spark, base_dir))
 
 
