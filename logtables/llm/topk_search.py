@@ -70,30 +70,53 @@ class Tree:
         return best
 
 
-def _numbers(vectors: pd.Series) -> np.ndarray:
-    """Floats where every inner product is exact in them, else 64-bit integers."""
-    points = np.array(vectors.tolist(), np.int64)
-    largest = float(np.abs(points.astype(float)).max(initial=0))
-    return points.astype(float) if largest ** 2 * points.shape[1] < 2 ** 52 else points
-
-
-def _search(tree_rows: pd.DataFrame, queries: pd.DataFrame, k: int) -> pd.DataFrame:
-    rows = []
-    if len(tree_rows) and len(queries):
-        joined = _numbers(pd.concat([tree_rows["codes"], queries["codes"]]))
-        tree = Tree(tree_rows["vec_id"].to_numpy(), joined[:len(tree_rows)])
-        points = joined[len(tree_rows):]
+def _fits_floats(points: np.ndarray) -> bool:
+    """Whether inner products of such vectors are exact as floats."""
+    return float(np.abs(points.astype(float)).max(initial=0)) ** 2 * points.shape[1] < 2 ** 52
+
+
+class Shard:
+    """Vectors of one shard, with trees that are built when first searched."""
+
+    def __init__(self, rows: pd.DataFrame):
+        self.ids, self.points = rows["vec_id"].to_numpy(), np.array(rows["codes"].tolist(), np.int64)
+        self.small, self.trees = _fits_floats(self.points), {}
+
+    def search(self, queries: pd.DataFrame, k: int) -> pd.DataFrame:
+        """The k best of the shard for each query, from the score ``floor`` on where there is one."""
+        rows = []
         for i in range(0, len(queries), 1024):
-            bounds = tree.bounds(points[i:i + 1024])
-            for query_id, query, own, floor in zip(queries["vec_id"][i:i + 1024], points[i:i + 1024], bounds, queries["floor"][i:i + 1024]):
+            block = queries.iloc[i:i + 1024]
+            points = np.array(block["codes"].tolist(), np.int64)
+            kind = float if self.small and _fits_floats(points) else np.int64
+            if kind not in self.trees:
+                self.trees[kind] = Tree(self.ids, self.points.astype(kind))
+            tree, points = self.trees[kind], points.astype(kind)
+            for query_id, query, own, floor in zip(block["vec_id"], points, tree.bounds(points), block["floor"]):
                 found = tree.search(query_id, query, own, k, -np.inf if pd.isna(floor) else floor)
                 rows += [(query_id, int(-negative), int(score)) for score, negative in found]
-    return pd.DataFrame(rows, columns=["query_id", "vec_id", "score"]).astype("int64")
+        return pd.DataFrame(rows, columns=["query_id", "vec_id", "score"]).astype("int64")
+
+
+def _search_streamed(frames, k: int):
+    """Results of frames sorted by dims, shard, block and ``asked``: the vectors of
+    a shard are kept, and the queries that follow them pass by."""
+    current, rows, shard = None, [], None
+    for frame in frames:
+        for key, part in frame.groupby(["dims", "shard", "block"]):
+            if key != current:
+                current, rows, shard = key, [], None
+            asked = part["asked"]
+            if not asked.all():
+                rows.append(part[~asked])
+            if asked.any() and rows:
+                shard = shard or Shard(pd.concat(rows))
+                yield shard.search(part[asked], k)
 
 
 def top_k(
     vectors: DataFrame, k: int = 5, every: int = 50, scale: int = 256, id_col: str = "vec_id",
-    vector_col: str = "embedding", shard_rows: int = 50_000, query_rows: int = 5_000,
+    vector_col: str = "embedding", shard_rows: int = 50_000, query_rows: int = 200_000,
 ) -> DataFrame:
     """The k rows of greatest inner product for each row whose id ``every`` divides.
 
@@ -101,8 +124,8 @@ def top_k(
     id, without a vector, or with a null or non-finite component take no part;
     vectors are compared with those of equal length, and a row never with its
     own id. Rows repeated in full count once. Shards hold about ``shard_rows``
-    vectors and meet blocks of about ``query_rows`` queries, so no task grows
-    with the table.
+    vectors and meet blocks of about ``query_rows`` queries, which pass through
+    a task in batches: neither its time nor its memory grows with the table.
     """
     component = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
     usable = vectors.select(F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).cast("array<double>").alias("_v")).where(
@@ -115,7 +138,7 @@ def top_k(
     queries = coded.where(F.col("vec_id") % every == 0)
 
     def at_home(rows: pd.DataFrame) -> pd.DataFrame:
-        return _search(rows, rows[rows["vec_id"] % every == 0].assign(floor=np.nan), k)
+        return Shard(rows).search(rows[rows["vec_id"] % every == 0].assign(floor=np.nan), k)
 
     home = coded.groupBy("dims", "shard").applyInPandas(at_home, FOUND)
     if shards > 1:
@@ -127,9 +150,16 @@ def top_k(
             queries.join(floors, "vec_id", "left").withColumn("block", block).withColumnRenamed("shard", "own")
             .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))).where("shard <> own").drop("own")
         )
-        met = coded.toDF(*coded.columns).withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-        keys = ["dims", "shard", "block"]
-        away = met.groupBy(*keys).cogroup(sent.groupBy(*keys)).applyInPandas(lambda rows, asked: _search(rows, asked, k), FOUND)
+        columns = ["dims", "shard", "block", "asked", "vec_id", "codes", "floor"]
+        kept = (
+            coded.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)).cast("array<long>")))
+            .withColumn("asked", F.lit(False)).withColumn("floor", F.lit(None).cast("double")).select(columns)
+        )
+        met = kept.unionByName(sent.withColumn("asked", F.lit(True)).select(columns))
+        away = (
+            met.repartition("dims", "shard", "block").sortWithinPartitions(*columns[:4])
+            .mapInPandas(lambda frames: _search_streamed(frames, k), FOUND)
+        )
         home = home.unionByName(away)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return home.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
