@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logtables.functions.text import iso_day, jtrim
+from logtables.functions.text import compact_time_utc, iso_day, jtrim
 from logtables.operators.cells import CELL_KEY, apply_changes, current_cells, to_cells
 from logtables.operators.sessions import SESSION_GAP_SECONDS, link_buckets
 from logtables.sources import keyed_tables as kt
@@ -26,6 +26,7 @@ from logtables.sources.logs import (
     impression_columns,
     parse_cookie_lines,
     parse_impression_lines,
+    with_parsed,
     words,
 )
 from logtables.sources.log_sql import COOKIE_CTES, IMPRESSION_CTES, with_ctes
@@ -186,7 +187,8 @@ def streaming_word_counts(spark: SparkSession, source: str, checkpoint: str, out
 
 def _stream_impressions(lines: DataFrame) -> DataFrame:
     parsed = parse_impression_lines(lines).where(F.col("n_fields") >= IMPRESSION_MIN_FIELDS)
-    return impression_columns(parsed).where(F.col("event_ts").isNotNull())
+    timed = with_parsed(impression_columns(parsed), event_ts=compact_time_utc("event_time"))
+    return timed.where(F.col("event_ts").isNotNull())
 
 
 def _without_repeats(imps: DataFrame, open_for: str) -> DataFrame:

@@ -179,3 +179,10 @@ def test_hourly_counts_appear_while_the_job_keeps_running(spark, tmp_path):
         query.stop()
     job.join(60)
     assert found == [1]
+
+
+def test_each_line_is_trimmed_and_dated_once(spark):
+    lines = spark.createDataFrame([(1, "f", T0, "made-up line")], S.LINE_SCHEMA)
+    late = S._stream_impressions(lines).where("received > event_ts + interval 1 day").select("event_ts", "media_id")
+    plan = late._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert plan.count("trim(line#") == 1 and plan.count("yyyymmddhhmmssz") == 1
