@@ -86,19 +86,17 @@ def _merge_sql(names: list[str]) -> str:
     columns = ", ".join(CELL_COLUMNS)
     if len(names) == 1:
         return f"SELECT {columns} FROM {names[0]}"
-    rows = [f"SELECT *, {i} AS part FROM {name}" for i, name in enumerate(names)]
+    parts = " UNION ALL ".join(f"SELECT *, {i} AS part FROM {name}" for i, name in enumerate(names))
+    # One shuffle and one sort serve all three windows.
     return f"""
-WITH parts AS ({" UNION ALL ".join(rows)}), changes AS ({" UNION ALL ".join(rows[1:])}),
-gone_rows AS (SELECT row_key, max(part) AS upto FROM changes WHERE mark = '{REMOVES_ROW}' GROUP BY row_key),
-gone_cells AS (SELECT row_key, family, qualifier, max(part) AS upto FROM changes
-               WHERE mark IN ('{REPLACES}', '{REMOVES_CELL}') GROUP BY row_key, family, qualifier),
-gone_versions AS (SELECT row_key, family, qualifier, ts, max(part) AS upto FROM changes
-                  WHERE mark IS NULL GROUP BY row_key, family, qualifier, ts)
-SELECT {columns} FROM parts
-LEFT JOIN gone_rows r USING (row_key)
-LEFT JOIN gone_cells c USING (row_key, family, qualifier)
-LEFT JOIN gone_versions v USING (row_key, family, qualifier, ts)
-WHERE (mark IS NULL OR mark = '{REPLACES}') AND part >= greatest(0, r.upto, c.upto, v.upto)"""
+WITH parts AS (SELECT * FROM ({parts}) DISTRIBUTE BY row_key SORT BY row_key, family, qualifier, ts),
+changed AS (SELECT *,
+  max(CASE WHEN mark = '{REMOVES_ROW}' THEN part END) OVER (PARTITION BY row_key) AS row_upto,
+  max(CASE WHEN mark IN ('{REPLACES}', '{REMOVES_CELL}') THEN part END) OVER (PARTITION BY row_key, family, qualifier) AS cell_upto,
+  max(CASE WHEN mark IS NULL AND ts IS NOT NULL THEN part END) OVER (PARTITION BY row_key, family, qualifier, ts) AS version_upto
+  FROM parts)
+SELECT {columns} FROM changed
+WHERE (mark IS NULL OR mark = '{REPLACES}') AND part >= greatest(0, row_upto, cell_upto, version_upto)"""
 
 
 def _publish(spark: SparkSession, table: str, database: str | None, families: dict[str, int], parts: list[str]) -> None:
@@ -250,8 +248,13 @@ def write_changes(changes: DataFrame, table: str, database: str | None = None, m
     """
     spark = changes.sparkSession
     families = declared_families(spark, table, database)
+    stored = parts_of(spark, table, database)
+    if len(stored) == 1 and spark.table(qualified(stored[0], database)).isEmpty():
+        # Nothing is stored that a change could affect, so readers need no merge.
+        write_cells(changes.where(F.col("mark").isNull() | (F.col("mark") == REPLACES)), table, database)
+        return
     part = _write_part(changes, table, database, families)
-    parts = [*parts_of(spark, table, database), part]
+    parts = [*stored, part]
     _publish(spark, table, database, families, parts)
     if len(parts) > most_parts:
         write_cells(read_cells(spark, table, database), table, database, validate=False)

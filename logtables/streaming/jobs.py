@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logtables.functions.text import compact_time_utc, iso_day, jtrim
-from logtables.operators.cells import CELL_KEY, apply_changes, current_cells, to_cells
+from logtables.operators.cells import CELL_KEY, apply_changes, current_cells
 from logtables.operators.sessions import SESSION_GAP_SECONDS, link_buckets
 from logtables.sources import keyed_tables as kt
 from logtables.sources.logs import (
@@ -333,9 +333,15 @@ def impression_table_stream_load_job(spark: SparkSession, source: str, checkpoin
     )
 
     def publish() -> None:
-        rows = read_current(spark, rows_out, ["row_key"])
-        cells = to_cells(rows, "content", {"mediaID": "media_id", "placeID": "place_id"}, F.col("ts"))
-        changed = cells.join(kt.read_cells(spark, table, database), kt.CELL_COLUMNS, "left_anti")
+        # Rows are compared whole: both sides are already grouped by row key.
+        cell = lambda qualifier, ts, value: F.struct(F.lit("content").alias("family"), qualifier.alias("qualifier"), ts.alias("ts"), value.alias("value"))
+        rows = read_current(spark, rows_out, ["row_key"]).select("row_key", F.array(
+            cell(F.lit("mediaID"), F.col("ts"), F.col("media_id")), cell(F.lit("placeID"), F.col("ts"), F.col("place_id"))
+        ).alias("cells"))
+        stored = kt.read_cells(spark, table, database).where("family = 'content' AND qualifier IN ('mediaID', 'placeID')")
+        stored = stored.groupBy("row_key").agg(F.collect_list(cell(F.col("qualifier"), F.col("ts"), F.col("value"))).alias("stored"))
+        fresh = F.when(F.col("stored").isNull(), F.col("cells")).otherwise(F.array_except("cells", "stored"))
+        changed = rows.join(stored, "row_key", "left").select("row_key", F.inline(fresh))
         kt.write_changes(changed.withColumn("mark", F.lit(kt.REPLACES)), table, database)
 
     _await(q_bad, _keep_current(winners, rows_out, ["row_key"], f"{checkpoint}/load", trigger, publish))

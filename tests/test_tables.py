@@ -175,6 +175,18 @@ def test_changes_merge_like_the_operators_and_write_only_themselves(spark):
     assert len(kt.parts_of(spark, "t", database)) == 1 and stored(spark, database) == sorted([*expected, "last"])
 
 
+def test_reading_changes_moves_each_cell_once(spark):
+    database = kt.create_database(spark)
+    kt.create_table(spark, "t", ["f"], database)
+    for n, value in enumerate(("old", "new")):
+        rows = cells(spark, ("r", "f", "q", n, value), (f"r{n}", "f", "q", n, f"kept {n}"))
+        kt.write_changes(rows.withColumn("mark", F.lit(kt.REPLACES)), "t", database)
+        assert len(kt.parts_of(spark, "t", database)) == n + 1
+    assert stored(spark, database) == ["kept 0", "kept 1", "new"]
+    plan = kt.read_cells(spark, "t", database)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1
+
+
 def files_read(rows) -> int:
     """Files opened by the scans of an executed plan."""
     rows.collect()
