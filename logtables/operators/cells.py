streaming_profile_changes_apply: compute each batch and each merged table once

Symptom: Applying 40,000 changes to a table of 213,434 cells took 18.5 CPU seconds, 2.3 of them in Python, and 33 seconds of task time.
Evidence: Each micro-batch ran three times with its state, for the feed and twice for the quarantine. The merged table was joined, grouped and sorted twice, as range partitioning ran it once more to sample it. Empty tables and version limits came from Python workers.
Fix: Rejected changes are found in the part that the batch has written. Surviving versions are range-partitioned before they are sorted, one sort picks the newest ones, and they are stored in that order. The limits need no Python. profile_changes_apply_job and profile_snapshot_diff share the operator.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 988 -> 629 s, shuffle 0.79 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.87 GB, longest task 2 -> 3 s, peak JVM execution memory of a task 153 -> 138 MB; at 6 GB of input CPU 1660 -> 1114 s, shuffle 4.71 -> 4.86 GB, spill 0.00 -> 0.00 GB, read 5.23 -> 4.43 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 476 -> 268 MB; with hot keys, at 1 GB of input CPU 1145 -> 622 s, shuffle 0.79 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.81 GB, longest task 2 -> 3 s, peak JVM execution memory of a task 153 -> 138 MB.

@@ -108,7 +108,7 @@ def retain_versions(versions: DataFrame, limits: DataFrame) -> DataFrame:
     )
 
 
-def apply_changes(versions: DataFrame, changes: DataFrame, limits: DataFrame, once_per_id: bool = True) -> tuple[DataFrame, DataFrame]:
+def apply_changes(versions: DataFrame, changes: DataFrame, limits: DataFrame, once_per_id: bool = True, in_key_order: bool = False) -> tuple[DataFrame, DataFrame]:
     """Apply a change feed of puts and deletes to stored versions.
 
     Returns ``(kept, quarantine)``. ``kept`` holds every surviving version of
@@ -124,6 +124,9 @@ def apply_changes(versions: DataFrame, changes: DataFrame, limits: DataFrame, on
     version, then the greater value. The result does not depend on the order
     of the feed. ``once_per_id=False`` skips the per-id dedup, for feeds that
     are already unique (such as aggregated delete markers).
+
+    ``in_key_order=True`` deals ``kept`` out by ranges of the cell key and sorts
+    it, as a keyed table stores it, in the shuffle that the versions need anyway.
     """
     once = changes.dropDuplicates(["change_id"]) if once_per_id else changes
     stored = versions.select(*CELL_COLUMNS, F.lit(STORED).alias("_src"), F.lit(None).cast("long").alias("change_id"))
@@ -135,10 +138,10 @@ def apply_changes(versions: DataFrame, changes: DataFrame, limits: DataFrame, on
         "_reason", F.when(F.col("family").isNull(), "incomplete").when(incomplete, "incomplete")
     )
     declared = F.broadcast(limits.select("family", "max_versions"))
-    undeclared = candidates.where(F.col("_reason").isNull()).join(declared, "family", "left_anti").withColumn(
-        "_reason", F.lit("undeclared_family")
+    checked = candidates.join(F.broadcast(limits.select("family", F.lit(True).alias("_declared"))), "family", "left").withColumn(
+        "_reason", F.coalesce("_reason", F.when(F.col("_declared").isNull(), "undeclared_family"))
     )
-    quarantine = candidates.where(F.col("_reason").isNotNull()).unionByName(undeclared).select(
+    quarantine = checked.where(F.col("_reason").isNotNull()).select(
         F.when(F.col("_src") == STORED, "stored").otherwise("change").alias("source"),
         "change_id", *CELL_COLUMNS, F.col("_reason").alias("reason"),
     )
@@ -159,14 +162,16 @@ def apply_changes(versions: DataFrame, changes: DataFrame, limits: DataFrame, on
             & (F.col("_fam_del").isNull() | (F.col("ts") > F.col("_fam_del")))
         )
     )
-    one_per_ts = survivors.groupBy(*CELL_KEY, "ts").agg(
-        F.max(F.struct("_src", "value")).alias("_best"), F.first("max_versions").alias("max_versions")
-    )
-    newest_first = Window.partitionBy(*CELL_KEY).orderBy(F.col("ts").desc())
+    if in_key_order:
+        survivors = survivors.repartitionByRange(*CELL_KEY)
+    # One sort serves both steps: the best row of each ts, then the newest of those.
+    newest_first = Window.partitionBy(*CELL_KEY).orderBy(F.desc("ts"), F.desc("_src"), F.desc("value"))
     kept = (
-        one_per_ts.withColumn("_rn", F.row_number().over(newest_first))
+        survivors.withColumn("_before", F.lag("ts").over(newest_first))
+        .where(F.col("_before").isNull() | (F.col("_before") != F.col("ts")))
+        .withColumn("_rn", F.row_number().over(newest_first))
         .where(F.col("_rn") <= F.col("max_versions"))
-        .select(*CELL_KEY, "ts", F.col("_best.value").alias("value"))
+        .select(*CELL_COLUMNS)
     )
     return kept, quarantine
 

@@ -197,10 +197,10 @@ def apply_changes_job(spark: SparkSession, changes: DataFrame, table_families: D
     kt.create_table(spark, table, limits_map, database)
     stored = kt.read_cells(spark, table, database)
     limits = _limits(spark, table_families, table)
-    kept, quarantine = apply_changes(stored, changes, limits)
+    kept, quarantine = apply_changes(stored, changes, limits, in_key_order=True)
     if quarantine_path:
         quarantine.write.parquet(quarantine_path)
-    kt.write_cells(kept, table, database)
+    kt.write_cells(kept, table, database, sort=False)
     return current_cells(kt.read_cells(spark, table, database))
 
 

@@ -14,6 +14,8 @@ trigger for a continuously running job.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,7 +33,7 @@ from logtables.sources.logs import (
 )
 from logtables.sources.log_sql import COOKIE_CTES, IMPRESSION_CTES, with_ctes
 from logtables.sources.log_sql import jtrim as jtrim_sql
-from logtables.streaming.sinks import MERGE_EVERY, prepare_table, read_current, upsert_batch
+from logtables.streaming.sinks import MERGE_EVERY, prepare_table, read_batch, read_current, upsert_batch
 
 LINE_SCHEMA = "line_id BIGINT, file STRING, received TIMESTAMP, line STRING"
 TEXT_SCHEMA = "line_id BIGINT, file STRING, line STRING"
@@ -361,27 +363,30 @@ def streaming_profile_changes_apply(spark: SparkSession, source: str, checkpoint
     """
     limits_map = kt.family_limits(table_families, table)
     kt.create_table(spark, table, limits_map, database)
-    limits = spark.createDataFrame(list(limits_map.items()), "family string, max_versions int")
+    # Stated as JSON, the limits need no Python worker each time they are joined.
+    stated = json.dumps([{"family": f, "max_versions": n} for f, n in limits_map.items()])
+    limits = spark.range(1).select(F.inline(F.from_json(F.lit(stated), "array<struct<family: string, max_versions: int>>")))
     changes = arrivals(spark, source, CHANGE_SCHEMA, files_per_batch).dropDuplicates(["change_id"])
     prepare_table(spark, feed_out, changes.schema)
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        none_stored = spark.createDataFrame([], kt.CELL_SCHEMA)
-        _, rejected = apply_changes(none_stored, batch, limits, once_per_id=False)
-        rejected.write.mode("overwrite").parquet(f"{quarantine_out}/batch_id={batch_id}")
         upsert_batch(batch, batch_id, feed_out, ["change_id"])
+        added = read_batch(spark, feed_out, batch_id, batch.schema)
+        none_stored = added.select(*kt.CELL_COLUMNS).limit(0)
+        _, rejected = apply_changes(none_stored, added, limits, once_per_id=False)
+        rejected.write.mode("overwrite").parquet(f"{quarantine_out}/batch_id={batch_id}")
         if batch_id and batch_id % MERGE_EVERY == 0:
             publish()
 
     def publish() -> None:
         feed = read_current(spark, feed_out, ["change_id"])
-        kept, rejected = apply_changes(kt.read_cells(spark, table, database), feed, limits, once_per_id=False)
+        kept, rejected = apply_changes(kt.read_cells(spark, table, database), feed, limits, once_per_id=False, in_key_order=True)
         # Stored versions of undeclared families are in the table until the
         # first complete write below, so this part is only ever written whole.
         stored = rejected.where(F.col("source") == "stored")
         if not stored.isEmpty():
             stored.write.mode("overwrite").parquet(f"{quarantine_out}/batch_id=-1")
-        kt.write_cells(kept, table, database)
+        kt.write_cells(kept, table, database, sort=False)
 
     _await(_start(changes.writeStream.foreachBatch(add), f"{checkpoint}/apply", trigger))
     publish()

@@ -33,6 +33,11 @@ def upsert_batch(batch: DataFrame, batch_id: int, path: str, keys: list[str], me
         spark.range(1).write.mode("overwrite").parquet(f"{path}/published/upto={batch_id}")
 
 
+def read_batch(spark: SparkSession, path: str, batch_id: int, schema) -> DataFrame:
+    """The rows that one batch wrote; reading them doesn't run the batch again."""
+    return spark.read.schema(schema).parquet(f"{path}/parts/batch_id={batch_id}")
+
+
 def published_upto(spark: SparkSession, path: str) -> int:
     """The last batch of the newest published base; -1 without one."""
     upto = spark.read.parquet(f"{path}/published").agg(F.max("upto")).first()[0]

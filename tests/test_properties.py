@@ -213,6 +213,31 @@ def test_change_feed_rules_and_order_independence(spark):
     assert results[0] == results[1] == [("r1", "info", "", 20, "new")]
 
 
+def test_applied_changes_come_in_key_order_from_one_sort(spark):
+    # Made-up versions and puts: repeated rows, equal times, nulls, an undeclared family.
+    stored = [(f"r{i % 7}", "info", q, i % 5, f"v{i}") for i in range(60) for q in ("", "a")] * 2
+    stored += [("r1", None, "a", 1, "x"), ("r1", "info", None, 1, "x"), ("r1", "info", "a", None, "x"), (None, "gone", "a", 1, "x"), ("r1", "gone", "a", 1, "x")]
+    feed = [(1, "put", "r1", "info", "a", 4, "a"), (2, "put", "r1", "info", "a", 4, "b"), (3, "put", "r1", "info", "a", 9, None),
+            (4, "delete", "r2", None, None, 2, None), (5, "delete", "r3", "info", None, 9, None), (6, "put", "r8", "info", "", 1, "")]
+    limits = spark.createDataFrame([("info", 2)], "family string, max_versions int")
+    kept, quarantine = apply_changes(
+        spark.createDataFrame(stored, CELL_SCHEMA), spark.createDataFrame(feed, CHANGE_SCHEMA), limits, once_per_id=False, in_key_order=True
+    )
+    best = {}
+    for row, _, qualifier, ts, value in stored[:-5]:
+        if not (row == "r3" or row == "r2" and ts <= 2):
+            best[row, qualifier, ts] = max(value, best.get((row, qualifier, ts), ""))
+    best |= {("r1", "a", 4): "b", ("r8", "", 1): ""}
+    want = [(row, "info", q, ts, v) for (row, q, ts), v in best.items() if sum(k[:2] == (row, q) and k[2] > ts for k in best) < 2]
+    rows = [tuple(r) for r in kept.collect()]
+    assert sorted(rows) == sorted(want) and [r[:3] for r in rows] == sorted(r[:3] for r in rows)
+    assert sorted((r.source, r.reason) for r in quarantine.collect()) == (
+        [("change", "incomplete")] + [("stored", "incomplete")] * 4 + [("stored", "undeclared_family")]
+    )
+    plan = kept._jdf.queryExecution().executedPlan().toString().rpartition("Initial Plan")[2]
+    assert plan.count("rangepartitioning") == 1 and "SortAggregate" not in plan
+
+
 # ------------------------------------------------------------ upsert sink
 
 def test_upsert_sink_is_idempotent(spark, tmp_path):

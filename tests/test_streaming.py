@@ -143,6 +143,21 @@ def test_profile_changes_do_not_depend_on_their_order(spark, tmp_path):
     assert _profile_run(spark, tmp_path, "back", stored, [changes[:2:-1], changes[2::-1]]) == (want, rejected)
 
 
+def test_a_batch_of_changes_runs_once(spark, tmp_path, monkeypatch):
+    files, apply = [], S.apply_changes
+
+    def noted(versions, changes, *args, **kwargs):
+        files.append(changes.inputFiles())
+        return apply(versions, changes, *args, **kwargs)
+
+    monkeypatch.setattr(S, "apply_changes", noted)
+    changes = [(1, "put", "r1", "info", "a", 5, "z"), (2, "put", "r2", "other", "a", 5, "a")]  # made up
+    table, rejected = _profile_run(spark, tmp_path, "once", [("r1", "info", "a", 5, "old")], [changes])
+    assert table == [("r1", "info", "a", 5, "z")] and rejected == [("change", "r2", "undeclared_family")]
+    # Only changes that were written have files; those of a running batch would be computed again.
+    assert len(files) == 2 and all(files)
+
+
 def test_impression_rows_keep_the_winner_and_other_cells(spark, tmp_path):
     landing, ck, q, rows = (str(tmp_path / n) for n in ("in", "ck", "q", "rows"))
     database = kt.create_database(spark, "load")
