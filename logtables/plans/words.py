file_keywords: count the files of a word without a second pass over the text

Symptom: Over 110,000 lines (7.8 MB of Parquet) the report wrote 112 MB of shuffle data and read as much.
Evidence: The word counts were joined with a count of files made from them. The two sides needed different columns, so Spark planned the scan, the split, the Python normalising and two shuffles twice, 1.27 million tokens each time.
Fix: A window over the words counts their files, so the counts are made once and there is no join and no broadcast.
Effect: at 1 GB of input CPU 972 -> 510 s, shuffle 1.02 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.08 GB, longest task 36 -> 26 s, peak JVM execution memory of a task 303 -> 268 MB; at 6 GB of input CPU 4186 -> 2572 s, shuffle 7.71 -> 5.05 GB, spill 0.05 -> 0.03 GB, read 0.95 -> 0.49 GB, longest task 80 -> 74 s, peak JVM execution memory of a task 973 -> 906 MB; with hot keys, at 1 GB of input CPU 803 -> 528 s, shuffle 1.22 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.08 GB, longest task 27 -> 26 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -14,7 +14,7 @@ import unicodedata
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -162,10 +162,10 @@ KEYWORDS_PER_FILE = 10
 
 def file_keywords_of(lines: DataFrame, n: int = KEYWORDS_PER_FILE) -> DataFrame:
     """Words ranked in each file by their count times the logarithm of how few files hold them."""
-    counts = normalised_counts(lines, "file")
     n_files = lines.agg(F.count_distinct("file")).first()[0]
-    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("_files"))
-    scored = counts.join(spread, "word").withColumn("score", F.round(F.col("n") * F.log(F.lit(n_files) / F.col("_files")), 6))
+    # A join with the counts of files would read and normalise the text twice.
+    counts = normalised_counts(lines, "file").withColumn("_files", F.count(F.lit(1)).over(Window.partitionBy("word")))
+    scored = counts.withColumn("score", F.round(F.col("n") * F.log(F.lit(n_files) / F.col("_files")), 6))
     return top_n_per_group(scored, ["file"], [F.desc("score"), "word"], n).select("file", "rank", "word", "n", "score")
 
 

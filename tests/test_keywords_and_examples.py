@@ -19,6 +19,16 @@ def test_keywords_prefer_words_that_other_files_lack(spark):
     ]
 
 
+def test_keywords_normalise_the_text_once(spark):
+    # Made-up lines: repeated, without a file, without text.
+    rows = [(None, "x y"), ("a", "x"), ("a", "x"), ("a", None), ("b", None), ("b", "")]
+    found = file_keywords_of(spark.createDataFrame(rows, "file string, line string"))
+    score = lambda n, files: round(n * math.log(2 / files), 6)
+    assert {tuple(r) for r in found.collect()} == {(None, 1, "y", 1, score(1, 1)), (None, 2, "x", 1, score(1, 2)), ("a", 1, "x", 2, score(2, 2))}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1 and "Join" not in plan
+
+
 def test_examples_count_impressions_on_days_without_a_visit(spark):
     day = lambda n: dt.datetime(2026, 3, n, tzinfo=dt.timezone.utc)
     visit = lambda i, n: (i, day(n), f"c\t2026-03-{n:02}")
