@@ -183,6 +183,16 @@ def read_cells(spark: SparkSession, table: str, database: str | None = None) ->
     return spark.table(qualified(table, database))
 
 
+def keep_note(spark: SparkSession, note: str, table: str, database: str | None = None) -> None:
+    """Keep a note with a table until anything is written to it."""
+    spark.sql(f"ALTER VIEW {qualified(table, database)} SET TBLPROPERTIES ('note'='{note}')")
+
+
+def read_note(spark: SparkSession, table: str, database: str | None = None) -> str | None:
+    """The note of a table; None if there is none or the table was written since."""
+    return _properties(spark, table, database).get("note")
+
+
 def read_rows(spark: SparkSession, table: str, keys: list[str], database: str | None = None) -> DataFrame:
     """The cells of a few rows, from the files whose key range holds one of them.
 

@@ -73,17 +73,17 @@ def _await(*queries) -> None:
         running = [q for q in running if not q.awaitTermination(1)]
 
 
-def _keep_current(rows: DataFrame, path: str, keys: list[str], checkpoint: str, trigger=None, publish=None):
+def _keep_current(rows: DataFrame, path: str, keys: list[str], checkpoint: str, trigger=None, added=None):
     """Start a query that keeps the table at ``path`` current with updated ``rows``.
 
-    ``publish`` is called whenever ``MERGE_EVERY`` batches have been added.
+    ``added`` is called with the id of each batch that has been added.
     """
     prepare_table(rows.sparkSession, path, rows.schema)
 
     def add(batch: DataFrame, batch_id: int) -> None:
         upsert_batch(batch, batch_id, path, keys)
-        if publish and batch_id and batch_id % MERGE_EVERY == 0:
-            publish()
+        if added:
+            added(batch_id)
 
     return _start(rows.writeStream.outputMode("update").foreachBatch(add), checkpoint, trigger)
 
@@ -307,9 +307,11 @@ def impression_table_stream_load_job(spark: SparkSession, source: str, checkpoin
 
     The state keeps the greatest (media_id, place_id) per row key and the
     clock reading of the batch that brought it. A batch writes only the rows
-    it touched, to ``rows_out``; those that changed are added to the table when
-    the run has read what arrived, or every ``MERGE_EVERY`` batches. Short lines, empty
-    place ids and empty row keys are quarantined with their reason.
+    it touched, to ``rows_out``. They are added to the table when the run has
+    read what arrived, or every ``MERGE_EVERY`` batches: the rows of new batches
+    if nothing else has written to the table since the last time, or else all rows
+    that differ from it. Short lines, empty place ids and empty row keys are
+    quarantined with their reason.
     """
     kt.create_table(spark, table, families or {"content": 1}, database)
     parsed = impression_columns(parse_impression_lines(arrivals(spark, source, files_per_batch=files_per_batch))).withColumn(
@@ -334,19 +336,36 @@ def impression_table_stream_load_job(spark: SparkSession, source: str, checkpoin
         .select("row_key", "_best.media_id", "_best.place_id", (-F.col("_best._clock")).alias("ts"))
     )
 
+    started, new = [], []  # the query, and its batches that aren't in the table yet
+
+    def added(batch_id: int) -> None:
+        new.append(batch_id)
+        if batch_id and batch_id % MERGE_EVERY == 0:
+            publish()
+
     def publish() -> None:
-        # Rows are compared whole: both sides are already grouped by row key.
+        # A query keeps its id as long as its checkpoint.
+        upto = lambda batch_id: f"{started[0].id} {batch_id}"
+        follows = bool(started and new) and kt.read_note(spark, table, database) == upto(new[0] - 1)
         cell = lambda qualifier, ts, value: F.struct(F.lit("content").alias("family"), qualifier.alias("qualifier"), ts.alias("ts"), value.alias("value"))
-        rows = read_current(spark, rows_out, ["row_key"]).select("row_key", F.array(
+        rows = read_current(spark, rows_out, ["row_key"], new[0] if follows else None).select("row_key", F.array(
             cell(F.lit("mediaID"), F.col("ts"), F.col("media_id")), cell(F.lit("placeID"), F.col("ts"), F.col("place_id"))
         ).alias("cells"))
-        stored = kt.read_cells(spark, table, database).where("family = 'content' AND qualifier IN ('mediaID', 'placeID')")
-        stored = stored.groupBy("row_key").agg(F.collect_list(cell(F.col("qualifier"), F.col("ts"), F.col("value"))).alias("stored"))
-        fresh = F.when(F.col("stored").isNull(), F.col("cells")).otherwise(F.array_except("cells", "stored"))
-        changed = rows.join(stored, "row_key", "left").select("row_key", F.inline(fresh))
+        if follows:
+            changed = rows.select("row_key", F.inline("cells"))
+        else:
+            # Rows are compared whole: both sides are already grouped by row key.
+            stored = kt.read_cells(spark, table, database).where("family = 'content' AND qualifier IN ('mediaID', 'placeID')")
+            stored = stored.groupBy("row_key").agg(F.collect_list(cell(F.col("qualifier"), F.col("ts"), F.col("value"))).alias("stored"))
+            fresh = F.when(F.col("stored").isNull(), F.col("cells")).otherwise(F.array_except("cells", "stored"))
+            changed = rows.join(stored, "row_key", "left").select("row_key", F.inline(fresh))
         kt.write_changes(changed.withColumn("mark", F.lit(kt.REPLACES)), table, database)
+        if started and new:
+            kt.keep_note(spark, upto(new[-1]), table, database)
+            new.clear()
 
-    _await(q_bad, _keep_current(winners, rows_out, ["row_key"], f"{checkpoint}/load", trigger, publish))
+    started.append(_keep_current(winners, rows_out, ["row_key"], f"{checkpoint}/load", trigger, added))
+    _await(q_bad, *started)
     publish()
     return kt.read_cells(spark, table, database)
 

@@ -44,11 +44,18 @@ def published_upto(spark: SparkSession, path: str) -> int:
     return -1 if upto is None else upto
 
 
-def read_current(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """The newest row of each key. A part that cannot be read is an error."""
-    upto = published_upto(spark, path)
-    base = spark.read.parquet(f"{path}/bases").where(F.col("upto") == upto).withColumnRenamed("upto", "batch_id")
-    parts = spark.read.parquet(f"{path}/parts").where(F.col("batch_id") > upto)
-    values = [c for c in parts.columns if c not in (*keys, "batch_id")]
+def read_current(spark: SparkSession, path: str, keys: list[str], since: int | None = None) -> DataFrame:
+    """The newest row of each key. A part that cannot be read is an error.
+
+    With ``since``, only the keys that this batch or a later one wrote.
+    """
+    parts = spark.read.parquet(f"{path}/parts")
+    if since is None:
+        upto = published_upto(spark, path)
+        base = spark.read.parquet(f"{path}/bases").where(F.col("upto") == upto).withColumnRenamed("upto", "batch_id")
+        rows = parts.where(F.col("batch_id") > upto).unionByName(base)
+    else:
+        rows = parts.where(F.col("batch_id") >= since)
+    values = [c for c in rows.columns if c not in (*keys, "batch_id")]
     newest = F.max_by(F.struct(*values), "batch_id").alias("_newest")
-    return parts.unionByName(base).groupBy(*keys).agg(newest).select(*keys, "_newest.*")
+    return rows.groupBy(*keys).agg(newest).select(*keys, "_newest.*")

@@ -177,6 +177,23 @@ def test_impression_rows_keep_the_winner_and_other_cells(spark, tmp_path):
     assert stamps[0][1] == stamps[1][1] < stamps[2][1]
 
 
+def test_a_load_reads_earlier_rows_only_if_others_wrote_to_the_table(spark, tmp_path, monkeypatch):
+    landing, ck, q, rows = (str(tmp_path / n) for n in ("in", "ck", "q", "rows"))
+    database, since, read = kt.create_database(spark, "again"), [], S.read_current
+    monkeypatch.setattr(S, "read_current", lambda *args: since.append(args[3]) or read(*args))
+
+    def load(i, cookie, media):  # one made-up log line
+        _deliver(spark, landing, [(i, "f", T0, ",".join([cookie] + [""] * 11 + ["1"] + [""] * 9 + [media, "", "", "p"]))])
+        cells = S.impression_table_stream_load_job(spark, landing, ck, q, rows, "test", database).collect()
+        return {r.row_key: r.value for r in cells if r.qualifier == "mediaID"}, since.pop()
+
+    assert load(1, "a", "m1") == ({"a1": "m1"}, None)
+    assert load(2, "b", "m2") == ({"a1": "m1", "b1": "m2"}, 1)
+    assert load(3, "a", "m0") == ({"a1": "m1", "b1": "m2"}, 2)
+    kt.write_changes(kt.row_removals(spark.createDataFrame([("b1",)], "row_key string")), "test", database)
+    assert load(4, "a", "m3") == ({"a1": "m3", "b1": "m2"}, None)
+
+
 def test_hourly_counts_appear_while_the_job_keeps_running(spark, tmp_path):
     landing, ck, out, late, dedup = (str(tmp_path / n) for n in ("in", "ck", "out", "late", "dedup"))
     text = ",".join(["c"] + [""] * 11 + ["20260301000000"] + [""] * 9 + ["m", "", "", "p"])  # a made-up log line
